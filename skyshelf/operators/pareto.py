@@ -18,10 +18,14 @@ def pareto_front(df: DataFrame, keys: Sequence[str], a: str, b: str) -> DataFram
     pairs are all kept.
     """
     valid = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    per_a = valid.groupBy(*keys, F.col(a).alias("_a")).agg(F.max(b).alias("_best_b_at_a"))
-    w = Window.partitionBy(*keys).orderBy(F.col("_a").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    renamed = {k: f"_k{i}" for i, k in enumerate(keys)}
+    per_a = valid.groupBy(*[F.col(k).alias(renamed[k]) for k in keys], F.col(a).alias("_a")).agg(
+        F.max(b).alias("_best_b_at_a"))
+    w = (Window.partitionBy(*renamed.values()).orderBy(F.col("_a").desc())
+         .rowsBetween(Window.unboundedPreceding, -1))
     per_a = per_a.withColumn("_best_b_above", F.max("_best_b_at_a").over(w))
-    joined = df.join(per_a, [*(df[k].eqNullSafe(per_a[k]) for k in keys), df[a] == per_a["_a"]], "left")
-    dominated = (F.coalesce(joined["_best_b_above"] >= joined[b], F.lit(False))
-                 | F.coalesce(joined["_best_b_at_a"] > joined[b], F.lit(False)))
-    return joined.where(~dominated).select(*[df[c] for c in df.columns])
+    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys] + [F.col(a) == F.col("_a")]
+    joined = df.join(per_a, cond, "left")
+    dominated = (F.coalesce(F.col("_best_b_above") >= F.col(b), F.lit(False))
+                 | F.coalesce(F.col("_best_b_at_a") > F.col(b), F.lit(False)))
+    return joined.where(~dominated).select(*df.columns)
