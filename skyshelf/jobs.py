@@ -8,10 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import logging
+
+from pyspark.sql import functions as F
+
 from .plans import analyses, checks, diff, publish, views
+from .providers import fx, hetzner, oracle, ovh, stackit
+from .providers.oracle_shapes import shape_tables
 from .session import scratch_dir
-from .sources import sinks
-from .sources.tables import read_bench_scores, read_catalog
+from .sources import feeds, html_pages, sinks
+from .sources.tables import read_bench_scores, read_catalog, read_table
+
+log = logging.getLogger(__name__)
 
 
 def _cat(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,3 +182,132 @@ def export_result_csv(spark, base_dir, target: str | None = None):
     target = target or scratch_dir(spark, "exported-csv")
     sinks.export_csv(result, target)
     return sinks.read_exported_csv(spark, target, result.schema)
+
+
+# Landed feed pages and documentation pages
+def _pages(spark, base_dir):
+    return feeds.read_feed_pages(spark, base_dir)
+
+
+def _docs(spark, base_dir):
+    return read_table(spark, base_dir, "doc_pages")
+
+
+def _rates(spark, base_dir, override: float = 0.0):
+    return fx.eur_usd_rates(_pages(spark, base_dir), override)
+
+
+def eur_usd_rates(spark, base_dir, override: float = 0.0):
+    return _rates(spark, base_dir, override)
+
+
+def extract_html_elements(spark, base_dir):
+    return html_pages.extract_html_elements(_docs(spark, base_dir))
+
+
+def _write_provider(spark, rows, cloud: str, target: str | None):
+    """Write one provider's catalog rows into the store at ``target``; return that provider's stored rows."""
+    target = target or scratch_dir(spark, f"catalog-{cloud}")
+    sinks.write_catalog(rows, target)
+    return sinks.read_catalog_store(spark, target).where(F.col("cloud") == cloud)
+
+
+def _report_unparsed(pages, provider: str) -> None:
+    """Log how many of a provider's pages were skipped because they do not parse."""
+    feed, _, array_field = feeds.FEED_LAYOUTS[provider]
+    skipped = feeds.parsed_pages(pages, provider).where(F.col(f"doc.{array_field}").isNull()).count()
+    if skipped:
+        log.warning("%s: skipped %d landed pages that do not parse as %s", provider, skipped, feed)
+
+
+# Hetzner
+def hetzner_offers(spark, base_dir):
+    return hetzner.hetzner_offers(_pages(spark, base_dir))
+
+
+def build_hetzner_catalog(spark, base_dir, target: str | None = None, override: float = 0.0):
+    """Build Hetzner catalog rows, write them to the store and return them with their location."""
+    pages = _pages(spark, base_dir)
+    _report_unparsed(pages, "hetzner")
+    stored = _write_provider(spark, hetzner.hetzner_catalog(pages, fx.eur_usd_rates(pages, override)),
+                             "hetzner", target)
+    return stored.withColumnRenamed("region", "location").select(*hetzner.BUILD_COLUMNS)
+
+
+# OVH
+def ovh_flavors(spark, base_dir):
+    return ovh.ovh_flavors(_pages(spark, base_dir), _rates(spark, base_dir))
+
+
+def ovh_local_storage(spark, base_dir):
+    return ovh.ovh_local_storage(_pages(spark, base_dir))
+
+
+def ovh_category_and_flags(spark, base_dir):
+    return ovh.ovh_category_and_flags(_pages(spark, base_dir))
+
+
+def ovh_currency_errors(spark, base_dir):
+    return ovh.currency_errors(_pages(spark, base_dir))
+
+
+def build_ovh_catalog(spark, base_dir, target: str | None = None, strict: bool = False, override: float = 0.0):
+    """Build OVH catalog rows and write them. Non-EUR catalog pages are reported; ``strict`` stops the job."""
+    pages = _pages(spark, base_dir)
+    if strict:
+        ovh.require_eur(pages)
+    else:
+        for r in ovh.currency_errors(pages).limit(100).collect():
+            log.error("ovh: catalog page %s of %s is priced in %s, not EUR; skipped", r.page_id,
+                      r.snapshot_date, r.currency)
+    _report_unparsed(pages, "ovh")
+    return _write_provider(spark, ovh.ovh_catalog(pages, fx.eur_usd_rates(pages, override)), "ovh", target)
+
+
+# Oracle
+def oracle_rates(spark, base_dir):
+    return oracle.oracle_rates(_pages(spark, base_dir))
+
+
+def _oracle_inputs(spark, base_dir, shapes=None):
+    pages = _pages(spark, base_dir)
+    return (shapes or shape_tables(spark)), oracle.oracle_rates(pages), oracle.oracle_scopes(pages)
+
+
+def oracle_require_rates(spark, base_dir, shapes=None):
+    """Curated shape rates missing from the landed price list (the build stops on any)."""
+    return oracle.missing_rates(*_oracle_inputs(spark, base_dir, shapes))
+
+
+def oracle_flex_expansion(spark, base_dir, shapes=None):
+    return oracle.flex_expansion(*_oracle_inputs(spark, base_dir, shapes))
+
+
+def build_oracle_catalog(spark, base_dir, shapes=None, target: str | None = None, strict: bool = True):
+    """Price the curated shapes, write them to the store and return the stored Oracle rows."""
+    rows = oracle.oracle_catalog(*_oracle_inputs(spark, base_dir, shapes), strict=strict)
+    return _write_provider(spark, rows, "oracle", target)
+
+
+# STACKIT
+def stackit_flavors(spark, base_dir):
+    return stackit.stackit_flavors(_pages(spark, base_dir))
+
+
+def stackit_shared_families(spark, base_dir):
+    return stackit.stackit_shared_families(_pages(spark, base_dir))
+
+
+def stackit_disk_sizes(spark, base_dir):
+    return stackit.stackit_disk_sizes(_docs(spark, base_dir))
+
+
+def stackit_family_cpu(spark, base_dir):
+    return stackit.stackit_family_cpu(_docs(spark, base_dir))
+
+
+def build_stackit_catalog(spark, base_dir, target: str | None = None, override: float = 0.0):
+    pages = _pages(spark, base_dir)
+    _report_unparsed(pages, "stackit")
+    rows = stackit.stackit_catalog(pages, _docs(spark, base_dir), fx.eur_usd_rates(pages, override))
+    return _write_provider(spark, rows, "stackit", target)

@@ -1,0 +1 @@
+"""Per-provider jobs that turn landed inputs into catalog rows."""
