@@ -13,7 +13,8 @@ import logging
 from pyspark.sql import functions as F
 
 from .plans import analyses, checks, diff, publish, views
-from .providers import fx, hetzner, oracle, ovh, stackit
+from .providers import aws, fx, hetzner, oracle, ovh, stackit
+from .providers.aws_specs import retired_specs
 from .providers.oracle_shapes import shape_tables
 from .session import scratch_dir
 from .sources import feeds, html_pages, sinks
@@ -311,3 +312,60 @@ def build_stackit_catalog(spark, base_dir, target: str | None = None, override:
     _report_unparsed(pages, "stackit")
     rows = stackit.stackit_catalog(pages, _docs(spark, base_dir), fx.eur_usd_rates(pages, override))
     return _write_provider(spark, rows, "stackit", target)
+
+
+# AWS
+def _aws_prices(spark, base_dir):
+    return aws.on_demand_prices(read_table(spark, base_dir, "price_products"),
+                                read_table(spark, base_dir, "price_terms"))
+
+
+def _specs(spark, base_dir):
+    return read_table(spark, base_dir, "type_specs")
+
+
+def aws_on_demand_prices(spark, base_dir):
+    return _aws_prices(spark, base_dir)
+
+
+def aws_release_years(spark, base_dir):
+    return aws.release_years(_pages(spark, base_dir))
+
+
+def aws_burst_baseline(spark, base_dir):
+    return aws.burst_baseline(_specs(spark, base_dir))
+
+
+def aws_network(spark, base_dir):
+    return aws.network(_specs(spark, base_dir))
+
+
+def aws_accelerators(spark, base_dir):
+    return aws.accelerators(_specs(spark, base_dir))
+
+
+def aws_ebs_limits(spark, base_dir):
+    return aws.ebs_limits(_specs(spark, base_dir))
+
+
+def aws_local_storage(spark, base_dir):
+    return aws.local_storage(_specs(spark, base_dir))
+
+
+def aws_memory_and_arch(spark, base_dir):
+    return aws.memory_and_arch(_aws_prices(spark, base_dir), _specs(spark, base_dir))
+
+
+def aws_retired_spec_fallback(spark, base_dir):
+    return aws.retired_spec_fallback(_aws_prices(spark, base_dir), _specs(spark, base_dir), retired_specs(spark))
+
+
+def aws_storage_iops(spark, base_dir):
+    return aws.storage_iops(_docs(spark, base_dir))
+
+
+def build_aws_catalog(spark, base_dir, target: str | None = None):
+    rows = aws.aws_catalog(read_table(spark, base_dir, "price_products"), read_table(spark, base_dir, "price_terms"),
+                           _specs(spark, base_dir), _pages(spark, base_dir), _docs(spark, base_dir),
+                           retired_specs(spark))
+    return _write_provider(spark, rows, "aws", target)
