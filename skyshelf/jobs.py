@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import functions as F
 
 from .plans import analyses, checks, diff, publish, views
-from .providers import aws, fx, hetzner, oracle, ovh, stackit
+from .providers import aws, azure, fx, gcp, hetzner, oracle, ovh, stackit
 from .providers.aws_specs import retired_specs
 from .providers.oracle_shapes import shape_tables
 from .session import scratch_dir
@@ -369,3 +369,96 @@ def build_aws_catalog(spark, base_dir, target: str | None = None):
                            _specs(spark, base_dir), _pages(spark, base_dir), _docs(spark, base_dir),
                            retired_specs(spark))
     return _write_provider(spark, rows, "aws", target)
+
+
+# GCP
+def _machine_types(spark, base_dir):
+    return read_table(spark, base_dir, "machine_types")
+
+
+def _billing_skus(spark, base_dir):
+    return read_table(spark, base_dir, "billing_skus")
+
+
+def gcp_machine_types(spark, base_dir):
+    return gcp.machine_types(_machine_types(spark, base_dir))
+
+
+def gcp_family_category(spark, base_dir):
+    return gcp.family_category(_machine_types(spark, base_dir))
+
+
+def gcp_local_ssd(spark, base_dir):
+    return gcp.local_ssd(_machine_types(spark, base_dir))
+
+
+def gcp_unit_rates(spark, base_dir):
+    return gcp.unit_rates(_billing_skus(spark, base_dir))
+
+
+def gcp_instance_price(spark, base_dir):
+    priced = gcp.instance_prices(gcp.instance_specs(_machine_types(spark, base_dir)),
+                                 gcp.unit_rates(_billing_skus(spark, base_dir)))
+    return priced.select("region", "snapshot_date", "instance", "family", "vcpus", "ram_gib", "storage_gb",
+                         "accelerators", "accelerator_model", "price_hour")
+
+
+def gcp_network_bandwidth(spark, base_dir):
+    return gcp.network_bandwidth(_docs(spark, base_dir))
+
+
+def gcp_tier1_fees(spark, base_dir):
+    return gcp.tier1_fees(_docs(spark, base_dir))
+
+
+def gcp_tier1_variants(spark, base_dir):
+    docs = _docs(spark, base_dir)
+    priced = gcp.instance_prices(gcp.instance_specs(_machine_types(spark, base_dir)),
+                                 gcp.unit_rates(_billing_skus(spark, base_dir)))
+    rows = gcp.tier1_variants(priced, gcp.network_bandwidth(docs), gcp.tier1_fees(docs))
+    return rows.select("region", "snapshot_date", "instance", "family", "vcpus", "price_hour", "net_gbitps",
+                       "default_gbps")
+
+
+def build_gcp_catalog(spark, base_dir, target: str | None = None):
+    rows = gcp.gcp_catalog(_machine_types(spark, base_dir), _billing_skus(spark, base_dir), _docs(spark, base_dir))
+    return _write_provider(spark, rows, "gcp", target)
+
+
+# Azure
+def _vm_skus(spark, base_dir):
+    return read_table(spark, base_dir, "vm_skus")
+
+
+def azure_vm_specs(spark, base_dir):
+    return azure.vm_specs(_vm_skus(spark, base_dir))
+
+
+def azure_family_category(spark, base_dir):
+    return azure.family_category(_vm_skus(spark, base_dir))
+
+
+def azure_local_storage(spark, base_dir):
+    return azure.local_storage(_vm_skus(spark, base_dir))
+
+
+def azure_currency(spark, base_dir, as_of: str | None = None):
+    return azure.currency(_vm_skus(spark, base_dir), as_of)
+
+
+def azure_cheapest_prices(spark, base_dir):
+    return azure.cheapest_prices(read_table(spark, base_dir, "retail_meters"))
+
+
+def azure_accelerators(spark, base_dir):
+    return azure.accelerators(_vm_skus(spark, base_dir))
+
+
+def azure_network_bandwidth(spark, base_dir):
+    return azure.network_bandwidth(_docs(spark, base_dir))
+
+
+def build_azure_catalog(spark, base_dir, target: str | None = None):
+    rows = azure.azure_catalog(_vm_skus(spark, base_dir), read_table(spark, base_dir, "retail_meters"),
+                               _docs(spark, base_dir))
+    return _write_provider(spark, rows, "azure", target)
