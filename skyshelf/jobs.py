@@ -462,3 +462,32 @@ def build_azure_catalog(spark, base_dir, target: str | None = None):
     rows = azure.azure_catalog(_vm_skus(spark, base_dir), read_table(spark, base_dir, "retail_meters"),
                                _docs(spark, base_dir))
     return _write_provider(spark, rows, "azure", target)
+
+
+# Feed page checks and streaming ingest
+def validate_feed_pages(spark, base_dir, quarantine_target: str | None = None):
+    """Status per landed page; pages other than ok are written to a quarantine table."""
+    from .sources.validation import quarantine, validate_pages
+
+    pages = _pages(spark, base_dir)
+    statuses = validate_pages(pages)
+    quarantine(pages, statuses, quarantine_target or scratch_dir(spark, "quarantined-pages"))
+    return statuses
+
+
+def landed_page_ingest(spark, base_dir, target: str | None = None, checkpoint: str | None = None):
+    """Stream the landed feed pages into a current-version table per URL and return that table.
+
+    The pages are read as a file stream of the ``feed_pages`` files in
+    ``base_dir``; the run processes everything available and stops. Running it
+    again with the same ``target`` and ``checkpoint`` resumes where the last
+    run ended.
+    """
+    from .streaming.ingest import read_current, start_ingest
+
+    target = target or scratch_dir(spark, "page-versions")
+    checkpoint = checkpoint or scratch_dir(spark, "page-versions-checkpoint")
+    schema = _pages(spark, base_dir).schema
+    query = start_ingest(spark, base_dir, target, checkpoint, schema, file_glob="feed_pages.parquet")
+    query.awaitTermination()
+    return read_current(spark, target)
