@@ -359,3 +359,42 @@ def regional_price_spread(catalog: DataFrame) -> DataFrame:
     return out.where(F.col("regions") >= 2).select(
         "cloud", "snapshot_date", "instance", "regions", "min_price", "max_price",
         F.col("_c.region").alias("cheapest_region"), (F.col("max_price") / F.col("min_price")).alias("spread"))
+
+
+# Plain-SQL statements of some analyses over the stored catalog table, for cross-checking the DataFrame plans.
+CLOUD_OVERVIEW_SQL = """
+SELECT cloud, region, snapshot_date, count(*) AS instance_types,
+       count(*) FILTER (WHERE accelerators > 0) AS with_accelerators,
+       count(*) FILTER (WHERE arch = 'arm64') AS arm_types,
+       round(min(price_hour), 3) AS cheapest_usd_hour, max(vcpus) AS max_vcpus,
+       round(max(ram_gib), 0) AS max_ram_gib, max(net_gbitps) AS max_net_gbitps
+FROM instance_catalog WHERE price_hour > 0
+GROUP BY cloud, region, snapshot_date
+ORDER BY instance_types DESC
+"""
+
+CHEAPEST_MATCH_SQL = f"""
+SELECT cloud, region, snapshot_date, instance, arch, processor_model, price_hour,
+       round(price_hour * 730, 0) AS usd_month
+FROM ({views.COMPARABLE_INSTANCES_SQL}) c
+WHERE vcpus = 16 AND ram_gib = 64 AND arch = 'x86_64'
+QUALIFY row_number() OVER (PARTITION BY cloud, region, snapshot_date ORDER BY price_hour, instance) = 1
+ORDER BY price_hour
+"""
+
+TYPE_GROWTH_SQL = """
+SELECT cloud, region, snapshot_date, CAST(floor(release_year) AS INTEGER) AS year, count(*) AS added,
+       CAST(sum(count(*)) OVER (PARTITION BY cloud, region, snapshot_date ORDER BY floor(release_year))
+            AS BIGINT) AS introduced_types
+FROM instance_catalog WHERE release_year IS NOT NULL
+GROUP BY cloud, region, snapshot_date, floor(release_year)
+"""
+
+REGIONAL_PRICE_SPREAD_SQL = """
+WITH priced AS (SELECT DISTINCT cloud, snapshot_date, instance, region, price_hour
+                FROM instance_catalog WHERE price_hour > 0)
+SELECT cloud, snapshot_date, instance, count(DISTINCT region) AS regions, min(price_hour) AS min_price,
+       max(price_hour) AS max_price, arg_min(region, (price_hour, region)) AS cheapest_region,
+       max(price_hour) / min(price_hour) AS spread
+FROM priced GROUP BY cloud, snapshot_date, instance HAVING count(DISTINCT region) >= 2
+"""

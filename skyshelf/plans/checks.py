@@ -47,3 +47,15 @@ def require_consistent_keys(catalog: DataFrame) -> None:
     if bad:
         sample = ", ".join(f"{r.cloud}/{r.region}/{r.snapshot_date}/{r.instance}" for r in bad)
         raise ValueError(f"catalog keys with differing copies: {sample}")
+
+
+# Duplicate keys in plain SQL over the stored catalog table, for cross-checking the DataFrame plan.
+CATALOG_DUPLICATE_KEYS_SQL = """
+SELECT cloud, region, snapshot_date, instance, count(*) AS copies,
+       count(DISTINCT (cloud, region, snapshot_date, instance, family, category, price_hour, ram_gib, vcpus,
+                       vcpus_base, cores, processor_model, arch, net_gbitps, net_peak_gbitps, storage_gb,
+                       storage_count, storage_is_ssd, storage_is_nvme, ebs_iops, ebs_gbitps, ebs_peak_iops,
+                       ebs_peak_gbitps, accelerators, accelerator_model, accelerator_gib, is_current,
+                       storage_read_iops, storage_write_iops, release_year, is_shared_family)) = 1 AS identical
+FROM instance_catalog GROUP BY cloud, region, snapshot_date, instance HAVING count(*) >= 2
+"""

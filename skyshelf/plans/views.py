@@ -94,3 +94,23 @@ def accelerated_instances(catalog: DataFrame) -> DataFrame:
 
 def shared_instances(catalog: DataFrame) -> DataFrame:
     return catalog.where(shared_predicate()).select(*SCOPE, *CATALOG_COLUMNS)
+
+
+# The comparable slice in plain SQL over the stored catalog table, for cross-checking the DataFrame plan.
+COMPARABLE_INSTANCES_SQL = """
+SELECT cloud, region, snapshot_date, instance, family, category, price_hour, release_year, ram_gib, vcpus, cores,
+       processor_model, arch, net_gbitps, net_peak_gbitps, storage_gb, storage_count, storage_read_iops,
+       storage_write_iops, storage_is_ssd, storage_is_nvme, ebs_iops, ebs_gbitps, ebs_peak_iops, ebs_peak_gbitps
+FROM instance_catalog
+WHERE is_current AND price_hour IS NOT NULL AND accelerators = 0 AND (
+     (cloud = 'aws' AND vcpus_base = vcpus AND instance NOT LIKE 'hpc%' AND instance NOT LIKE '%metal%'
+      AND category NOT IN ('GPU instance', 'FPGA Instances', 'Machine Learning ASIC Instances',
+                           'Media Accelerator Instances'))
+  OR (cloud = 'gcp' AND vcpus_base = vcpus AND category <> 'Accelerator optimized' AND instance NOT LIKE '%metal%'
+      AND instance NOT LIKE 'ct%' AND instance NOT LIKE 'tpu%')
+  OR (cloud = 'azure' AND vcpus_base = vcpus AND category NOT IN ('GPU', 'HPC') AND family NOT LIKE 'B%')
+  OR (cloud = 'stackit' AND category <> 'GPU' AND NOT coalesce(is_shared_family, false))
+  OR (cloud = 'ovh' AND NOT coalesce(is_shared_family, false))
+  OR (cloud = 'oracle' AND category <> 'Bare metal' AND NOT coalesce(is_shared_family, false))
+  OR (cloud = 'hetzner' AND NOT coalesce(is_shared_family, false)))
+"""

@@ -46,8 +46,9 @@ SPOT_WORDS = ["Spot", "Low Priority"]
 PRODUCT_EXCLUDES = ["Windows", "Cloud Services"]
 
 
-def cap(name: str, caps: Column = F.col("capabilities")) -> Column:
+def cap(name: str, caps: Column | None = None) -> Column:
     """The value of the last capability entry named ``name`` (exact case), or NULL."""
+    caps = F.col("capabilities") if caps is None else caps
     return F.try_element_at(F.filter(caps, lambda c: c["name"] == name), F.lit(-1))["value"]
 
 
@@ -272,3 +273,19 @@ def azure_catalog(skus: DataFrame, meters: DataFrame, doc_pages: DataFrame) -> D
         F.col("ebs_gbitps").alias("ebs_peak_gbitps"), "accelerators", "accelerator_model", "accelerator_gib",
         "is_current", "storage_read_iops", "storage_write_iops", release_year_of(size).alias("release_year"))
     return to_catalog(out, "azure", region="location")
+
+
+# The cheapest-price rule in plain SQL over the retail meter table, for cross-checking the DataFrame plan.
+CHEAPEST_PRICES_SQL = """
+SELECT arm_region_name, snapshot_date, arm_sku_name, min(retail_price) AS price_hour
+FROM retail_meters
+WHERE unit_of_measure = '1 Hour' AND price_type = 'Consumption' AND arm_sku_name IS NOT NULL
+  AND retail_price <> 0
+  AND NOT (coalesce(contains(product_name, 'Spot'), false) OR coalesce(contains(meter_name, 'Spot'), false)
+           OR coalesce(contains(sku_name, 'Spot'), false) OR coalesce(contains(product_name, 'Low Priority'), false)
+           OR coalesce(contains(meter_name, 'Low Priority'), false)
+           OR coalesce(contains(sku_name, 'Low Priority'), false)
+           OR coalesce(contains(product_name, 'Windows'), false)
+           OR coalesce(contains(product_name, 'Cloud Services'), false))
+GROUP BY arm_region_name, snapshot_date, arm_sku_name
+"""
