@@ -241,9 +241,9 @@ def _numbers(cell: Column) -> Column:
     return F.nullif(F.regexp_extract(text, r"([0-9]+(?:\.[0-9]+)?)", 1), F.lit("")).cast("double")
 
 
-def network_bandwidth(doc_pages: DataFrame) -> DataFrame:
+def network_bandwidth(doc_pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Default and Tier_1 egress Gbit/s per (snapshot_date, machine_type) from the docs tables."""
-    el = page_elements(doc_pages, "gcp").where(F.col("kind") == "tr")
+    el = (elements if elements is not None else page_elements(doc_pages, "gcp")).where(F.col("kind") == "tr")
     has_machine = F.exists(F.col("cells"), lambda c: F.lower(c).contains("machine type"))
     heads = el.where((F.col("row_idx") <= 1) & has_machine).groupBy("page_id", "table_idx").agg(
         F.min_by(F.struct("row_idx", "cells"), F.col("row_idx")).alias("h"))
@@ -271,9 +271,10 @@ def network_bandwidth(doc_pages: DataFrame) -> DataFrame:
         "snapshot_date", "machine_type", "default_gbps", "tier1_gbps")
 
 
-def tier1_fees(doc_pages: DataFrame) -> DataFrame:
+def tier1_fees(doc_pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Hourly Tier_1 fee per (snapshot_date, series, gbps, min_vcpus) from the pricing section."""
-    el = page_elements(doc_pages, "gcp").where(F.col("anchor_id") == TIER1_SECTION)
+    el = (elements if elements is not None else page_elements(doc_pages, "gcp")).where(
+        F.col("anchor_id") == TIER1_SECTION)
     para_series = F.when(F.col("kind") == "p", F.nullif(
         F.regexp_extract(F.col("text"), r"^([A-Z0-9]+) machine types", 1), F.lit("")))
     w = Window.partitionBy("page_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -387,9 +388,11 @@ def tier1_variants(priced: DataFrame, network: DataFrame, fees: DataFrame) -> Da
 def gcp_catalog(types: DataFrame, skus: DataFrame, doc_pages: DataFrame) -> DataFrame:
     """Catalog rows per (region, snapshot) including priced '-tier1' variants."""
     priced = instance_prices(instance_specs(types), unit_rates(skus))
-    network = network_bandwidth(doc_pages)
+    # Parse the documentation pages once for both the network and the Tier_1 fee tables.
+    elements = page_elements(doc_pages, "gcp")
+    network = network_bandwidth(doc_pages, elements)
     base = priced.join(network.withColumnRenamed("machine_type", "instance"), ["snapshot_date", "instance"], "left") \
         .withColumn("net_gbitps", F.col("default_gbps"))
-    tier1 = tier1_variants(priced, network, tier1_fees(doc_pages))
+    tier1 = tier1_variants(priced, network, tier1_fees(doc_pages, elements))
     rows = base.unionByName(tier1).withColumn("net_peak_gbitps", F.col("net_gbitps"))
     return to_catalog(rows, "gcp")
