@@ -369,10 +369,10 @@ def tier1_variants(priced: DataFrame, network: DataFrame, fees: DataFrame) -> Da
     cand = rows.where((F.col("tier1_gbps") > F.coalesce(F.col("default_gbps"), F.lit(0.0)))
                       & F.col("price_hour").isNotNull())
     cand = cand.withColumn("_gbps", F.round(F.col("tier1_gbps")).cast("double"))
-    f = fees.select("snapshot_date", F.col("series").alias("_fs"), F.col("gbps").alias("_fg"), "min_vcpus",
-                    "fee_hour")
-    matched = cand.join(f, (cand["snapshot_date"] == f["snapshot_date"]) & (cand["series"] == f["_fs"])
-                        & (cand["_gbps"] == f["_fg"]) & (f["min_vcpus"] <= cand["vcpus"])).drop(f["snapshot_date"])
+    f = fees.select(F.col("snapshot_date").alias("_fd"), F.col("series").alias("_fs"), F.col("gbps").alias("_fg"),
+                    "min_vcpus", "fee_hour")
+    matched = cand.join(f, (F.col("snapshot_date") == F.col("_fd")) & (F.col("series") == F.col("_fs"))
+                        & (F.col("_gbps") == F.col("_fg")) & (F.col("min_vcpus") <= F.col("vcpus")))
     key = ["region", "snapshot_date", "instance"]
     best = matched.groupBy(*key).agg(F.max_by("fee_hour", F.struct("min_vcpus", "fee_hour")).alias("fee"))
     out = cand.join(best, key)
