@@ -137,19 +137,25 @@ def _vendor(graviton_label: str = "AWS Graviton"):
             .otherwise(F.lit("Intel")))
 
 
+VENDORS = ["Unknown", "AMD", "AWS Graviton", "Intel"]
+
+
 def vendor_mix(catalog: DataFrame) -> DataFrame:
-    """For every distinct release year of a scope, the types per CPU vendor released up to that year."""
-    tagged = catalog.select(*SCOPE, "release_year", _vendor().alias("vendor"))
-    counts = (tagged.where(F.col("release_year").isNotNull())
-              .groupBy(*SCOPE, F.col("release_year").alias("year"), "vendor").agg(F.count(F.lit(1)).alias("n")))
-    years = counts.select(*SCOPE, "year").distinct()
-    vendors = counts.select(*SCOPE, "vendor").distinct()
-    # Every (year, vendor) pair of a scope: at most a handful of vendors per year.
-    grid = years.join(vendors, SCOPE).join(counts, SCOPE + ["year", "vendor"], "left")
-    w = (Window.partitionBy(*SCOPE, "vendor").orderBy("year")
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    out = grid.withColumn("types", F.sum(F.coalesce(F.col("n"), F.lit(0))).over(w).cast("long"))
-    return out.where(F.col("types") > 0).select(*SCOPE, "year", "vendor", "types")
+    """For every distinct release year of a scope, the types per CPU vendor released up to that year.
+
+    Counts are pivoted over the four fixed vendor labels, so one row per
+    (scope, year) carries every vendor; a running sum over the years of the
+    scope then also covers years in which a vendor launched nothing.
+    """
+    tagged = catalog.where(F.col("release_year").isNotNull()).select(
+        *SCOPE, F.col("release_year").alias("year"), _vendor().alias("vendor"))
+    counts = tagged.groupBy(*SCOPE, "year").pivot("vendor", VENDORS).count().na.fill(0, VENDORS)
+    w = Window.partitionBy(*SCOPE).orderBy("year").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counts.select(*SCOPE, "year", *[F.sum(F.col(f"`{v}`")).over(w).alias(v) for v in VENDORS])
+    stacked = running.select(*SCOPE, "year", F.explode(F.array(*[
+        F.struct(F.lit(v).alias("vendor"), F.col(f"`{v}`").cast("long").alias("types")) for v in VENDORS]))
+        .alias("m"))
+    return stacked.where(F.col("m.types") > 0).select(*SCOPE, "year", "m.vendor", "m.types")
 
 
 DEFAULT_CORE_FAMILIES = ["c4", "c5", "c6g", "c6a", "c7g", "c7i", "c8g", "c8gn", "i8g", "m7a"]
@@ -398,3 +404,14 @@ SELECT cloud, snapshot_date, instance, count(DISTINCT region) AS regions, min(pr
        max(price_hour) / min(price_hour) AS spread
 FROM priced GROUP BY cloud, snapshot_date, instance HAVING count(DISTINCT region) >= 2
 """
+
+VENDOR_MIX_SQL = """
+WITH t AS (SELECT cloud, region, snapshot_date, release_year AS year,
+                  CASE WHEN processor_model IS NULL THEN 'Unknown' WHEN processor_model LIKE '%AMD%' THEN 'AMD'
+                       WHEN arch = 'arm64' THEN 'AWS Graviton' ELSE 'Intel' END AS vendor
+           FROM instance_catalog WHERE release_year IS NOT NULL),
+     y AS (SELECT DISTINCT cloud, region, snapshot_date, year FROM t)
+SELECT y.cloud, y.region, y.snapshot_date, y.year, t.vendor, count(*) AS types
+FROM y JOIN t ON y.cloud = t.cloud AND y.region = t.region AND y.snapshot_date = t.snapshot_date AND t.year <= y.year
+GROUP BY y.cloud, y.region, y.snapshot_date, y.year, t.vendor
+"""
