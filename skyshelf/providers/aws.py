@@ -47,8 +47,12 @@ def on_demand_prices(products: DataFrame, terms: DataFrame) -> DataFrame:
         "current_generation")
     # A SKU listed twice is described by its last entry; it must be the qualifying one.
     latest = qualifying.join(last_pos, sku_key + ["file_pos"], "left_semi")
-    usd = terms.where((F.col("term_type") == "OnDemand") & F.col("price_per_unit.USD").isNotNull()).groupBy(
-        *sku_key).agg(F.max_by(F.col("price_per_unit.USD"), F.col("file_pos")).alias("usd"))
+    # The USD value of each SKU's last on-demand dimension: a numeric max of the position (a hash
+    # aggregate), then a semi join back to that one dimension.
+    dims = terms.where((F.col("term_type") == "OnDemand") & F.col("price_per_unit.USD").isNotNull()).select(
+        *sku_key, "file_pos", F.col("price_per_unit.USD").alias("usd"))
+    last_dim = dims.groupBy(*sku_key).agg(F.max("file_pos").alias("file_pos"))
+    usd = dims.join(last_dim, sku_key + ["file_pos"], "left_semi").drop("file_pos")
     priced = latest.join(usd, sku_key).withColumn("price_hour", F.trim(F.col("usd")).try_cast("double")).where(
         F.col("price_hour").isNotNull())
     rows = priced.select(
@@ -294,3 +298,28 @@ def aws_catalog(products: DataFrame, terms: DataFrame, specs: DataFrame, pages:
         "is_current", F.col("read_iops").alias("storage_read_iops"), F.col("write_iops").alias("storage_write_iops"),
         "release_year")
     return to_catalog(out, "aws", region="region_code")
+
+
+# The on-demand price rules in plain SQL over the two price-list tables, for cross-checking the DataFrame plan.
+ON_DEMAND_PRICES_SQL = """
+WITH last_pos AS (
+  SELECT region_code, snapshot_date, sku, max(file_pos) AS file_pos FROM price_products
+  GROUP BY region_code, snapshot_date, sku),
+qual AS (
+  SELECT p.* FROM price_products p JOIN last_pos l USING (region_code, snapshot_date, sku, file_pos)
+  WHERE product_family IN ('Compute Instance', 'Compute Instance (bare metal)') AND instance_type IS NOT NULL
+    AND operating_system = 'Linux' AND tenancy = 'Shared' AND license_model = 'No License required'
+    AND pre_installed_sw = 'NA' AND capacity_status = 'Used' AND market_option = 'OnDemand'),
+usd AS (
+  SELECT region_code, snapshot_date, sku, arg_max(price_per_unit.USD, file_pos) AS usd FROM price_terms
+  WHERE term_type = 'OnDemand' AND price_per_unit.USD IS NOT NULL
+  GROUP BY region_code, snapshot_date, sku),
+priced AS (
+  SELECT q.*, TRY_CAST(trim(u.usd) AS DOUBLE) AS price_hour
+  FROM qual q JOIN usd u ON q.region_code = u.region_code AND q.snapshot_date = u.snapshot_date AND q.sku = u.sku)
+SELECT region_code, snapshot_date, instance_type, sku, price_hour, TRY_CAST(trim(vcpu) AS BIGINT) AS vcpus,
+       memory AS memory_text, physical_processor, instance_family AS category,
+       current_generation = 'Yes' AS is_current
+FROM priced WHERE price_hour IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY region_code, snapshot_date, instance_type ORDER BY file_pos DESC) = 1
+"""

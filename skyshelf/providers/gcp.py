@@ -396,3 +396,21 @@ def gcp_catalog(types: DataFrame, skus: DataFrame, doc_pages: DataFrame) -> Data
     tier1 = tier1_variants(priced, network, tier1_fees(doc_pages, elements))
     rows = base.unionByName(tier1).withColumn("net_peak_gbitps", F.col("net_gbitps"))
     return to_catalog(rows, "gcp")
+
+
+# The machine-type rules in plain SQL over the machine type listing, for cross-checking the DataFrame plan.
+MACHINE_TYPES_SQL = """
+WITH m AS (
+  SELECT *, regexp_replace(regexp_replace(zone_key, '^zones/', ''), '-[^-]*$', '') AS region
+  FROM machine_types WHERE NOT contains(name, 'custom')),
+offered AS (SELECT DISTINCT region, snapshot_date, name FROM m),
+firsts AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY snapshot_date, name ORDER BY zone_key, pos) = 1)
+SELECT o.region, o.snapshot_date, o.name, f.guest_cpus AS vcpus, f.memory_mb / 1024.0 AS ram_gib,
+       f.is_shared_cpu AS is_shared, f.architecture,
+       NOT coalesce(f.deprecated_state IN ('DEPRECATED', 'OBSOLETE', 'DELETED'), false) AS is_current,
+       f.accelerators[1].guest_accelerator_type AS accelerator_type,
+       coalesce(f.accelerators[1].guest_accelerator_count, 0) AS accelerator_count,
+       coalesce(f.bundled_local_ssds.partition_count, 0) AS local_ssd_count,
+       CASE WHEN f.bundled_local_ssds IS NOT NULL THEN f.bundled_local_ssds.default_interface = 'NVME' END AS ssd_nvme
+FROM offered o JOIN firsts f ON o.snapshot_date = f.snapshot_date AND o.name = f.name
+"""
