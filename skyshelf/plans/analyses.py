@@ -253,8 +253,8 @@ def memory_bandwidth_value(catalog: DataFrame, bandwidth: DataFrame | None = Non
         bandwidth = spark.createDataFrame(MEMORY_BANDWIDTH, "processor_model string, memorybw double")
     reps = views.family_representatives(catalog.where(F.col("cloud") == cloud)).where(
         F.col("family").isin(*families) & (F.col("price_hour") > 0))
-    # The bandwidth table is a curated lookup with one row per processor model.
-    joined = reps.join(F.broadcast(bandwidth), "processor_model")
+    # Lookup joins carry no broadcast hint: AQE broadcasts the lookup when its runtime size is small.
+    joined = reps.join(bandwidth, "processor_model")
     return joined.select("region", "snapshot_date", "family", "instance", "release_year", "processor_model",
                          "memorybw",
                          round_half_up(F.lit(3600.0) * F.col("memorybw") / 1024 / F.col("price_hour"), 0)
@@ -330,11 +330,11 @@ def accelerator_value(catalog: DataFrame, alt_prices: DataFrame | None = None, f
         alt_prices = spark.createDataFrame(ALT_PRICES, "instance string, alt_price double")
     if fp32 is None:
         fp32 = spark.createDataFrame(FP32_TFLOPS, "accelerator_model string, fp32 double")
-    rows = catalog.where(F.col("cloud") == cloud).join(F.broadcast(alt_prices), "instance", "left")
+    rows = catalog.where(F.col("cloud") == cloud).join(alt_prices, "instance", "left")
     known = F.nullif(F.col("price_hour"), F.lit(0.0))
     rows = rows.withColumn("rank_price", F.coalesce(known, F.col("alt_price"), F.lit(missing_price)))
     reps = pick_representatives(rows, SCOPE + ["family"], "rank_price")
-    paired = reps.join(F.broadcast(fp32), "accelerator_model").where((F.col("accelerators") > 0) & (F.col("fp32") > 0))
+    paired = reps.join(fp32, "accelerator_model").where((F.col("accelerators") > 0) & (F.col("fp32") > 0))
     eff_price = F.coalesce(known, F.col("alt_price"))
     return paired.select(
         "region", "snapshot_date", "family", "instance", "accelerator_model", "accelerators",

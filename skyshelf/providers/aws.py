@@ -244,9 +244,9 @@ def hardware_records(prices: DataFrame, specs: DataFrame, retired: DataFrame) ->
         (F.col("memory_mib") / 1024.0).alias("ram_gib"), base.alias("net_gbitps"), peak.alias("net_peak_gbitps"),
         *storage_columns(), *ebs_columns(), count.alias("accelerators"), model.alias("accelerator_model"),
         gib.alias("accelerator_gib")).alias("api"))
-    # The retired snapshot is a curated table of a few dozen types.
+    # The retired snapshot is a small lookup; AQE broadcasts it from its measured size.
     old = retired.select("instance_type", F.struct(*[F.col(c) for c in HARDWARE]).alias("old"))
-    joined = prices.join(api, TYPE_KEY, "left").join(F.broadcast(old), "instance_type", "left")
+    joined = prices.join(api, TYPE_KEY, "left").join(old, "instance_type", "left")
     text_ram = _memory_from_text(F.col("memory_text"))
     graviton = F.coalesce(F.col("physical_processor").contains("Graviton"), F.lit(False))
     listed = F.struct(
