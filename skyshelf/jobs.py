@@ -16,7 +16,7 @@ from .plans import analyses, checks, diff, publish, views
 from .providers import aws, azure, fx, gcp, hetzner, oracle, ovh, stackit
 from .providers.aws_specs import retired_specs
 from .providers.oracle_shapes import shape_tables
-from .session import scratch_dir
+from .session import cut_lineage, scratch_dir
 from .sources import feeds, html_pages, sinks
 from .sources.tables import read_bench_scores, read_catalog, read_table
 
@@ -271,8 +271,11 @@ def oracle_rates(spark, base_dir):
 
 
 def _oracle_inputs(spark, base_dir, shapes=None):
+    """Shape tables, rates and scopes. Rates and scopes are joined by every shape kind, so they are
+    checkpointed once (one row per part and snapshot, and per scope) instead of re-parsing the pages."""
     pages = _pages(spark, base_dir)
-    return (shapes or shape_tables(spark)), oracle.oracle_rates(pages), oracle.oracle_scopes(pages)
+    return ((shapes or shape_tables(spark)), cut_lineage(oracle.oracle_rates(pages)),
+            cut_lineage(oracle.oracle_scopes(pages)))
 
 
 def oracle_require_rates(spark, base_dir, shapes=None):

@@ -50,10 +50,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint into the shared checkpoint folder so lost executors do not replay the plan."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared checkpoint folder and read it back.
+
+    One job computes the rows once; later plans (and retries after a lost
+    executor) start from the written files instead of replaying the lineage.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def table_path(base_dir: str, name: str) -> str:
