@@ -45,3 +45,18 @@ def leading_number(text: str | Column) -> Column:
 def leading_integer(text: str | Column) -> Column:
     """The integer a text starts with, or NULL when it does not start with digits."""
     return F.regexp_extract(col(text), r"^\s*(\d+)", 1).try_cast("long")
+
+
+def double_text(c: str | Column) -> Column:
+    """A double as its shortest round-trip text, in plain decimal form between 1e-4 and 1e16.
+
+    Casting to DECIMAL keeps exactly the digits of the shortest representation;
+    trailing zeros are then trimmed back to one digit after the point
+    (0.0005, 2025.83, 12288.0). Other magnitudes keep Spark's own text.
+    """
+    x = col(c).cast("double")
+    plain = col(x).try_cast("decimal(38,18)").cast("string")
+    trimmed = F.regexp_replace(F.regexp_replace(plain, "0+$", ""), r"\.$", ".0")
+    small_or_huge = (F.abs(x) < F.lit(1e-4)) | (F.abs(x) >= F.lit(1e16)) | F.isnan(x) | plain.isNull()
+    return F.when(x.isNull(), F.lit(None).cast("string")).when(x == 0, F.lit("0.0")).when(
+        small_or_huge, x.cast("string")).otherwise(trimmed)

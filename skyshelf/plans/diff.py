@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.numeric import DEFAULT_TOLERANCE, values_equal
+from ..functions.numeric import DEFAULT_TOLERANCE, double_text, values_equal
 from ..operators.ranking import top_n_per_group
 from ..schema import CATALOG_COLUMNS, CATALOG_TYPES
 
@@ -86,7 +86,10 @@ def diff_summary(catalog: DataFrame, tol: float = DEFAULT_TOLERANCE) -> DataFram
 
 
 def _render(c: str, prefix: str):
+    """Values as text: doubles in shortest round-trip form, booleans true/false, dates ISO."""
     value = F.col(f"{prefix}{c}")
+    if isinstance(COMPARED_TYPES[c], T.DoubleType):
+        return double_text(value)
     return value.cast("string")
 
 

@@ -14,9 +14,14 @@ VIEW_NAMES = ["instances", "instances_family", "instances_accel", "instances_sha
 
 
 def named_views(catalog: DataFrame) -> dict[str, DataFrame]:
-    """The five published views over a catalog, each led by its cloud column."""
-    slice_cols = ["cloud", "region", "snapshot_date", *SLICE_COLUMNS]
-    full_cols = ["cloud", "region", "snapshot_date", *CATALOG_COLUMNS]
+    """The five published views over a catalog, each led by its cloud column.
+
+    The comparable and family views hold the 22 slice columns, the others the
+    27 catalog columns. Region and snapshot date are not view columns; the
+    scoped table itself is registered as ``instance_catalog`` beside them.
+    """
+    slice_cols = ["cloud", *SLICE_COLUMNS]
+    full_cols = ["cloud", *CATALOG_COLUMNS]
     return {
         "instances": with_comments(views.comparable_instances(catalog).select(*slice_cols)),
         "instances_family": with_comments(views.family_representatives(catalog).select(*slice_cols)),
@@ -27,13 +32,18 @@ def named_views(catalog: DataFrame) -> dict[str, DataFrame]:
 
 
 def register_views(catalog: DataFrame, per_cloud: bool = True) -> dict[str, DataFrame]:
-    """Register the named views as temporary views; also one comparable view per cloud name."""
+    """Register the named views and the scoped ``instance_catalog`` table as temporary views.
+
+    With ``per_cloud``, each cloud name is also a view of that cloud's comparable slice (22 columns).
+    """
     found = named_views(catalog)
     for name, df in found.items():
         df.createOrReplaceTempView(name)
+    with_comments(catalog).createOrReplaceTempView("instance_catalog")
     if per_cloud:
         for cloud in CLOUDS:
-            found["instances"].where(F.col("cloud") == cloud).createOrReplaceTempView(cloud)
+            views.comparable_rows(catalog).where(F.col("cloud") == cloud).select(*SLICE_COLUMNS) \
+                .createOrReplaceTempView(cloud)
     return found
 
 

@@ -18,8 +18,9 @@ from .common import last_per_key
 # Rate used when neither an override nor an ECB file is available.
 FALLBACK_EUR_USD = 1.14
 
-# A <Cube currency='USD' rate='1.0928'/> element, either quote style, any spacing.
-USD_CUBE = r"""<Cube\s+currency\s*=\s*['"]USD['"]\s+rate\s*=\s*['"]([0-9]+(?:\.[0-9]+)?)['"]"""
+# A <Cube currency='USD' rate='1.0928'/> element, either quote style, any spacing, either attribute order.
+USD_CUBE = (r"""<Cube\s+(?:currency\s*=\s*['"]USD['"]\s+rate\s*=\s*['"]([0-9]+(?:\.[0-9]+)?)['"]"""
+            r"""|rate\s*=\s*['"]([0-9]+(?:\.[0-9]+)?)['"]\s+currency\s*=\s*['"]USD['"])""")
 # The time attribute of the enclosing <Cube time='2025-07-20'> element.
 CUBE_TIME = r"""<Cube\s+time\s*=\s*['"]([^'"]*)['"]"""
 
@@ -28,7 +29,7 @@ def ecb_usd_rates(pages: DataFrame) -> DataFrame:
     """(page_id, snapshot_date, fetched_at, rate, rate_date) of every ECB page holding a USD rate."""
     ecb = provider_pages(pages, "ecb").select(
         "page_id", "snapshot_date", "fetched_at",
-        F.regexp_extract("body", USD_CUBE, 1).alias("_rate"),
+        F.concat(F.regexp_extract("body", USD_CUBE, 1), F.regexp_extract("body", USD_CUBE, 2)).alias("_rate"),
         F.regexp_extract("body", CUBE_TIME, 1).alias("_time"))
     return ecb.where(F.col("_rate") != "").select(
         "page_id", "snapshot_date", "fetched_at", F.col("_rate").cast("double").alias("rate"),
@@ -49,3 +50,26 @@ def eur_usd_rates(pages: DataFrame, override: float = 0.0) -> DataFrame:
         F.when(found, F.col("rate")).otherwise(F.lit(FALLBACK_EUR_USD)).alias("rate"),
         F.when(found, F.lit("ecb")).otherwise(F.lit("default")).alias("source"),
         F.when(found, F.col("rate_date")).alias("rate_date"))
+
+
+def _sql_text(pattern: str) -> str:
+    return pattern.replace("'", "''")
+
+
+# The rate rules in plain SQL over the feed page table (no override), for cross-checking the DataFrame plan.
+EUR_USD_RATES_SQL = f"""
+WITH dates AS (SELECT DISTINCT snapshot_date FROM feed_pages),
+ecb AS (
+  SELECT page_id, snapshot_date, fetched_at,
+         coalesce(nullif(regexp_extract(body, '{_sql_text(USD_CUBE)}', 1), ''),
+                  nullif(regexp_extract(body, '{_sql_text(USD_CUBE)}', 2), '')) AS r,
+         regexp_extract(body, '{_sql_text(CUBE_TIME)}', 1) AS t
+  FROM feed_pages WHERE provider = 'ecb'),
+best AS (
+  SELECT snapshot_date, arg_max(r, (fetched_at, page_id)) AS r, arg_max(t, (fetched_at, page_id)) AS t
+  FROM ecb WHERE r IS NOT NULL GROUP BY snapshot_date)
+SELECT d.snapshot_date, coalesce(CAST(b.r AS DOUBLE), {FALLBACK_EUR_USD}) AS rate,
+       CASE WHEN b.r IS NULL THEN 'default' ELSE 'ecb' END AS source,
+       TRY_CAST(nullif(b.t, '') AS DATE) AS rate_date
+FROM dates d LEFT JOIN best b ON d.snapshot_date = b.snapshot_date
+"""
