@@ -225,3 +225,34 @@ def oracle_catalog(shapes: dict[str, DataFrame], rates: DataFrame, scopes: DataF
             .withColumn("net_peak_gbitps", F.col("net_gbitps"))
             .withColumn("accelerators", F.coalesce(F.col("accelerators"), F.lit(0).cast("long"))))
     return to_catalog(rows, "oracle", shared=F.col("family").isin(*MICRO_FAMILIES))
+
+
+# The rate rules in plain SQL with JSON functions over the feed page table, for cross-checking the DataFrame plan.
+ORACLE_RATES_SQL = r"""
+WITH pages AS (
+  SELECT page_id, snapshot_date, fetched_at, CAST(body AS JSON) AS j
+  FROM feed_pages WHERE provider = 'oracle' AND json_valid(body)
+    AND json_type(json_extract(body, '$.items')) = 'ARRAY'),
+items AS (
+  SELECT p.page_id, p.snapshot_date, p.fetched_at, r.i AS entry_pos, json_extract(p.j, '$.items[' || r.i || ']') AS it
+  FROM pages p, range(CAST(json_array_length(json_extract(p.j, '$.items')) AS BIGINT)) r(i)),
+locs AS (
+  SELECT items.*, k.i AS loc_pos, json_extract(it, '$.currencyCodeLocalizations[' || k.i || ']') AS l
+  FROM items, range(CAST(coalesce(json_array_length(json_extract(it, '$.currencyCodeLocalizations')), 0)
+                         AS BIGINT)) k(i)
+  WHERE json_type(json_extract(it, '$.currencyCodeLocalizations')) = 'ARRAY'
+    AND json_extract_string(it, '$.partNumber') IS NOT NULL),
+vals AS (
+  SELECT page_id, snapshot_date, fetched_at, entry_pos, loc_pos, json_extract_string(it, '$.partNumber') AS part_number,
+         m.i AS price_pos, json_extract_string(l, '$.prices[' || m.i || '].model') AS model,
+         TRY_CAST(json_extract_string(l, '$.prices[' || m.i || '].value') AS DOUBLE) AS v
+  FROM locs, range(CAST(coalesce(json_array_length(json_extract(l, '$.prices')), 0) AS BIGINT)) m(i)
+  WHERE json_extract_string(l, '$.currencyCode') = 'USD' AND json_type(json_extract(l, '$.prices')) = 'ARRAY'),
+entry_rates AS (
+  SELECT page_id, snapshot_date, fetched_at, entry_pos, loc_pos, part_number, arg_max(v, price_pos) AS rate
+  FROM vals WHERE model = 'PAY_AS_YOU_GO' AND v IS NOT NULL
+  GROUP BY page_id, snapshot_date, fetched_at, entry_pos, loc_pos, part_number)
+SELECT snapshot_date, part_number, rate FROM entry_rates
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, part_number
+                           ORDER BY fetched_at DESC, page_id DESC, entry_pos DESC, loc_pos DESC) = 1
+"""
