@@ -289,3 +289,34 @@ WHERE unit_of_measure = '1 Hour' AND price_type = 'Consumption' AND arm_sku_name
            OR coalesce(contains(product_name, 'Cloud Services'), false))
 GROUP BY arm_region_name, snapshot_date, arm_sku_name
 """
+
+
+# The VM spec rules in plain SQL over the resource SKU table, for cross-checking the DataFrame plan.
+VM_SPECS_SQL = """
+WITH vms AS (
+  SELECT * FROM vm_skus WHERE resource_type = 'virtualMachines'
+  QUALIFY row_number() OVER (PARTITION BY location, snapshot_date, size ORDER BY pos DESC) = 1),
+caps AS (
+  SELECT location, snapshot_date, size,
+         list_filter(capabilities, lambda c: c.name = 'vCPUs')[-1].value AS vcpus_t,
+         list_filter(capabilities, lambda c: c.name = 'MemoryGB')[-1].value AS mem_t,
+         list_filter(capabilities, lambda c: c.name = 'vCPUsAvailable')[-1].value AS avail_t,
+         list_filter(capabilities, lambda c: c.name = 'vCPUsPerCore')[-1].value AS per_t,
+         list_filter(capabilities, lambda c: c.name = 'CpuArchitectureType')[-1].value AS arch_t,
+         list_filter(capabilities, lambda c: c.name = 'GPUs')[-1].value AS gpus_t,
+         list_filter(capabilities, lambda c: c.name = 'UncachedDiskIOPS')[-1].value AS iops_t,
+         list_filter(capabilities, lambda c: c.name = 'UncachedDiskBytesPerSecond')[-1].value AS bytes_t
+  FROM vms),
+nums AS (
+  SELECT location, snapshot_date, size, TRY_CAST(trim(vcpus_t) AS BIGINT) AS vcpus,
+         TRY_CAST(trim(mem_t) AS DOUBLE) AS ram_gib, TRY_CAST(trim(avail_t) AS DOUBLE) AS avail,
+         coalesce(nullif(TRY_CAST(trim(per_t) AS BIGINT), 0), 1) AS per_core, arch_t,
+         coalesce(TRY_CAST(trim(gpus_t) AS BIGINT), 0) AS gpus, TRY_CAST(trim(iops_t) AS BIGINT) AS iops,
+         TRY_CAST(trim(bytes_t) AS DOUBLE) AS bytes
+  FROM caps)
+SELECT location, snapshot_date, size, vcpus, ram_gib, coalesce(avail, CAST(vcpus AS DOUBLE)) AS vcpus_base,
+       CASE WHEN coalesce(vcpus, 0) <> 0 THEN greatest(1, vcpus // per_core) END AS cores,
+       CASE WHEN arch_t = 'Arm64' THEN 'arm64' ELSE 'x86_64' END AS arch, gpus,
+       nullif(iops, 0) AS ebs_iops, nullif(round(bytes * 8 / 1e9, 3), 0) AS ebs_gbitps
+FROM nums
+"""
