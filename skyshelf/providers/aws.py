@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up
 from ..sources.feeds import as_long, feed_records
-from ..sources.html_pages import page_elements
+from ..sources.html_pages import written_page_elements
 from .aws_specs import BURST_CREDITS
 from .common import last_per_key, to_catalog
 
@@ -200,9 +200,9 @@ def memory_and_arch(prices: DataFrame, specs: DataFrame) -> DataFrame:
     return joined.select(*TYPE_KEY, ram.alias("ram_gib"), arch.alias("arch"), has.alias("has_specs"))
 
 
-def storage_iops(doc_pages: DataFrame) -> DataFrame:
+def storage_iops(doc_pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Read and write IOPS per (snapshot_date, instance) from the instance-store table of the docs."""
-    el = page_elements(doc_pages, "aws")
+    el = elements if elements is not None else written_page_elements(doc_pages, "aws")
     h2 = el.where((F.col("kind") == "h2") & (F.col("text") == STORAGE_HEADING)).groupBy("page_id").agg(
         F.min("pos").alias("h2_pos"))
     starts = el.where(F.col("kind") == "tr").groupBy("page_id", "table_idx").agg(F.min("pos").alias("start"))

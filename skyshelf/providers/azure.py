@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up
-from ..sources.html_pages import page_elements
+from ..sources.html_pages import written_page_elements
 from .common import last_per_key, to_catalog
 
 KEY = ["location", "snapshot_date", "size"]
@@ -165,9 +165,10 @@ def cheapest_prices(meters: DataFrame) -> DataFrame:
         F.min("retail_price").alias("price_hour"))
 
 
-def network_bandwidth(doc_pages: DataFrame) -> DataFrame:
+def network_bandwidth(doc_pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Network Gbit/s per (snapshot_date, size) from size tables with a Mbps column."""
-    el = page_elements(doc_pages, "azure").where(F.col("kind") == "tr")
+    el = (elements if elements is not None else written_page_elements(doc_pages, "azure")).where(
+        F.col("kind") == "tr")
 
     def first_idx(cells, pred):
         return F.nullif(F.array_position(F.transform(cells, pred), True), F.lit(0))

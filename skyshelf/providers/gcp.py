@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up
-from ..sources.html_pages import page_elements
+from ..session import cut_lineage
+from ..sources.html_pages import written_page_elements
 from .common import first_per_key, last_per_key, to_catalog
 
 SHARED_CORE_SIZES = ["nano", "micro", "small", "medium", "large"]
@@ -243,7 +244,8 @@ def _numbers(cell: Column) -> Column:
 
 def network_bandwidth(doc_pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Default and Tier_1 egress Gbit/s per (snapshot_date, machine_type) from the docs tables."""
-    el = (elements if elements is not None else page_elements(doc_pages, "gcp")).where(F.col("kind") == "tr")
+    el = (elements if elements is not None else written_page_elements(doc_pages, "gcp")).where(
+        F.col("kind") == "tr")
     has_machine = F.exists(F.col("cells"), lambda c: F.lower(c).contains("machine type"))
     heads = el.where((F.col("row_idx") <= 1) & has_machine).groupBy("page_id", "table_idx").agg(
         F.min_by(F.struct("row_idx", "cells"), F.col("row_idx")).alias("h"))
@@ -273,7 +275,7 @@ def network_bandwidth(doc_pages: DataFrame, elements: DataFrame | None = None) -
 
 def tier1_fees(doc_pages: DataFrame, elements: DataFrame | None = None) -> DataFrame:
     """Hourly Tier_1 fee per (snapshot_date, series, gbps, min_vcpus) from the pricing section."""
-    el = (elements if elements is not None else page_elements(doc_pages, "gcp")).where(
+    el = (elements if elements is not None else written_page_elements(doc_pages, "gcp")).where(
         F.col("anchor_id") == TIER1_SECTION)
     para_series = F.when(F.col("kind") == "p", F.nullif(
         F.regexp_extract(F.col("text"), r"^([A-Z0-9]+) machine types", 1), F.lit("")))
@@ -387,10 +389,12 @@ def tier1_variants(priced: DataFrame, network: DataFrame, fees: DataFrame) -> Da
 
 def gcp_catalog(types: DataFrame, skus: DataFrame, doc_pages: DataFrame) -> DataFrame:
     """Catalog rows per (region, snapshot) including priced '-tier1' variants."""
-    priced = instance_prices(instance_specs(types), unit_rates(skus))
-    # Parse the documentation pages once for both the network and the Tier_1 fee tables.
-    elements = page_elements(doc_pages, "gcp")
-    network = network_bandwidth(doc_pages, elements)
+    # Rates, priced types, docs elements and the network table are each read several times
+    # below; each is computed once and written under the checkpoint folder.
+    rates = cut_lineage(unit_rates(skus), "gcp-unit-rates")
+    priced = cut_lineage(instance_prices(instance_specs(types), rates), "gcp-priced-types")
+    elements = written_page_elements(doc_pages, "gcp")
+    network = cut_lineage(network_bandwidth(doc_pages, elements), "gcp-network")
     base = priced.join(network.withColumnRenamed("machine_type", "instance"), ["snapshot_date", "instance"], "left") \
         .withColumn("net_gbitps", F.col("default_gbps"))
     tier1 = tier1_variants(priced, network, tier1_fees(doc_pages, elements))
