@@ -323,3 +323,99 @@ SELECT region_code, snapshot_date, instance_type, sku, price_hour, TRY_CAST(trim
 FROM priced WHERE price_hour IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY region_code, snapshot_date, instance_type ORDER BY file_pos DESC) = 1
 """
+
+
+# The type-spec rules in plain SQL over the type listing table, for cross-checking the DataFrame plans.
+_LATEST_SPECS_SQL = """
+latest AS (
+  SELECT * FROM type_specs
+  QUALIFY row_number() OVER (PARTITION BY region_code, snapshot_date, instance_type ORDER BY page_no DESC, pos DESC) = 1)
+"""
+
+NETWORK_SQL = f"""
+WITH {_LATEST_SPECS_SQL},
+cards AS (
+  SELECT region_code, snapshot_date, instance_type, unnest(network_info.cards) AS c FROM latest),
+contrib AS (
+  SELECT region_code, snapshot_date, instance_type,
+         CASE WHEN c.baseline_gbps IS NOT NULL THEN c.baseline_gbps
+              WHEN regexp_full_match(split_part(c.performance, ' ', 1), '[0-9]+')
+              THEN CAST(split_part(c.performance, ' ', 1) AS DOUBLE) END AS b,
+         CASE WHEN c.baseline_gbps IS NOT NULL THEN c.peak_gbps
+              WHEN regexp_full_match(split_part(c.performance, ' ', 1), '[0-9]+')
+              THEN CAST(split_part(c.performance, ' ', 1) AS DOUBLE) END AS p
+  FROM cards),
+sums AS (
+  SELECT region_code, snapshot_date, instance_type, sum(b) AS b, sum(p) AS p
+  FROM contrib GROUP BY region_code, snapshot_date, instance_type),
+capped AS (
+  SELECT l.region_code, l.snapshot_date, l.instance_type, s.b, s.p,
+         CASE WHEN regexp_full_match(split_part(l.network_info.network_performance, ' ', 1), '[0-9]+')
+              THEN CAST(split_part(l.network_info.network_performance, ' ', 1) AS DOUBLE) END AS cap
+  FROM latest l LEFT JOIN sums s ON l.region_code = s.region_code AND l.snapshot_date = s.snapshot_date
+                                 AND l.instance_type = s.instance_type)
+SELECT region_code, snapshot_date, instance_type,
+       CASE WHEN cap IS NULL OR b IS NULL THEN b ELSE least(b, cap) END AS net_gbitps,
+       CASE WHEN cap IS NULL OR p IS NULL THEN p ELSE least(p, cap) END AS net_peak_gbitps
+FROM capped
+"""
+
+ACCELERATORS_SQL = f"""
+WITH {_LATEST_SPECS_SQL},
+chosen AS (
+  SELECT region_code, snapshot_date, instance_type,
+         CASE WHEN len(gpu_info.devices) > 0 THEN 1 WHEN len(neuron_info.devices) > 0 THEN 2
+              WHEN len(fpga_info.devices) > 0 THEN 3 WHEN len(media_info.devices) > 0 THEN 4 END AS k,
+         gpu_info, neuron_info, fpga_info, media_info
+  FROM latest)
+SELECT region_code, snapshot_date, instance_type,
+       CASE WHEN k IS NULL THEN 0 ELSE greatest(coalesce(CASE k WHEN 1 THEN gpu_info.devices[1].count
+            WHEN 2 THEN neuron_info.devices[1].count WHEN 3 THEN fpga_info.devices[1].count
+            ELSE media_info.devices[1].count END, 0), 1) END AS accelerators,
+       CASE k WHEN 1 THEN gpu_info.devices[1].manufacturer || ' ' || gpu_info.devices[1].name
+              WHEN 2 THEN neuron_info.devices[1].name
+              WHEN 3 THEN fpga_info.devices[1].manufacturer || ' ' || fpga_info.devices[1].name
+              WHEN 4 THEN media_info.devices[1].manufacturer || ' ' || media_info.devices[1].name END
+         AS accelerator_model,
+       CASE k WHEN 1 THEN gpu_info.total_memory_mib WHEN 2 THEN neuron_info.total_memory_mib
+              WHEN 3 THEN fpga_info.total_memory_mib WHEN 4 THEN media_info.total_memory_mib END / 1024.0
+         AS accelerator_gib
+FROM chosen
+"""
+
+EBS_LIMITS_SQL = f"""
+WITH {_LATEST_SPECS_SQL}
+SELECT region_code, snapshot_date, instance_type, nullif(ebs_info.baseline_iops, 0) AS ebs_iops,
+       nullif(ebs_info.baseline_mbps, 0) / 1000.0 AS ebs_gbitps, nullif(ebs_info.maximum_iops, 0) AS ebs_peak_iops,
+       nullif(ebs_info.maximum_mbps, 0) / 1000.0 AS ebs_peak_gbitps
+FROM latest
+"""
+
+LOCAL_STORAGE_SQL = f"""
+WITH {_LATEST_SPECS_SQL},
+flagged AS (
+  SELECT *, coalesce(instance_storage_supported, false)
+            AND coalesce(len(instance_storage_info.disks) > 0, false) AS has FROM latest)
+SELECT region_code, snapshot_date, instance_type,
+       CASE WHEN has THEN instance_storage_info.disks[1].size_gb * instance_storage_info.disks[1].count
+            ELSE 0 END AS storage_gb,
+       CASE WHEN has THEN instance_storage_info.disks[1].count ELSE 0 END AS storage_count,
+       CASE WHEN has THEN instance_storage_info.disks[1].type = 'ssd' END AS storage_is_ssd,
+       CASE WHEN has THEN instance_storage_info.nvme_support IN ('supported', 'required') END AS storage_is_nvme
+FROM flagged
+"""
+
+BURST_BASELINE_SQL = f"""
+WITH {_LATEST_SPECS_SQL},
+credits(key, per_hour) AS (VALUES {", ".join(f"('{k}', {v})" for k, v in BURST_CREDITS.items())}),
+shaped AS (
+  SELECT region_code, snapshot_date, instance_type, split_part(instance_type, '.', 1) AS family,
+         vcpu_info.default_vcpus AS vcpus,
+         CASE WHEN contains(instance_type, '.') THEN substr(instance_type, strpos(instance_type, '.') + 1)
+              ELSE '' END AS size
+  FROM latest)
+SELECT s.region_code, s.snapshot_date, s.instance_type, s.family, s.vcpus,
+       CASE WHEN coalesce(split_part(s.family, '-', 2) = 'flex', false) THEN 0.4 * s.vcpus
+            WHEN c.per_hour IS NOT NULL THEN c.per_hour / 60.0 ELSE CAST(s.vcpus AS DOUBLE) END AS vcpus_base
+FROM shaped s LEFT JOIN credits c ON c.key = s.family || '.' || s.size
+"""
