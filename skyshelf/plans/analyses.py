@@ -415,3 +415,77 @@ SELECT y.cloud, y.region, y.snapshot_date, y.year, t.vendor, count(*) AS types
 FROM y JOIN t ON y.cloud = t.cloud AND y.region = t.region AND y.snapshot_date = t.snapshot_date AND t.year <= y.year
 GROUP BY y.cloud, y.region, y.snapshot_date, y.year, t.vendor
 """
+
+NEWEST_FAMILIES_SQL = f"""
+WITH {views.REPRESENTATIVES_CTE_SQL}
+SELECT region, snapshot_date,
+       CAST(row_number() OVER (PARTITION BY region, snapshot_date
+                               ORDER BY release_year DESC NULLS LAST, instance) AS INTEGER) AS rank,
+       family, instance, category, processor_model, arch, vcpus, ram_gib, round(price_hour, 3) AS usd_hour,
+       release_year
+FROM representatives WHERE cloud = 'aws'
+QUALIFY rank <= 15
+"""
+
+NETWORK_VALUE_TREND_SQL = f"""
+WITH {views.REPRESENTATIVES_CTE_SQL},
+per_year AS (
+  SELECT cloud, region, snapshot_date, CAST(floor(release_year) AS INTEGER) AS year,
+         max(3600 * net_gbitps / 8 / 1000 / price_hour) AS tb_per_usd
+  FROM representatives WHERE net_gbitps IS NOT NULL AND release_year IS NOT NULL AND price_hour > 0
+  GROUP BY cloud, region, snapshot_date, CAST(floor(release_year) AS INTEGER))
+SELECT cloud, region, snapshot_date, year, tb_per_usd,
+       max(tb_per_usd) OVER (PARTITION BY cloud, region, snapshot_date ORDER BY year) AS best_tb_per_usd
+FROM per_year
+"""
+
+GPU_PRICE_COMPARISON_SQL = f"""
+WITH accel AS ({views.ACCELERATED_INSTANCES_SQL}),
+per_cloud AS (
+  SELECT snapshot_date, cloud, replace(accelerator_model, 'Tesla ', '') AS model,
+         min(price_hour / accelerators) AS usd_per_gpu_hour
+  FROM accel WHERE accelerators > 0 AND price_hour > 0
+  GROUP BY snapshot_date, cloud, replace(accelerator_model, 'Tesla ', ''))
+SELECT snapshot_date, cloud, model, usd_per_gpu_hour FROM per_cloud
+QUALIFY count(*) OVER (PARTITION BY snapshot_date, model) >= 3
+"""
+
+KV_NODE_VALUE_SQL = f"""
+WITH {views.REPRESENTATIVES_CTE_SQL}
+SELECT cloud, region, snapshot_date, family, instance, round(storage_gb / price_hour, 0) AS gb_hours_per_usd,
+       round(least(net_gbitps, 4096 * 8 * storage_read_iops / 1e9) / price_hour, 2) AS eff_gbit_per_usd
+FROM representatives
+WHERE storage_is_nvme AND storage_read_iops > 0 AND net_gbitps > 0 AND price_hour > 0
+"""
+
+MEMORY_CAPACITY_VALUE_SQL = f"""
+WITH {views.REPRESENTATIVES_CTE_SQL}
+SELECT cloud, region, snapshot_date, family, instance, category, release_year, ram_gib / price_hour AS gib_per_usd
+FROM representatives WHERE cloud = 'aws' AND price_hour > 0
+"""
+
+SSD_CAPACITY_VALUE_SQL = f"""
+WITH {views.REPRESENTATIVES_CTE_SQL}
+SELECT cloud, region, snapshot_date, family, instance, release_year, storage_gb / 1000 / price_hour AS tb_per_usd
+FROM representatives
+WHERE cloud = 'aws' AND storage_is_ssd AND storage_is_nvme AND storage_gb > 0 AND price_hour > 0
+"""
+
+SSD_EFFECTIVE_BANDWIDTH_SQL = f"""
+WITH {views.REPRESENTATIVES_CTE_SQL}
+SELECT region, snapshot_date, family, instance, release_year, 4096 * 8 * storage_read_iops / 1e9 AS ssd_gbitps,
+       round(storage_gb / price_hour, 2) AS gb_per_usd,
+       round(least(net_gbitps, 4096 * 8 * storage_read_iops / 1e9) / price_hour, 2) AS eff_gbit_per_usd
+FROM representatives
+WHERE cloud = 'aws' AND storage_is_ssd AND storage_is_nvme AND storage_gb > 0 AND storage_read_iops > 0
+  AND price_hour > 0
+"""
+
+NETWORK_VALUE_SQL = f"""
+WITH {views.REPRESENTATIVES_CTE_SQL}
+SELECT region, snapshot_date, family, instance, release_year, family LIKE '%n' AS network_optimized,
+       3600 * net_gbitps / 1000 / 8 / price_hour AS tb_per_usd
+FROM representatives
+WHERE cloud = 'aws' AND (family IN ('c4', 'c5', 'c6g', 'c6a', 'c7g', 'c7i', 'c8g') OR family LIKE 'c%n')
+  AND net_gbitps IS NOT NULL AND price_hour > 0
+"""

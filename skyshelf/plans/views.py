@@ -114,3 +114,45 @@ WHERE is_current AND price_hour IS NOT NULL AND accelerators = 0 AND (
   OR (cloud = 'oracle' AND category <> 'Bare metal' AND NOT coalesce(is_shared_family, false))
   OR (cloud = 'hetzner' AND NOT coalesce(is_shared_family, false)))
 """
+
+_ALL_COLUMNS_SQL = ", ".join(["cloud", "region", "snapshot_date"] + CATALOG_COLUMNS)
+_SLICE_COLUMNS_SQL = ", ".join(["cloud", "region", "snapshot_date"] + SLICE_COLUMNS)
+
+ACCELERATED_INSTANCES_SQL = f"""
+SELECT {_ALL_COLUMNS_SQL} FROM instance_catalog
+WHERE accelerator_model IS NOT NULL AND (
+     (cloud = 'aws' AND category IN ('GPU instance', 'FPGA Instances', 'Machine Learning ASIC Instances',
+                                     'Media Accelerator Instances'))
+  OR (cloud = 'gcp' AND category = 'Accelerator optimized')
+  OR (cloud IN ('azure', 'stackit', 'ovh', 'oracle', 'hetzner') AND category = 'GPU'))
+"""
+
+SHARED_INSTANCES_SQL = f"""
+SELECT {_ALL_COLUMNS_SQL} FROM instance_catalog
+WHERE (cloud IN ('aws', 'gcp') AND vcpus_base <> vcpus) OR (cloud = 'azure' AND family LIKE 'B%')
+   OR (cloud IN ('stackit', 'ovh', 'oracle', 'hetzner') AND is_shared_family)
+"""
+
+# Representatives: rank by vCPUs, price, name; the second wins when its bandwidth per dollar is > 1.1x.
+REPRESENTATIVES_CTE_SQL = f"""
+comparable AS ({COMPARABLE_INSTANCES_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cloud, region, snapshot_date, family
+                               ORDER BY vcpus DESC NULLS LAST, price_hour ASC NULLS LAST, instance ASC) AS rn,
+         net_gbitps / nullif(price_hour, 0) AS per_usd
+  FROM comparable),
+pairs AS (
+  SELECT cloud, region, snapshot_date, family, max(CASE WHEN rn = 1 THEN per_usd END) AS v1,
+         max(CASE WHEN rn = 2 THEN per_usd END) AS v2
+  FROM ranked WHERE rn <= 2 GROUP BY cloud, region, snapshot_date, family),
+representatives AS (
+  SELECT r.* EXCLUDE (rn, per_usd) FROM ranked r JOIN pairs p
+    ON r.cloud = p.cloud AND r.region = p.region AND r.snapshot_date = p.snapshot_date AND r.family = p.family
+  WHERE r.rn = CASE WHEN coalesce(CASE WHEN p.v1 = 0 THEN p.v2 > 0 ELSE p.v2 / p.v1 > 1.1 END, false)
+                    THEN 2 ELSE 1 END)
+"""
+
+FAMILY_REPRESENTATIVES_SQL = f"""
+WITH {REPRESENTATIVES_CTE_SQL}
+SELECT {_SLICE_COLUMNS_SQL} FROM representatives
+"""
