@@ -489,3 +489,12 @@ FROM representatives
 WHERE cloud = 'aws' AND (family IN ('c4', 'c5', 'c6g', 'c6a', 'c7g', 'c7i', 'c8g') OR family LIKE 'c%n')
   AND net_gbitps IS NOT NULL AND price_hour > 0
 """
+
+CHEAPEST_REGION_FOR_SHAPE_SQL = f"""
+WITH c AS ({views.COMPARABLE_INSTANCES_SQL})
+SELECT cloud, snapshot_date, arg_min(region, (price_hour, region, instance)) AS region,
+       arg_min(instance, (price_hour, region, instance)) AS instance, min(price_hour) AS price_hour,
+       round(min(price_hour) * 730, 0) AS usd_month, count(*) AS matches
+FROM c WHERE vcpus = 16 AND ram_gib = 64 AND arch = 'x86_64'
+GROUP BY cloud, snapshot_date
+"""

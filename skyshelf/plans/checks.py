@@ -59,3 +59,31 @@ SELECT cloud, region, snapshot_date, instance, count(*) AS copies,
                        storage_read_iops, storage_write_iops, release_year, is_shared_family)) = 1 AS identical
 FROM instance_catalog GROUP BY cloud, region, snapshot_date, instance HAVING count(*) >= 2
 """
+
+CATALOG_COVERAGE_REPORT_SQL = f"""
+WITH {views.REPRESENTATIVES_CTE_SQL},
+accel AS ({views.ACCELERATED_INSTANCES_SQL}),
+shared_rows AS ({views.SHARED_INSTANCES_SQL}),
+counts AS (
+  SELECT cloud, region, snapshot_date, count(*) AS rows, count(*) FILTER (WHERE price_hour IS NULL) AS unpriced,
+         count(*) FILTER (WHERE price_hour = 0) AS zero_priced,
+         count(*) FILTER (WHERE net_gbitps IS NOT NULL) AS with_network,
+         count(*) FILTER (WHERE accelerators > 0) AS accelerated,
+         count(*) FILTER (WHERE instance LIKE '%-tier1') AS tier1
+  FROM instance_catalog GROUP BY cloud, region, snapshot_date),
+per_view AS (
+  SELECT cloud, region, snapshot_date, 'comparable' AS v FROM comparable
+  UNION ALL SELECT cloud, region, snapshot_date, 'representatives' FROM representatives
+  UNION ALL SELECT cloud, region, snapshot_date, 'accel' FROM accel
+  UNION ALL SELECT cloud, region, snapshot_date, 'shared' FROM shared_rows),
+view_counts AS (
+  SELECT cloud, region, snapshot_date, count(*) FILTER (WHERE v = 'comparable') AS comparable,
+         count(*) FILTER (WHERE v = 'representatives') AS representatives,
+         count(*) FILTER (WHERE v = 'accel') AS accel, count(*) FILTER (WHERE v = 'shared') AS shared
+  FROM per_view GROUP BY cloud, region, snapshot_date)
+SELECT c.cloud, c.region, c.snapshot_date, c.rows, c.unpriced, c.zero_priced, c.with_network, c.accelerated, c.tier1,
+       coalesce(v.comparable, 0) AS comparable, coalesce(v.representatives, 0) AS representatives,
+       coalesce(v.accel, 0) AS accel, coalesce(v.shared, 0) AS shared
+FROM counts c LEFT JOIN view_counts v
+  ON c.cloud = v.cloud AND c.region = v.region AND c.snapshot_date = v.snapshot_date
+"""

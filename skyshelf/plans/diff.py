@@ -144,3 +144,111 @@ def instance_lifecycle(catalog: DataFrame) -> DataFrame:
     return out.select(*PAIR, "instance", "first_seen", "last_seen", "seen",
                       (F.col("_i2") - F.col("_i1") + 1 - F.col("seen")).cast("long").alias("gaps"),
                       (F.col("last_seen") == F.col("_latest")).alias("still_listed"))
+
+
+# Snapshot comparison in plain SQL over the stored catalog table, for cross-checking the DataFrame plans.
+def _sql_differs(c: str) -> str:
+    if c in NUMERIC:
+        return (f"NOT ((o.{c} IS NULL AND n.{c} IS NULL) OR "
+                f"(o.{c} IS NOT NULL AND n.{c} IS NOT NULL AND abs(o.{c} - n.{c}) <= {DEFAULT_TOLERANCE}))")
+    return f"o.{c} IS DISTINCT FROM n.{c}"
+
+
+def _render_sql(c: str, side: str) -> str:
+    return f"CAST({side}.{c} AS VARCHAR)"
+
+
+_CELLS_SQL = ", ".join(
+    f"CASE WHEN {_sql_differs(c)} THEN struct_pack(column_name := '{c}', old_value := {_render_sql(c, 'o')}, "
+    f"new_value := {_render_sql(c, 'n')}) END" for c in COMPARED)
+
+_SIDES_SQL = f"""
+dates AS (SELECT DISTINCT cloud, region, snapshot_date FROM instance_catalog),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY cloud, region ORDER BY snapshot_date DESC) AS r FROM dates),
+pairs AS (
+  SELECT cloud, region, max(CASE WHEN r = 2 THEN snapshot_date END) AS old_date,
+         max(CASE WHEN r = 1 THEN snapshot_date END) AS new_date
+  FROM ranked WHERE r <= 2 GROUP BY cloud, region HAVING max(CASE WHEN r = 2 THEN snapshot_date END) IS NOT NULL),
+old AS (
+  SELECT DISTINCT ON (c.cloud, c.region, c.instance) c.* FROM instance_catalog c
+  JOIN pairs p ON c.cloud = p.cloud AND c.region = p.region AND c.snapshot_date = p.old_date),
+new AS (
+  SELECT DISTINCT ON (c.cloud, c.region, c.instance) c.* FROM instance_catalog c
+  JOIN pairs p ON c.cloud = p.cloud AND c.region = p.region AND c.snapshot_date = p.new_date),
+shared AS (
+  SELECT o.cloud, o.region, o.instance, [{_CELLS_SQL}] AS cells
+  FROM old o JOIN new n ON o.cloud = n.cloud AND o.region = n.region AND o.instance = n.instance)
+"""
+
+DIFF_KEYS_SQL = f"""
+WITH {_SIDES_SQL}
+SELECT coalesce(o.cloud, n.cloud) AS cloud, coalesce(o.region, n.region) AS region,
+       coalesce(o.instance, n.instance) AS instance, CASE WHEN o.instance IS NULL THEN 'added' ELSE 'dropped' END AS change
+FROM old o FULL JOIN new n ON o.cloud = n.cloud AND o.region = n.region AND o.instance = n.instance
+WHERE o.instance IS NULL OR n.instance IS NULL
+"""
+
+DIFF_VALUES_SQL = f"""
+WITH {_SIDES_SQL},
+cells AS (SELECT cloud, region, instance, unnest(list_filter(cells, lambda x: x IS NOT NULL)) AS d FROM shared)
+SELECT cloud, region, d.column_name AS column_name, count(*) AS differing FROM cells
+GROUP BY cloud, region, d.column_name
+"""
+
+DIFF_SUMMARY_SQL = f"""
+WITH {_SIDES_SQL},
+counts AS (
+  SELECT p.cloud, p.region, count(*) FILTER (WHERE c.snapshot_date = p.old_date) AS old_rows,
+         count(*) FILTER (WHERE c.snapshot_date = p.new_date) AS new_rows
+  FROM pairs p JOIN instance_catalog c ON c.cloud = p.cloud AND c.region = p.region GROUP BY p.cloud, p.region),
+keys AS (
+  SELECT coalesce(o.cloud, n.cloud) AS cloud, coalesce(o.region, n.region) AS region,
+         count(*) FILTER (WHERE o.instance IS NULL) AS added, count(*) FILTER (WHERE n.instance IS NULL) AS dropped
+  FROM old o FULL JOIN new n ON o.cloud = n.cloud AND o.region = n.region AND o.instance = n.instance
+  GROUP BY coalesce(o.cloud, n.cloud), coalesce(o.region, n.region)),
+changes AS (
+  SELECT cloud, region, count(*) FILTER (WHERE len(list_filter(cells, lambda x: x IS NOT NULL)) > 0) AS changed,
+         count(*) FILTER (WHERE len(list_filter(cells, lambda x: x IS NOT NULL)) = 0) AS unchanged
+  FROM shared GROUP BY cloud, region)
+SELECT p.cloud, p.region, p.old_date, p.new_date, c.old_rows, c.new_rows, coalesce(k.added, 0) AS added,
+       coalesce(k.dropped, 0) AS dropped, coalesce(ch.changed, 0) AS changed, coalesce(ch.unchanged, 0) AS unchanged
+FROM pairs p JOIN counts c ON p.cloud = c.cloud AND p.region = c.region
+LEFT JOIN keys k ON p.cloud = k.cloud AND p.region = k.region
+LEFT JOIN changes ch ON p.cloud = ch.cloud AND p.region = ch.region
+"""
+
+PRICE_CHANGE_HISTORY_SQL = f"""
+WITH listed AS (SELECT DISTINCT cloud, region, instance, snapshot_date, price_hour FROM instance_catalog),
+lagged AS (
+  SELECT *, lag(snapshot_date) OVER w AS prev_date, lag(price_hour) OVER w AS prev_price FROM listed
+  WINDOW w AS (PARTITION BY cloud, region, instance ORDER BY snapshot_date))
+SELECT cloud, region, instance, snapshot_date, prev_date, prev_price, price_hour,
+       (price_hour - prev_price) / nullif(prev_price, 0) AS relative_change
+FROM lagged
+WHERE prev_date IS NOT NULL AND NOT ((prev_price IS NULL AND price_hour IS NULL)
+      OR (prev_price IS NOT NULL AND price_hour IS NOT NULL AND abs(prev_price - price_hour) <= {DEFAULT_TOLERANCE}))
+"""
+
+INSTANCE_LIFECYCLE_SQL = """
+WITH dates AS (SELECT DISTINCT cloud, region, snapshot_date FROM instance_catalog),
+listed AS (SELECT DISTINCT cloud, region, instance, snapshot_date FROM instance_catalog),
+spans AS (
+  SELECT cloud, region, instance, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen,
+         count(*) AS seen
+  FROM listed GROUP BY cloud, region, instance)
+SELECT s.cloud, s.region, s.instance, s.first_seen, s.last_seen, s.seen,
+       (SELECT count(*) FROM dates d WHERE d.cloud = s.cloud AND d.region = s.region
+          AND d.snapshot_date BETWEEN s.first_seen AND s.last_seen) - s.seen AS gaps,
+       s.last_seen = (SELECT max(d.snapshot_date) FROM dates d WHERE d.cloud = s.cloud AND d.region = s.region)
+         AS still_listed
+FROM spans s
+"""
+
+DIFF_EXAMPLES_SQL = f"""
+WITH {_SIDES_SQL},
+cells AS (SELECT cloud, region, instance, unnest(list_filter(cells, lambda x: x IS NOT NULL)) AS d FROM shared)
+SELECT cloud, region, d.column_name AS column_name,
+       CAST(row_number() OVER (PARTITION BY cloud, region, d.column_name ORDER BY instance) AS INTEGER) AS ordinal,
+       instance, d.old_value AS old_value, d.new_value AS new_value
+FROM cells QUALIFY ordinal <= 5
+"""
