@@ -498,3 +498,41 @@ SELECT cloud, snapshot_date, arg_min(region, (price_hour, region, instance)) AS
 FROM c WHERE vcpus = 16 AND ram_gib = 64 AND arch = 'x86_64'
 GROUP BY cloud, snapshot_date
 """
+
+KV_NODE_PARETO_FRONT_SQL = f"""
+WITH kv AS ({KV_NODE_VALUE_SQL})
+SELECT * FROM kv a
+WHERE NOT EXISTS (
+  SELECT 1 FROM kv b
+  WHERE b.snapshot_date = a.snapshot_date AND b.gb_hours_per_usd >= a.gb_hours_per_usd
+    AND b.eff_gbit_per_usd >= a.eff_gbit_per_usd
+    AND (b.gb_hours_per_usd > a.gb_hours_per_usd OR b.eff_gbit_per_usd > a.eff_gbit_per_usd))
+"""
+
+SSD_IOPS_PER_DEVICE_SQL = f"""
+WITH {views.REPRESENTATIVES_CTE_SQL}
+SELECT region, snapshot_date, instance AS name, release_year AS year,
+       round(storage_read_iops / storage_count, 2) AS iops, 'cloud' AS source
+FROM representatives
+WHERE cloud = 'aws' AND storage_is_ssd AND storage_read_iops > 0 AND storage_count > 0
+UNION
+SELECT NULL, NULL, name, year, iops, 'On-Premises'
+FROM (VALUES {", ".join(f"('{n}', {y}, {i})" for n, y, i in ONPREM_DRIVES)}) d(name, year, iops)
+"""
+
+CORE_COUNT_TREND_SQL = f"""
+WITH {views.REPRESENTATIVES_CTE_SQL},
+chosen AS (
+  SELECT DISTINCT c.* FROM (
+    SELECT i.cloud, i.region, i.snapshot_date, {", ".join("i." + c for c in CATALOG_COLUMNS)}
+    FROM instance_catalog i JOIN representatives r
+      ON i.cloud = r.cloud AND i.region = r.region AND i.snapshot_date = r.snapshot_date AND i.instance = r.instance
+    WHERE i.cloud = 'aws' AND r.family IN ({", ".join(f"'{f}'" for f in DEFAULT_CORE_FAMILIES)})
+    UNION ALL
+    SELECT cloud, region, snapshot_date, {", ".join(CATALOG_COLUMNS)} FROM instance_catalog
+    WHERE cloud = 'aws' AND instance IN ({", ".join(f"'{x}'" for x in DEFAULT_CORE_EXTRAS)})) c)
+SELECT region, snapshot_date, release_year AS year, arch, family, max(cores) AS max_cores,
+       max(price_hour) AS max_price, arg_min(instance, (-cores, instance)) FILTER (WHERE cores IS NOT NULL)
+         AS top_instance
+FROM chosen GROUP BY region, snapshot_date, release_year, arch, family
+"""

@@ -321,3 +321,62 @@ SELECT location, snapshot_date, size, vcpus, ram_gib, coalesce(avail, CAST(vcpus
        nullif(iops, 0) AS ebs_iops, nullif(round(bytes * 8 / 1e9, 3), 0) AS ebs_gbitps
 FROM nums
 """
+
+FAMILY_CATEGORY_SQL = r"""
+WITH sizes AS (SELECT DISTINCT size FROM vm_skus WHERE resource_type = 'virtualMachines'),
+parts AS (
+  SELECT size, regexp_extract(size, '^([A-Za-z]+)([0-9]+)(?:-[0-9]+)?(.*)$', ['letters', 'digits', 'rest']) AS m,
+         upper(regexp_extract(size, '^([A-Za-z]+?)[0-9]', 1)) AS p
+  FROM sizes)
+SELECT size, CASE WHEN m.letters <> '' THEN m.letters || m.rest ELSE size END AS family,
+       CASE left(CASE WHEN p <> '' THEN p ELSE upper(size) END, 1)
+            WHEN 'N' THEN 'GPU' WHEN 'H' THEN 'HPC' WHEN 'L' THEN 'Storage optimized' WHEN 'F' THEN 'Compute optimized'
+            WHEN 'E' THEN 'Memory optimized' WHEN 'M' THEN 'Memory optimized' WHEN 'G' THEN 'Memory optimized'
+            ELSE 'General purpose' END AS category
+FROM parts
+"""
+
+_VM_CAPS_SQL = """
+vms AS (
+  SELECT * FROM vm_skus WHERE resource_type = 'virtualMachines'
+  QUALIFY row_number() OVER (PARTITION BY location, snapshot_date, size ORDER BY pos DESC) = 1)
+"""
+
+
+def _cap_sql(name: str) -> str:
+    return f"list_filter(capabilities, lambda c: c.name = '{name}')[-1].value"
+
+
+LOCAL_STORAGE_SQL = f"""
+WITH {_VM_CAPS_SQL},
+nums AS (
+  SELECT location, snapshot_date, size,
+         coalesce(TRY_CAST(trim({_cap_sql('NvmeDiskSizeInMiB')}) AS BIGINT), 0) AS nvme,
+         coalesce(TRY_CAST(trim({_cap_sql('NvmeSizePerDiskInMiB')}) AS BIGINT), 0) AS per,
+         coalesce(TRY_CAST(trim({_cap_sql('MaxResourceVolumeMB')}) AS BIGINT), 0) AS temp,
+         nullif(TRY_CAST(trim({_cap_sql('NvmeMaxReadIops')}) AS BIGINT), 0) AS r,
+         nullif(TRY_CAST(trim({_cap_sql('NvmeMaxWriteIops')}) AS BIGINT), 0) AS w
+  FROM vms)
+SELECT location, snapshot_date, size,
+       CASE WHEN nvme > 0 THEN CAST(round_even(nvme / 1024.0, 0) AS BIGINT)
+            WHEN temp > 0 THEN CAST(round_even(temp / 1024.0, 0) AS BIGINT) END AS storage_gb,
+       CASE WHEN nvme > 0 THEN CASE WHEN per > 0 THEN greatest(1, nvme // per) ELSE 1 END
+            WHEN temp > 0 THEN 1 ELSE 0 END AS storage_count,
+       CASE WHEN nvme > 0 OR temp > 0 THEN true END AS storage_is_ssd,
+       CASE WHEN nvme > 0 THEN true WHEN temp > 0 THEN false END AS storage_is_nvme,
+       CASE WHEN nvme > 0 THEN r END AS storage_read_iops, CASE WHEN nvme > 0 THEN w END AS storage_write_iops
+FROM nums
+"""
+
+CURRENCY_SQL = f"""
+WITH {_VM_CAPS_SQL},
+dated AS (
+  SELECT location, snapshot_date, size, trim({_cap_sql('RetirementDateUtc')}) AS t FROM vms),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(t, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                 THEN TRY_CAST(try_strptime(t, '%m/%d/%Y') AS DATE) END AS retirement_date
+  FROM dated)
+SELECT location, snapshot_date, size, retirement_date,
+       NOT (ends_with(size, 'Promo') OR coalesce(retirement_date < snapshot_date, false)) AS is_current
+FROM parsed
+"""

@@ -418,3 +418,25 @@ SELECT o.region, o.snapshot_date, o.name, f.guest_cpus AS vcpus, f.memory_mb / 1
        CASE WHEN f.bundled_local_ssds IS NOT NULL THEN f.bundled_local_ssds.default_interface = 'NVME' END AS ssd_nvme
 FROM offered o JOIN firsts f ON o.snapshot_date = f.snapshot_date AND o.name = f.name
 """
+
+LOCAL_SSD_SQL = f"""
+WITH m AS ({MACHINE_TYPES_SQL}),
+sized AS (
+  SELECT region, snapshot_date, name, local_ssd_count AS n, split_part(name, '-', 1) AS series,
+         CASE WHEN split_part(name, '-', 1) = 'z3' THEN CASE WHEN contains(name, 'metal') THEN 6000 ELSE 3000 END
+              WHEN contains(name, 'metal') AND split_part(name, '-', 1) IN ('c4', 'c4d') THEN 3000 ELSE 375 END
+           AS disk
+  FROM m WHERE local_ssd_count > 0),
+steps(k, r, w) AS (VALUES {", ".join(f"({k}, {r}, {w})" for k, r, w in IOPS_BY_DISKS)}),
+stepped AS (
+  SELECT s.*, (SELECT arg_max(r, k) FROM steps WHERE k <= s.n) AS step_r,
+         (SELECT arg_max(w, k) FROM steps WHERE k <= s.n) AS step_w FROM sized s)
+SELECT region, snapshot_date, name, n * disk AS storage_gb, n AS storage_count,
+       CASE WHEN series = 'z3' THEN n * 750000
+            WHEN series IN ({", ".join(f"'{x}'" for x in TITANIUM_SERIES)}) THEN (n * disk // 375) * 150000
+            ELSE coalesce(step_r, 170000) END AS storage_read_iops,
+       CASE WHEN series = 'z3' THEN n * 500000
+            WHEN series IN ({", ".join(f"'{x}'" for x in TITANIUM_SERIES)}) THEN (n * disk // 375) * 75000
+            ELSE coalesce(step_w, 90000) END AS storage_write_iops
+FROM stepped
+"""
