@@ -419,3 +419,36 @@ SELECT s.region_code, s.snapshot_date, s.instance_type, s.family, s.vcpus,
             WHEN c.per_hour IS NOT NULL THEN c.per_hour / 60.0 ELSE CAST(s.vcpus AS DOUBLE) END AS vcpus_base
 FROM shaped s LEFT JOIN credits c ON c.key = s.family || '.' || s.size
 """
+
+RELEASE_YEARS_SQL = f"""
+WITH pages AS (
+  SELECT page_id, snapshot_date, fetched_at, CAST(body AS JSON) AS j
+  FROM feed_pages WHERE provider = 'aws' AND feed = 'release_timeline' AND json_valid(body)
+    AND json_type(json_extract(body, '$.instances')) = 'ARRAY'),
+entries AS (
+  SELECT p.page_id, p.snapshot_date, p.fetched_at, r.i AS entry_pos,
+         json_extract(p.j, '$.instances[' || r.i || ']') AS e
+  FROM pages p, range(CAST(json_array_length(json_extract(p.j, '$.instances')) AS BIGINT)) r(i)),
+months(name, m) AS (VALUES {", ".join(f"('{name}', {i + 1})" for i, name in enumerate(MONTHS))}),
+dated AS (
+  SELECT e.*, json_extract_string(e.e, '$.instance_type') AS instance_type, months.m,
+         TRY_CAST(json_extract_string(e.e, '$.release_year') AS DOUBLE) AS y
+  FROM entries e JOIN months ON months.name = json_extract_string(e.e, '$.release_month'))
+SELECT snapshot_date, instance_type, round(y + (m - 1) / 12.0, 2) AS release_year
+FROM dated WHERE instance_type IS NOT NULL AND y IS NOT NULL AND y = floor(y)
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, instance_type
+                           ORDER BY fetched_at DESC, page_id DESC, entry_pos DESC) = 1
+"""
+
+MEMORY_AND_ARCH_SQL = f"""
+WITH prices AS ({ON_DEMAND_PRICES_SQL}),
+{_LATEST_SPECS_SQL}
+SELECT p.region_code, p.snapshot_date, p.instance_type,
+       coalesce(TRY_CAST(replace(split_part(p.memory_text, ' ', 1), ',', '') AS DOUBLE), l.memory_mib / 1024.0)
+         AS ram_gib,
+       CASE WHEN l.instance_type IS NOT NULL THEN l.supported_architectures[-1]
+            WHEN coalesce(contains(p.physical_processor, 'Graviton'), false) THEN 'arm64' ELSE 'x86_64' END AS arch,
+       l.instance_type IS NOT NULL AS has_specs
+FROM prices p LEFT JOIN latest l
+  ON p.region_code = l.region_code AND p.snapshot_date = l.snapshot_date AND p.instance_type = l.instance_type
+"""

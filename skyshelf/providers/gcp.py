@@ -218,7 +218,7 @@ def unit_rates(skus: DataFrame) -> DataFrame:
                   F.coalesce(tier["units"], F.lit(0)).cast("double") + F.coalesce(tier["nanos"], F.lit(0)) / 1e9)
     base = F.trim(F.regexp_replace(F.col("description"), r"(?i)\s+running in .*$", ""))
     ssd_group = F.regexp_extract(base, r"(?i)^(.*?)\s*(instance\s+)?local ssd$", 1)
-    is_ssd = base.rlike(r"(?i)(^|\s)(instance\s+)?local ssd$")
+    is_ssd = base.rlike(r"(?i)local ssd$")
     res_match = F.regexp_extract(base, r"(?i)^(.*?)\s*(instance\s+)?(core|ram)$", 3)
     res_group = F.regexp_extract(base, r"(?i)^(.*?)\s*(instance\s+)?(core|ram)$", 1)
     compute = F.col("category.resource_family") == "Compute"
@@ -440,3 +440,63 @@ SELECT region, snapshot_date, name, n * disk AS storage_gb, n AS storage_count,
             ELSE coalesce(step_w, 90000) END AS storage_write_iops
 FROM stepped
 """
+
+FAMILY_CATEGORY_SQL = f"""
+WITH names AS (SELECT DISTINCT name FROM machine_types),
+toks AS (SELECT name, string_split(name, '-') AS t FROM names),
+idx AS (
+  SELECT name, t,
+         coalesce(nullif(list_position(list_transform(t, lambda x: regexp_full_match(x, '[0-9]+')), true), 0),
+                  nullif(list_position(list_transform(t, lambda x: regexp_full_match(x, '[0-9]+[a-z]')), true), 0),
+                  nullif(list_position(list_transform(t, lambda x: x IN ({", ".join(f"'{s}'" for s in SHARED_CORE_SIZES)})),
+                                       true), 0)) AS k
+  FROM toks)
+SELECT name, split_part(name, '-', 1) AS series,
+       CASE WHEN k IS NULL THEN name
+            ELSE array_to_string(list_filter(t, lambda x, i: i <> k), '-') END AS family,
+       CASE WHEN {" OR ".join([f"contains(lower(name), '{x}')" for x in MEMORY_CONTAINS]
+                              + [f"starts_with(lower(name), '{p}')" for p in MEMORY_PREFIXES])} THEN 'Memory optimized'
+            WHEN {" OR ".join([f"starts_with(lower(name), '{p}')" for p in COMPUTE_PREFIXES]
+                              + ["contains(lower(name), 'highcpu')"])} THEN 'Compute optimized'
+            WHEN {" OR ".join(f"starts_with(lower(name), '{p}')" for p in ACCELERATOR_PREFIXES)}
+              THEN 'Accelerator optimized'
+            WHEN {" OR ".join(f"starts_with(lower(name), '{p}')" for p in STORAGE_PREFIXES)} THEN 'Storage optimized'
+            ELSE 'General purpose' END AS category
+FROM idx
+"""
+
+
+def _group_key_sql(group: str) -> str:
+    g = f"lower(trim({group}))"
+    legacy = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in LEGACY_GROUPS)
+    return f"coalesce(CASE {g} {legacy} END, nullif(upper(split_part({g}, ' ', 1)), ''))"
+
+
+UNIT_RATES_SQL = f"""
+WITH kept AS (
+  SELECT *, lower(description) AS low, trim(regexp_replace(description, '(?i)\\s+running in .*$', '')) AS base,
+         pricing_info[-1].tiered_rates[1] AS tier
+  FROM billing_skus
+  WHERE category.usage_type = 'OnDemand'
+    AND NOT ({" OR ".join(f"contains(lower(description), '{x}')" for x in PRICE_SKIP)})),
+classified AS (
+  SELECT *, CASE WHEN tier.currency_code = 'USD'
+                 THEN coalesce(tier.units, 0) + coalesce(tier.nanos, 0) / 1e9 END AS rate,
+         regexp_extract(base, '(?i)^(.*?)\\s*(instance\\s+)?(core|ram)$', 3) AS res,
+         regexp_extract(base, '(?i)^(.*?)\\s*(instance\\s+)?(core|ram)$', 1) AS res_group,
+         regexp_matches(base, '(?i)local ssd$') AS is_ssd,
+         regexp_extract(base, '(?i)^(.*?)\\s*(instance\\s+)?local ssd$', 1) AS ssd_group
+  FROM kept),
+keyed AS (
+  SELECT unnest(service_regions) AS region, snapshot_date, pos, rate,
+         CASE WHEN low = 'ssd backed local storage' THEN 'ssd' WHEN category.resource_group = 'GPU' THEN 'gpu'
+              WHEN category.resource_family = 'Compute' AND is_ssd THEN 'ssd'
+              WHEN category.resource_family = 'Compute' AND res <> '' THEN lower(res) END AS kind,
+         CASE WHEN low = 'ssd backed local storage' THEN '_default' WHEN category.resource_group = 'GPU' THEN base
+              WHEN category.resource_family = 'Compute' AND is_ssd THEN {_group_key_sql('ssd_group')}
+              WHEN category.resource_family = 'Compute' AND res <> '' THEN {_group_key_sql('res_group')} END AS key
+  FROM classified)
+SELECT region, snapshot_date, kind, key, rate FROM keyed
+WHERE kind IS NOT NULL AND key IS NOT NULL AND rate IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY region, snapshot_date, kind, key ORDER BY pos DESC) = 1
+"""
