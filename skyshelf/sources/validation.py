@@ -57,3 +57,38 @@ def quarantine(pages: DataFrame, statuses: DataFrame, path: str) -> None:
     """Write every page whose status is not ok, with its status, to a Parquet table at ``path``."""
     bad = statuses.where(F.col("status") != "ok").select("page_id", "status", "records")
     pages.join(bad, "page_id").write.mode("overwrite").parquet(path)
+
+
+def _validation_sql() -> str:
+    counts = []
+    for provider, (_, _, array_field) in FEED_LAYOUTS.items():
+        arr = f"json_extract(body, '$.{array_field}')"
+        n = f"CASE WHEN json_valid(body) AND json_type({arr}) = 'ARRAY' THEN json_array_length({arr}) END"
+        if provider == "ovh":
+            cur = "json_extract(body, '$.locale.currencyCode')"
+            n = (f"CASE WHEN json_valid(body) AND {cur} IS NOT NULL AND json_type({cur}) <> 'NULL' "
+                 f"THEN {n} END")
+        counts.append(f"WHEN '{provider}' THEN {n}")
+    usd = USD_CUBE.replace("'", "''")
+    return f"""
+WITH checked AS (
+  SELECT page_id, provider, url, snapshot_date, fetched_at, md5(body) AS digest,
+         CAST(CASE provider {" ".join(counts)}
+              WHEN 'ecb' THEN CASE WHEN regexp_matches(body, '{usd}') THEN 1 END END AS BIGINT) AS records,
+         CASE WHEN provider = 'ovh' AND json_valid(body) THEN json_extract_string(body, '$.locale.currencyCode') END
+           AS currency
+  FROM feed_pages),
+firsts AS (
+  SELECT provider, url, digest, arg_min(page_id, (fetched_at, page_id)) AS first_page
+  FROM checked GROUP BY provider, url, digest)
+SELECT c.page_id, c.provider, c.snapshot_date,
+       CASE WHEN c.records IS NULL THEN 'malformed'
+            WHEN c.provider = 'ovh' AND NOT coalesce(c.currency = 'EUR', false) THEN 'wrong_currency'
+            WHEN f.first_page <> c.page_id THEN 'duplicate' ELSE 'ok' END AS status,
+       c.records
+FROM checked c JOIN firsts f ON c.provider = f.provider AND c.url = f.url AND c.digest = f.digest
+"""
+
+
+# Page validation in plain SQL with JSON functions over the feed page table, for cross-checking the DataFrame plan.
+VALIDATION_SQL = _validation_sql()

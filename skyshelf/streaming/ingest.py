@@ -65,3 +65,13 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     """The upsert table as of its latest batch: one row per (provider, url)."""
     rows = spark.read.parquet(table_path)
     return last_per_key(rows.drop("batch"), KEY, ["batch_id"]).select(*OUTPUT_COLUMNS)
+
+
+# The end state of the ingest in plain SQL over the feed page table, for cross-checking the streaming plan.
+CURRENT_VERSIONS_SQL = """
+SELECT provider, url, arg_max(page_id, (fetched_at, page_id)) AS page_id, arg_max(feed, (fetched_at, page_id)) AS feed,
+       arg_max(region, (fetched_at, page_id)) AS region, arg_max(snapshot_date, (fetched_at, page_id)) AS snapshot_date,
+       max(fetched_at) AS fetched_at, arg_max(length(body), (fetched_at, page_id)) AS body_length,
+       count(DISTINCT page_id) AS versions
+FROM feed_pages GROUP BY provider, url
+"""
