@@ -536,3 +536,66 @@ SELECT region, snapshot_date, release_year AS year, arch, family, max(cores) AS
          AS top_instance
 FROM chosen GROUP BY region, snapshot_date, release_year, arch, family
 """
+
+
+def _normalized_sql(benchmark: str, lower_is_better: bool) -> str:
+    measure = ("(b.base_value * b.base_price) / (p.value * p.price_hour)" if lower_is_better
+               else "(p.value / p.price_hour) / (b.base_value / b.base_price)")
+    per_usd = "time_per_usd" if lower_is_better else "value_per_usd"
+    return f"""
+WITH scores AS (SELECT instance, value FROM bench_scores WHERE benchmark = '{benchmark}'),
+paired AS (
+  SELECT c.region, c.snapshot_date, c.instance, c.family, c.processor_model, c.arch, c.price_hour, s.value
+  FROM instance_catalog c JOIN scores s ON c.instance = s.instance
+  WHERE c.cloud = 'aws' AND c.family NOT IN ('m5a', 'c3') AND c.price_hour IS NOT NULL AND c.price_hour <> 0),
+base AS (
+  SELECT DISTINCT c.region, c.snapshot_date, s.value AS base_value, c.price_hour AS base_price
+  FROM instance_catalog c JOIN scores s ON c.instance = s.instance
+  WHERE c.cloud = 'aws' AND c.instance = 'c4.2xlarge' AND c.price_hour <> 0)
+SELECT p.region, p.snapshot_date, p.instance, p.family,
+       CASE WHEN contains(p.processor_model, 'AMD') THEN 'AMD' WHEN p.arch = 'arm64' THEN 'Graviton' ELSE 'Intel' END
+         AS vendor,
+       p.value, p.price_hour, p.value / p.price_hour AS {per_usd}, {measure} AS normalized
+FROM paired p JOIN base b ON p.region = b.region AND p.snapshot_date = b.snapshot_date
+"""
+
+
+NORMALIZED_BENCHMARK_VALUE_SQL = _normalized_sql("specint_full_peak", False)
+NORMALIZED_QUERY_TIME_VALUE_SQL = _normalized_sql("tpch_sf10_geomean_time", True)
+
+MEMORY_BANDWIDTH_VALUE_SQL = f"""
+WITH {views.REPRESENTATIVES_CTE_SQL},
+bandwidth(processor_model, memorybw) AS (VALUES {", ".join(f"('{m}', {b})" for m, b in MEMORY_BANDWIDTH)})
+SELECT r.region, r.snapshot_date, r.family, r.instance, r.release_year, r.processor_model, b.memorybw,
+       round(3600 * b.memorybw / 1024 / r.price_hour, 0) AS tb_per_usd
+FROM representatives r JOIN bandwidth b ON r.processor_model = b.processor_model
+WHERE r.cloud = 'aws' AND r.family IN ({", ".join(f"'{f}'" for f in MEMORY_BANDWIDTH_FAMILIES)})
+  AND r.price_hour > 0
+"""
+
+ACCELERATOR_VALUE_SQL = f"""
+WITH alt(instance, alt_price) AS (VALUES {", ".join(f"('{i}', {p})" for i, p in ALT_PRICES)}),
+fp32(accelerator_model, fp32) AS (VALUES {", ".join(f"('{m}', {v})" for m, v in FP32_TFLOPS)}),
+rows AS (
+  SELECT c.*, a.alt_price, coalesce(nullif(c.price_hour, 0), a.alt_price, {DEFAULT_MISSING_PRICE}) AS rank_price
+  FROM instance_catalog c LEFT JOIN alt a ON c.instance = a.instance WHERE c.cloud = 'aws'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cloud, region, snapshot_date, family
+                               ORDER BY vcpus DESC NULLS LAST, rank_price ASC NULLS LAST, instance) AS rn,
+         net_gbitps / nullif(rank_price, 0) AS per_usd
+  FROM rows),
+pairs AS (
+  SELECT cloud, region, snapshot_date, family, max(CASE WHEN rn = 1 THEN per_usd END) AS v1,
+         max(CASE WHEN rn = 2 THEN per_usd END) AS v2
+  FROM ranked WHERE rn <= 2 GROUP BY cloud, region, snapshot_date, family),
+reps AS (
+  SELECT r.* FROM ranked r JOIN pairs p
+    ON r.cloud = p.cloud AND r.region = p.region AND r.snapshot_date = p.snapshot_date AND r.family = p.family
+  WHERE r.rn = CASE WHEN coalesce(CASE WHEN p.v1 = 0 THEN p.v2 > 0 ELSE p.v2 / p.v1 > 1.1 END, false)
+                    THEN 2 ELSE 1 END)
+SELECT r.region, r.snapshot_date, r.family, r.instance, r.accelerator_model, r.accelerators,
+       CASE WHEN contains(r.category, 'GPU') THEN 'GPU' ELSE 'ASIC' END AS type, r.release_year,
+       r.accelerators * f.fp32 * 3600 / coalesce(nullif(r.price_hour, 0), r.alt_price) / 1000 AS tflops_hours_per_usd
+FROM reps r JOIN fp32 f ON r.accelerator_model = f.accelerator_model
+WHERE r.accelerators > 0 AND f.fp32 > 0
+"""
