@@ -75,3 +75,7 @@ def publish_catalog(rows: DataFrame, path: str) -> DataFrame:
     stored = read_catalog_store(rows.sparkSession, path)
     register_views(stored)
     return stored
+
+
+# The published all-rows view in plain SQL over the stored catalog table: every distinct input row.
+PUBLISHED_ROWS_SQL = f"SELECT DISTINCT {', '.join(SCOPE + CATALOG_COLUMNS + ['is_shared_family'])} FROM instance_catalog"
