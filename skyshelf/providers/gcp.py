@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import round_half_up
 from ..session import cut_lineage
 from ..sources.html_pages import written_page_elements
 from .common import first_per_key, last_per_key, to_catalog
