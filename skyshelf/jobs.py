@@ -473,7 +473,8 @@ def validate_feed_pages(spark, base_dir, quarantine_target: str | None = None):
     from .sources.validation import quarantine, validate_pages
 
     pages = _pages(spark, base_dir)
-    statuses = validate_pages(pages)
+    # One row per page, written once: the quarantine and the returned report both read it.
+    statuses = cut_lineage(validate_pages(pages), "page-statuses")
     quarantine(pages, statuses, quarantine_target or scratch_dir(spark, "quarantined-pages"))
     return statuses
 
