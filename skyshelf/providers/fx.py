@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.feeds import provider_pages
+from ..operators.sources import best_available
 from .common import last_per_key
 
 # Rate used when neither an override nor an ECB file is available.
@@ -37,19 +38,26 @@ def ecb_usd_rates(pages: DataFrame) -> DataFrame:
 
 
 def eur_usd_rates(pages: DataFrame, override: float = 0.0) -> DataFrame:
-    """One row per snapshot date found in ``pages``: rate, its source and the ECB rate date."""
+    """One row per snapshot date found in ``pages``: rate, its source and the ECB rate date.
+
+    The three sources (a non-zero override, the latest ECB page of the date,
+    the fallback rate) are candidates with priorities 0, 1 and 2; the best
+    available one wins per snapshot date.
+    """
     dates = pages.select("snapshot_date").distinct()
+    no_date = F.lit(None).cast("date")
+    fallback = dates.select("snapshot_date", F.lit(FALLBACK_EUR_USD).alias("rate"), F.lit("default").alias("source"),
+                            no_date.alias("rate_date"), F.lit(2).alias("priority"))
+    candidates = fallback
     if override:
-        return dates.select("snapshot_date", F.lit(float(override)).alias("rate"),
-                            F.lit("override").alias("source"), F.lit(None).cast("date").alias("rate_date"))
-    latest = last_per_key(ecb_usd_rates(pages), ["snapshot_date"], ["fetched_at", "page_id"])
-    joined = dates.join(latest, "snapshot_date", "left")
-    found = F.col("rate").isNotNull()
-    return joined.select(
-        "snapshot_date",
-        F.when(found, F.col("rate")).otherwise(F.lit(FALLBACK_EUR_USD)).alias("rate"),
-        F.when(found, F.lit("ecb")).otherwise(F.lit("default")).alias("source"),
-        F.when(found, F.col("rate_date")).alias("rate_date"))
+        candidates = candidates.unionByName(dates.select(
+            "snapshot_date", F.lit(float(override)).alias("rate"), F.lit("override").alias("source"),
+            no_date.alias("rate_date"), F.lit(0).alias("priority")))
+    else:
+        latest = last_per_key(ecb_usd_rates(pages), ["snapshot_date"], ["fetched_at", "page_id"])
+        candidates = candidates.unionByName(latest.join(dates, "snapshot_date", "left_semi").select(
+            "snapshot_date", "rate", F.lit("ecb").alias("source"), "rate_date", F.lit(1).alias("priority")))
+    return best_available(candidates, ["snapshot_date"]).select("snapshot_date", "rate", "source", "rate_date")
 
 
 def _sql_text(pattern: str) -> str:

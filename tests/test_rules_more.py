@@ -97,3 +97,13 @@ def test_ovh_disks(spark):
     assert tuple(st)[2:] == (3850, 3, True, True, 400000, 400000)
     flags = ovh.ovh_category_and_flags(pages).collect()[0]
     assert (flags.category, flags.is_current, flags.flagged) == ("Storage optimized", False, False)
+
+
+def test_best_available_source(spark):
+    from skyshelf.operators.sources import best_available
+
+    rows = [("a", 0, "override"), ("a", 1, "page"), ("b", 1, "page"), ("b", 1, "page2"), ("b", 2, "fallback"),
+            ("c", 2, "fallback"), (None, 1, "page"), (None, 2, "fallback")]
+    df = spark.createDataFrame(rows, "k string, priority int, source string")
+    out = sorted((r.k or "", r.source) for r in best_available(df, ["k"]).collect())
+    assert out == [("", "page"), ("a", "override"), ("b", "page"), ("b", "page2"), ("c", "fallback")]
