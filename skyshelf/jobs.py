@@ -125,6 +125,10 @@ def ssd_effective_bandwidth(spark, base_dir):
     return analyses.ssd_effective_bandwidth(_cat(spark, base_dir))
 
 
+def shape_price_comparison(spark, base_dir):
+    return analyses.shape_price_comparison(_cat(spark, base_dir))
+
+
 def regional_price_spread(spark, base_dir):
     return analyses.regional_price_spread(_cat(spark, base_dir))
 

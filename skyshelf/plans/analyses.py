@@ -106,6 +106,28 @@ def gpu_price_comparison(catalog: DataFrame, min_clouds: int = 3) -> DataFrame:
             .orderBy("model", "usd_per_gpu_hour", "snapshot_date", "cloud"))
 
 
+def shape_price_comparison(catalog: DataFrame, min_clouds: int = 3) -> DataFrame:
+    """Per exact shape sold by enough clouds on a snapshot date: each cloud's cheapest instance.
+
+    Shape is (vcpus, ram_gib, arch) of the comparable slice. Per (snapshot_date,
+    shape, cloud) over all regions, the cheapest priced instance (ties: region,
+    then instance); shapes offered by fewer than ``min_clouds`` clouds are
+    dropped; relative_price is the cloud's price over the cheapest cloud's.
+    The per-cloud pick is a partial aggregate; the window only sees one row
+    per cloud of a shape.
+    """
+    rows = views.comparable_instances(catalog).where(F.col("price_hour") > 0)
+    shape = ["snapshot_date", "vcpus", "ram_gib", "arch"]
+    best = rows.groupBy(*shape, "cloud").agg(F.min(F.struct("price_hour", "region", "instance")).alias("b"))
+    per_shape = Window.partitionBy(*shape)
+    out = (best.withColumn("_clouds", F.count(F.lit(1)).over(per_shape))
+           .withColumn("_cheapest", F.min("b.price_hour").over(per_shape))
+           .where(F.col("_clouds") >= min_clouds))
+    return out.select(*shape, "cloud", F.col("b.region").alias("region"), F.col("b.instance").alias("instance"),
+                      F.col("b.price_hour").alias("price_hour"),
+                      (F.col("b.price_hour") / F.col("_cheapest")).alias("relative_price"))
+
+
 def ssd_gbitps(read_iops: str = "storage_read_iops", block: int = 4096):
     return F.lit(float(block) * 8) * F.col(read_iops) / F.lit(1e9)
 
@@ -599,3 +621,16 @@ SELECT r.region, r.snapshot_date, r.family, r.instance, r.accelerator_model, r.a
 FROM reps r JOIN fp32 f ON r.accelerator_model = f.accelerator_model
 WHERE r.accelerators > 0 AND f.fp32 > 0
 """
+
+SHAPE_PRICE_COMPARISON_SQL = f"""
+WITH c AS ({views.COMPARABLE_INSTANCES_SQL}),
+best AS (
+  SELECT snapshot_date, vcpus, ram_gib, arch, cloud, min(price_hour) AS price_hour,
+         arg_min(region, (price_hour, region, instance)) AS region,
+         arg_min(instance, (price_hour, region, instance)) AS instance
+  FROM c WHERE price_hour > 0 GROUP BY snapshot_date, vcpus, ram_gib, arch, cloud)
+SELECT snapshot_date, vcpus, ram_gib, arch, cloud, region, instance, price_hour,
+       price_hour / min(price_hour) OVER (PARTITION BY snapshot_date, vcpus, ram_gib, arch) AS relative_price
+FROM best
+QUALIFY count(*) OVER (PARTITION BY snapshot_date, vcpus, ram_gib, arch) >= 3
+"""
