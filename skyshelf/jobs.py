@@ -1,15 +1,18 @@
 """Runnable jobs: each takes a session and the folder holding the landed tables.
 
 These are the entry points a scheduler calls; each one reads its inputs from
-``base_dir`` and returns a lazy DataFrame (sinks also write their output).
+``base_dir`` and returns a lazy DataFrame (sinks also write their output). The
+work itself lives in ``plans`` (views, analyses, snapshot comparison, checks,
+publishing), ``providers`` (one module per cloud) and ``sources`` (landed
+feeds, documentation pages, price lists, sinks); the functions here only wire
+tables to them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
 import logging
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .plans import analyses, checks, diff, publish, views
