@@ -502,3 +502,23 @@ def landed_page_ingest(spark, base_dir, target: str | None = None, checkpoint: s
     query = start_ingest(spark, base_dir, target, checkpoint, schema, file_glob="feed_pages.parquet")
     query.awaitTermination()
     return read_current(spark, target)
+
+
+# All providers
+def build_catalog(spark, base_dir, target: str | None = None, oracle_shapes=None, strict: bool = True):
+    """Build all seven providers into one catalog store and publish the named views over it.
+
+    Each provider's build replaces only its own scopes in ``target``, so the
+    providers can also be rebuilt one at a time. Returns the whole store.
+    """
+    target = target or scratch_dir(spark, "catalog")
+    build_aws_catalog(spark, base_dir, target)
+    build_gcp_catalog(spark, base_dir, target)
+    build_azure_catalog(spark, base_dir, target)
+    build_stackit_catalog(spark, base_dir, target)
+    build_ovh_catalog(spark, base_dir, target, strict=False)
+    build_hetzner_catalog(spark, base_dir, target)
+    build_oracle_catalog(spark, base_dir, shapes=oracle_shapes, target=target, strict=strict)
+    stored = sinks.read_catalog_store(spark, target)
+    publish.register_views(stored)
+    return stored
