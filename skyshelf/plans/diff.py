@@ -34,19 +34,32 @@ def latest_two_dates(catalog: DataFrame) -> DataFrame:
     ).where(F.col("old_date").isNotNull())
 
 
-def _side(catalog: DataFrame, pairs: DataFrame, date_col: str, prefix: str) -> DataFrame:
-    rows = catalog.join(pairs.select(*PAIR, F.col(date_col).alias("snapshot_date")), PAIR + ["snapshot_date"])
-    one = rows.dropDuplicates(PAIR + ["instance"])
-    return one.select(*PAIR, "instance", *[F.col(c).alias(f"{prefix}{c}") for c in COMPARED],
-                      F.lit(True).alias(f"{prefix}present"))
+def _tagged(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows of the two compared snapshots of each pair, with ``_new`` telling which side they are on."""
+    rows = catalog.join(pairs, PAIR).where(
+        (F.col("snapshot_date") == F.col("old_date")) | (F.col("snapshot_date") == F.col("new_date")))
+    return rows.withColumn("_new", F.col("snapshot_date") == F.col("new_date"))
 
 
 def aligned(catalog: DataFrame) -> DataFrame:
-    """Full outer join of the old and new side of every compared pair, on instance."""
-    pairs = latest_two_dates(catalog)
-    old = _side(catalog, pairs, "old_date", "o_")
-    new = _side(catalog, pairs, "new_date", "n_")
-    return old.join(new, PAIR + ["instance"], "full")
+    """Old and new values of every key of each compared pair, side by side, in one aggregate.
+
+    Per (cloud, region, instance), one grouped pass takes the first row of each
+    side (repeated rows of a key are copies, so any one stands for all); a key
+    on one side only has NULL for the other side. No join of the two sides and
+    no separate de-duplication shuffle are needed.
+    """
+    tagged = _tagged(catalog, latest_two_dates(catalog))
+    row = F.struct(*[F.col(c) for c in COMPARED])
+    sides = tagged.groupBy(*PAIR, "instance").agg(
+        F.first(F.when(~F.col("_new"), row), ignorenulls=True).alias("_o"),
+        F.first(F.when(F.col("_new"), row), ignorenulls=True).alias("_n"))
+    return sides.select(
+        *PAIR, "instance",
+        *[F.col(f"_o.{c}").alias(f"o_{c}") for c in COMPARED],
+        F.when(F.col("_o").isNotNull(), F.lit(True)).alias("o_present"),
+        *[F.col(f"_n.{c}").alias(f"n_{c}") for c in COMPARED],
+        F.when(F.col("_n").isNotNull(), F.lit(True)).alias("n_present"))
 
 
 def _cell_equal(c: str, tol: float):
@@ -60,11 +73,9 @@ def diff_keys(catalog: DataFrame) -> DataFrame:
 
 
 def _row_counts(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
-    counted = catalog.join(pairs, PAIR).where(
-        (F.col("snapshot_date") == F.col("old_date")) | (F.col("snapshot_date") == F.col("new_date")))
+    counted = _tagged(catalog, pairs)
     return counted.groupBy(*PAIR).agg(
-        F.count_if(F.col("snapshot_date") == F.col("old_date")).alias("old_rows"),
-        F.count_if(F.col("snapshot_date") == F.col("new_date")).alias("new_rows"))
+        F.count_if(~F.col("_new")).alias("old_rows"), F.count_if(F.col("_new")).alias("new_rows"))
 
 
 def diff_summary(catalog: DataFrame, tol: float = DEFAULT_TOLERANCE) -> DataFrame:
