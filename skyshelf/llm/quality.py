@@ -89,7 +89,7 @@ def votes(m: Column) -> list[Column]:
 
 #: How often a rule calls good and bad documents bad, has no opinion and calls them good, before learning.
 #: A bad document usually breaks one rule or two and passes the others.
-FIRST_GUESS = ((0.005, 0.095, 0.9), (0.35, 0.05, 0.6))
+FIRST_GUESS = ((0.002, 0.098, 0.9), (0.3, 0.1, 0.6))
 FIRST_SHARE = 0.8
 #: The first guess counts as much as this many documents, which matters for small tables only.
 GUESS_WEIGHT = 20
