@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .documents import read_documents, text_key, text_or_empty
+from .documents import read_documents, text_or_empty
 from .membership import hash_filter, passes
 from .words import mix, slices, window_hashes, word_hashes
 
@@ -114,7 +114,7 @@ def first_windows(docs: DataFrame) -> tuple[DataFrame, Broadcast]:
                 ["window", "doc_id", "_text", "start"],
             )
 
-    found = docs.mapInArrow(windows, "window long, doc_id long, _text long, start int")
+    found = docs.mapInArrow(windows, "window long, doc_id long, _text int, start int")
     # rows without an id count as later than all others
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start", "_text")
     first = found.groupBy("window").agg(F.min(order).alias("first")).select("first.*")
@@ -128,7 +128,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     a smaller ``doc_id``, or an earlier start in the same document. Rows that are alike in id and text get
     the same result; a NULL text has no words. Other columns are left out.
     """
-    rows = docs.select("doc_id", text_or_empty().alias("text"), text_key().alias("_text"))
+    rows = docs.select("doc_id", text_or_empty().alias("text"), F.hash(text_or_empty()).alias("_text"))
     first, repeated = first_windows(rows)
     first = first.select(F.col("doc_id").alias("_id"), F.col("_text").alias("_key"), "starts")
     joined = rows.join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key")), "left")
