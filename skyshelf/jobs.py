@@ -19,7 +19,7 @@ from .plans import analyses, checks, diff, publish, views
 from .providers import aws, azure, fx, gcp, hetzner, oracle, ovh, stackit
 from .providers.aws_specs import retired_specs
 from .providers.oracle_shapes import shape_tables
-from .session import cut_lineage, scratch_dir
+from .session import cut_lineage, scratch_dir, table_path
 from .sources import feeds, html_pages, sinks
 from .sources.tables import read_bench_scores, read_catalog, read_table
 
@@ -243,8 +243,11 @@ def build_hetzner_catalog(spark, base_dir, target: str | None = None, override:
 
 
 # OVH
-def ovh_flavors(spark, base_dir):
-    return ovh.ovh_flavors(_pages(spark, base_dir), _rates(spark, base_dir))
+def ovh_flavors(spark, base_dir, strict: bool = False):
+    """OVH flavors priced in EUR. Pages in another currency are reported; ``strict`` stops the job instead."""
+    pages = _pages(spark, base_dir)
+    ovh.check_currency(pages, strict)
+    return ovh.ovh_flavors(pages, _rates(spark, base_dir))
 
 
 def ovh_local_storage(spark, base_dir):
@@ -262,12 +265,7 @@ def ovh_currency_errors(spark, base_dir):
 def build_ovh_catalog(spark, base_dir, target: str | None = None, strict: bool = False, override: float = 0.0):
     """Build OVH catalog rows and write them. Non-EUR catalog pages are reported; ``strict`` stops the job."""
     pages = _pages(spark, base_dir)
-    if strict:
-        ovh.require_eur(pages)
-    else:
-        for r in ovh.currency_errors(pages).limit(100).collect():
-            log.error("ovh: catalog page %s of %s is priced in %s, not EUR; skipped", r.page_id,
-                      r.snapshot_date, r.currency)
+    ovh.check_currency(pages, strict)
     _report_unparsed(pages, "ovh")
     return _write_provider(spark, ovh.ovh_catalog(pages, fx.eur_usd_rates(pages, override)), "ovh", target)
 
@@ -499,14 +497,19 @@ def landed_page_ingest(spark, base_dir, target: str | None = None, checkpoint: s
     target = target or scratch_dir(spark, "page-versions")
     checkpoint = checkpoint or scratch_dir(spark, "page-versions-checkpoint")
     schema = _pages(spark, base_dir).schema
-    query = start_ingest(spark, base_dir, target, checkpoint, schema, file_glob="feed_pages.parquet")
+    # as a pattern, the path may be one file or a folder of part files
+    query = start_ingest(spark, table_path(base_dir, "feed_pages")[:-1] + "[t]", target, checkpoint, schema)
     query.awaitTermination()
     return read_current(spark, target)
 
 
 # All providers
-def build_catalog(spark, base_dir, target: str | None = None, oracle_shapes=None, strict: bool = True):
-    """Build all seven providers into one catalog store and publish the named views over it.
+def build_catalog(spark, base_dir, target: str | None = None, oracle_shapes=None, strict: bool = True,
+                  with_oracle: bool = True):
+    """Build all providers into one catalog store, check its keys and publish the named views over it.
+
+    The coverage report of the store is written beside it, to ``target`` with ``-coverage`` added. Without
+    ``with_oracle``, Oracle's rows are left as they are: for price lists that lack its part numbers.
 
     Each provider's build replaces only its own scopes in ``target``, so the
     providers can also be rebuilt one at a time. Returns the whole store.
@@ -518,7 +521,10 @@ def build_catalog(spark, base_dir, target: str | None = None, oracle_shapes=None
     build_stackit_catalog(spark, base_dir, target)
     build_ovh_catalog(spark, base_dir, target, strict=False)
     build_hetzner_catalog(spark, base_dir, target)
-    build_oracle_catalog(spark, base_dir, shapes=oracle_shapes, target=target, strict=strict)
+    if with_oracle:
+        build_oracle_catalog(spark, base_dir, shapes=oracle_shapes, target=target, strict=strict)
     stored = sinks.read_catalog_store(spark, target)
+    checks.require_consistent_keys(stored)
+    publish.store_coverage(stored, target)
     publish.register_views(stored)
     return stored

@@ -221,23 +221,29 @@ def _normalized_pairs(catalog: DataFrame, scores: DataFrame, benchmark: str, bas
 def normalized_benchmark_value(catalog: DataFrame, scores: DataFrame, benchmark: str = "specint_full_peak",
                                baseline: str = "c4.2xlarge", drop_families: Sequence[str] = ("m5a", "c3"),
                                cloud: str = "aws") -> DataFrame:
-    """Higher-is-better score per dollar, relative to the baseline instance of the same scope."""
+    """Higher-is-better score per dollar, relative to the baseline instance of the same scope.
+
+    ``normalized`` is NULL where the baseline scored 0.
+    """
     p = _normalized_pairs(catalog, scores, benchmark, baseline, drop_families, cloud)
     per_usd = F.col("value") / F.col("price_hour")
+    base_per_usd = F.try_divide("base_value", "base_price")
     return (p.select("region", "snapshot_date", "instance", "family", "vendor", "value", "price_hour",
-                     per_usd.alias("value_per_usd"),
-                     (per_usd / (F.col("base_value") / F.col("base_price"))).alias("normalized"))
+                     per_usd.alias("value_per_usd"), F.try_divide(per_usd, base_per_usd).alias("normalized"))
             .orderBy(F.col("value_per_usd").desc()))
 
 
 def normalized_query_time_value(catalog: DataFrame, scores: DataFrame,
                                 benchmark: str = "tpch_sf10_geomean_time", baseline: str = "c4.2xlarge",
                                 drop_families: Sequence[str] = ("m5a", "c3"), cloud: str = "aws") -> DataFrame:
-    """Lower-is-better time benchmark: (baseline time x price) / (time x price), per scope."""
+    """Lower-is-better time benchmark: (baseline time x price) / (time x price), per scope.
+
+    ``normalized`` is NULL where the time is 0.
+    """
     p = _normalized_pairs(catalog, scores, benchmark, baseline, drop_families, cloud)
     return (p.select("region", "snapshot_date", "instance", "family", "vendor", "value", "price_hour",
                      (F.col("value") / F.col("price_hour")).alias("time_per_usd"),
-                     ((F.col("base_value") * F.col("base_price")) / (F.col("value") * F.col("price_hour")))
+                     F.try_divide(F.col("base_value") * F.col("base_price"), F.col("value") * F.col("price_hour"))
                      .alias("normalized"))
             .orderBy(F.col("time_per_usd").desc()))
 

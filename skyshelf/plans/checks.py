@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import SCOPE, STORED_COLUMNS
+from ..session import write_report
 from . import views
 
 
@@ -43,10 +44,10 @@ def catalog_duplicate_keys(catalog: DataFrame) -> DataFrame:
 
 def require_consistent_keys(catalog: DataFrame) -> None:
     """Stop a publish when any key has copies that differ."""
-    bad = catalog_duplicate_keys(catalog).where(~F.col("identical")).limit(5).collect()
-    if bad:
-        sample = ", ".join(f"{r.cloud}/{r.region}/{r.snapshot_date}/{r.instance}" for r in bad)
-        raise ValueError(f"catalog keys with differing copies: {sample}")
+    bad, path, count = write_report(catalog_duplicate_keys(catalog).where(~F.col("identical")), "differing-keys")
+    if count:
+        sample = ", ".join(f"{r.cloud}/{r.region}/{r.snapshot_date}/{r.instance}" for r in bad.take(5))
+        raise ValueError(f"{count} catalog keys with differing copies, all listed in {path}: {sample}")
 
 
 # Duplicate keys in plain SQL over the stored catalog table, for cross-checking the DataFrame plan.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..schema import CATALOG_COLUMNS, CLOUDS, SCOPE, SLICE_COLUMNS
 from ..sources.sinks import read_catalog_store, warn_duplicate_columns, with_comments, write_catalog
 from . import views
-from .checks import require_consistent_keys
+from .checks import catalog_coverage_report, require_consistent_keys
 
 VIEW_NAMES = ["instances", "instances_family", "instances_accel", "instances_shared", "instances_all"]
 
@@ -68,11 +68,17 @@ def ad_hoc_sql(spark: SparkSession, catalog: DataFrame, query: str = DEFAULT_SQL
     return result
 
 
+def store_coverage(stored: DataFrame, path: str) -> None:
+    """Write the coverage report of a catalog store beside it."""
+    catalog_coverage_report(stored).write.mode("overwrite").parquet(f"{path.rstrip('/')}-coverage")
+
+
 def publish_catalog(rows: DataFrame, path: str) -> DataFrame:
-    """Check keys, write the scopes present in ``rows`` and return the published all-rows view."""
+    """Check keys, write the scopes present in ``rows`` and their coverage report, and return the published all-rows view."""
     require_consistent_keys(rows.select(*SCOPE, *CATALOG_COLUMNS, "is_shared_family"))
     write_catalog(rows, path)
     stored = read_catalog_store(rows.sparkSession, path)
+    store_coverage(stored, path)
     register_views(stored)
     return stored
 

@@ -89,7 +89,7 @@ def burst_baseline_column(itype: Column, vcpus: Column) -> Column:
     """Sustained vCPUs: 0.4 x vCPUs for flex families, burst credits / 60, else vCPUs."""
     family = _family(itype)
     flex = F.coalesce(F.get(F.split(family, "-"), 1) == "flex", F.lit(False))
-    size = F.when(itype.contains("."), F.substring(itype, F.instr(itype, ".") + 1, 1 << 20)).otherwise(F.lit(""))
+    size = F.when(itype.contains("."), F.substr(itype, F.instr(itype, ".") + 1)).otherwise(F.lit(""))
     credits = F.create_map(*[x for k, v in BURST_CREDITS.items() for x in (F.lit(k), F.lit(v))])
     per_hour = F.try_element_at(credits, F.concat(family, F.lit("."), size))
     return (F.when(flex, 0.4 * vcpus).when(per_hour.isNotNull(), per_hour / 60.0)
@@ -212,7 +212,7 @@ def storage_iops(doc_pages: DataFrame, elements: DataFrame | None = None) -> Dat
         (F.col("kind") == "tr") & (F.col("td_count") >= 4) & (F.size("cells") >= 4))
     cell = F.trim(F.get(F.col("cells"), 3))
     left = F.substring_index(cell, "/", 1)
-    right = F.when(cell.contains("/"), F.substring(cell, F.instr(cell, "/") + 1, 1 << 20)).otherwise(left)
+    right = F.when(cell.contains("/"), F.substr(cell, F.instr(cell, "/") + 1)).otherwise(left)
     ldig = F.regexp_replace(left, "[^0-9]", "")
     rdig = F.regexp_replace(right, "[^0-9]", "")
     empty = cell == ""

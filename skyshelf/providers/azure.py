@@ -183,7 +183,7 @@ def network_bandwidth(doc_pages: DataFrame, elements: DataFrame | None = None) -
     bw = F.regexp_extract(F.replace(F.get(F.col("cells"), F.col("bcol") - 1), F.lit(","), F.lit("")),
                           r"([0-9]+(?:\.[0-9]+)?)", 1)
     kept = rows.where(size.startswith("Standard_") & (bw != "")).select(
-        "snapshot_date", "url", "pos", F.substring(size, len("Standard_") + 1, 1 << 20).alias("size"),
+        "snapshot_date", "url", "pos", F.substr(size, F.lit(len("Standard_") + 1)).alias("size"),
         (bw.cast("double") / 1000.0).alias("net_gbitps"))
     return last_per_key(kept, ["snapshot_date", "size"], ["url", "pos"]).select("snapshot_date", "size", "net_gbitps")
 

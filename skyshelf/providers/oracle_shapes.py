@@ -1,8 +1,8 @@
 """Curated Oracle Cloud shape specifications.
 
 Oracle's price list gives rates per part number only; which shapes exist, and
-their CPU, memory, network and disk, are curated from the provider's public
-shape documentation. Each table is a plain input DataFrame of the build, so an
+their CPU, memory, network and disk, are curated here
+(origin and licence: THIRD_PARTY_LICENSES.txt). Each table is a plain input DataFrame of the build, so an
 updated table can be passed in without a release.
 """
 

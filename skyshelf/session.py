@@ -60,5 +60,13 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_report(df: DataFrame, name: str) -> tuple[DataFrame, str, int]:
+    """Write all rows of a report to a new folder; return them with their path and number."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    return rows, path, rows.count()
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")

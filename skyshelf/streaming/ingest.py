@@ -50,7 +50,7 @@ def _upsert(table_path: str):
 
 
 def start_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, schema,
-                 file_glob: str = "*.parquet", files_per_trigger: int = 1,
+                 file_glob: str = "*.parquet", files_per_trigger: int = 1000,
                  available_now: bool = True) -> StreamingQuery:
     """Start the ingest of the Parquet page files in ``source_dir`` matching ``file_glob`` into ``table_path``."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)

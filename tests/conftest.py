@@ -7,7 +7,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from skyshelf.session import local_session  # noqa: E402
+from skyshelf.session import local_session
 
 
 @pytest.fixture(scope="session")
