@@ -97,14 +97,18 @@ def sketches(docs: DataFrame) -> DataFrame:
 def candidate_links(members: DataFrame) -> DataFrame:
     """Links ``(node, centre)`` of each member of a bucket to the bucket's two centres.
 
-    Centres are the members of lowest rank in two orders that hold for all buckets, so that a document's
-    buckets mostly name the same ones.
+    One centre is the member that shares buckets with the most others: copies may be near their original
+    and not near each other. The other is the member of lowest rank in an order that holds for all buckets.
     """
     rows = members.select("node", F.explode("bands").alias("bucket"))
-    rank = lambda salt: F.min(F.struct(F.xxhash64("node", F.lit(salt)).alias("rank"), "node"))
-    centres = rows.groupBy("bucket").agg(F.count("*").alias("size"), rank(1).alias("one"), rank(2).alias("two"))
-    centres = centres.where("size > 1").select("bucket", F.array("one.node", "two.node").alias("centres"))
-    linked = rows.join(centres, "bucket").select("node", F.explode("centres").alias("centre"))
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = cut_lineage(rows.join(sizes, "bucket"), "shared-buckets")
+    company = shared.groupBy("node").agg(F.sum("size").alias("company"))
+    most = F.max(F.struct("company", F.xxhash64("node").alias("rank"), "node"))
+    lowest = F.min(F.struct(F.xxhash64("node", F.lit(2)).alias("rank"), "node"))
+    centres = shared.join(company, "node").groupBy("bucket").agg(most.alias("most"), lowest.alias("lowest"))
+    centres = centres.select("bucket", F.array("most.node", "lowest.node").alias("centres"))
+    linked = shared.join(centres, "bucket").select("node", F.explode("centres").alias("centre"))
     return linked.where("node <> centre").select(F.least("node", "centre").alias("node"), F.greatest("node", "centre").alias("centre")).distinct()
 
 

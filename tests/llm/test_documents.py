@@ -103,6 +103,23 @@ def test_groups_over_a_stored_table(spark, data_root):
     assert got == brute_groups([(r.doc_id, r.text) for r in stored.select("doc_id", "text").collect()])
 
 
+def test_copies_alike_only_through_their_original_are_one_group(spark):
+    """Invented texts: each copy is near its original, but no two copies are near each other."""
+    rng = random.Random(8)
+    rows = []
+    for family in range(4):
+        original = [f"w{rng.randrange(5000)}" for _ in range(200)]
+        rows.append((1000 * family + 500, " ".join(original)))
+        for copy in range(150):
+            words = list(original)
+            for at in rng.sample(range(5, 195, 10), 3):
+                words[at] = f"edit{copy}"
+            rows.append((1000 * family + copy, " ".join(words)))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert got == brute_groups(rows)
+
+
 def test_components_of_chains_stars_and_rings(spark):
     chain = [(k, k + 1) for k in range(0, 60)]
     star = [(100, k) for k in range(101, 140)]
