@@ -201,12 +201,14 @@ def _docs(spark, base_dir):
     return read_table(spark, base_dir, "doc_pages")
 
 
-def _rates(spark, base_dir, override: float = 0.0):
-    return fx.eur_usd_rates(_pages(spark, base_dir), override)
+def _written_rates(pages, override: float = 0.0):
+    """The EUR rates as a table of their own: its true size, one row per snapshot date, lets Spark send it to
+    the priced rows instead of shuffling these by date."""
+    return cut_lineage(fx.eur_usd_rates(pages, override).coalesce(1), "eur-rates")
 
 
 def eur_usd_rates(spark, base_dir, override: float = 0.0):
-    return _rates(spark, base_dir, override)
+    return fx.eur_usd_rates(_pages(spark, base_dir), override)
 
 
 def extract_html_elements(spark, base_dir):
@@ -237,7 +239,7 @@ def build_hetzner_catalog(spark, base_dir, target: str | None = None, override:
     """Build Hetzner catalog rows, write them to the store and return them with their location."""
     pages = _pages(spark, base_dir)
     _report_unparsed(pages, "hetzner")
-    stored = _write_provider(spark, hetzner.hetzner_catalog(pages, fx.eur_usd_rates(pages, override)),
+    stored = _write_provider(spark, hetzner.hetzner_catalog(pages, _written_rates(pages, override)),
                              "hetzner", target)
     return stored.withColumnRenamed("region", "location").select(*hetzner.BUILD_COLUMNS)
 
@@ -247,7 +249,7 @@ def ovh_flavors(spark, base_dir, strict: bool = False):
     """OVH flavors priced in EUR. Pages in another currency are reported; ``strict`` stops the job instead."""
     pages = _pages(spark, base_dir)
     ovh.check_currency(pages, strict)
-    return ovh.ovh_flavors(pages, _rates(spark, base_dir))
+    return ovh.ovh_flavors(pages, _written_rates(pages))
 
 
 def ovh_local_storage(spark, base_dir):
@@ -267,7 +269,7 @@ def build_ovh_catalog(spark, base_dir, target: str | None = None, strict: bool =
     pages = _pages(spark, base_dir)
     ovh.check_currency(pages, strict)
     _report_unparsed(pages, "ovh")
-    return _write_provider(spark, ovh.ovh_catalog(pages, fx.eur_usd_rates(pages, override)), "ovh", target)
+    return _write_provider(spark, ovh.ovh_catalog(pages, _written_rates(pages, override)), "ovh", target)
 
 
 # Oracle
@@ -318,7 +320,7 @@ def stackit_family_cpu(spark, base_dir):
 def build_stackit_catalog(spark, base_dir, target: str | None = None, override: float = 0.0):
     pages = _pages(spark, base_dir)
     _report_unparsed(pages, "stackit")
-    rows = stackit.stackit_catalog(pages, _docs(spark, base_dir), fx.eur_usd_rates(pages, override))
+    rows = stackit.stackit_catalog(pages, _docs(spark, base_dir), _written_rates(pages, override))
     return _write_provider(spark, rows, "stackit", target)
 
 

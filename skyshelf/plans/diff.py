@@ -8,6 +8,8 @@ so it scales with the number of scopes and needs no driver-side loop.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,25 +43,24 @@ def _tagged(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.withColumn("_new", F.col("snapshot_date") == F.col("new_date"))
 
 
-def aligned(catalog: DataFrame) -> DataFrame:
+def aligned(catalog: DataFrame, columns: Sequence[str] = COMPARED) -> DataFrame:
     """Old and new values of every key of each compared pair, side by side, in one aggregate.
 
     Per (cloud, region, instance), one grouped pass takes the first row of each
     side (repeated rows of a key are copies, so any one stands for all); a key
     on one side only has NULL for the other side. No join of the two sides and
-    no separate de-duplication shuffle are needed.
+    no separate de-duplication shuffle are needed. ``o_rows`` and ``n_rows``
+    count the rows of the key on each side. Only ``columns`` are compared and read.
     """
     tagged = _tagged(catalog, latest_two_dates(catalog))
-    row = F.struct(*[F.col(c) for c in COMPARED])
-    sides = tagged.groupBy(*PAIR, "instance").agg(
+    row = F.struct(F.lit(True).alias("present"), *[F.col(c) for c in columns])
+    sides = tagged.groupBy(*PAIR, "old_date", "new_date", "instance").agg(
+        F.count_if(~F.col("_new")).alias("o_rows"), F.count_if(F.col("_new")).alias("n_rows"),
         F.first(F.when(~F.col("_new"), row), ignorenulls=True).alias("_o"),
         F.first(F.when(F.col("_new"), row), ignorenulls=True).alias("_n"))
     return sides.select(
-        *PAIR, "instance",
-        *[F.col(f"_o.{c}").alias(f"o_{c}") for c in COMPARED],
-        F.when(F.col("_o").isNotNull(), F.lit(True)).alias("o_present"),
-        *[F.col(f"_n.{c}").alias(f"n_{c}") for c in COMPARED],
-        F.when(F.col("_n").isNotNull(), F.lit(True)).alias("n_present"))
+        *PAIR, "old_date", "new_date", "instance", "o_rows", "n_rows",
+        *[F.col(f"_{side}.{c}").alias(f"{side}_{c}") for side in "on" for c in ("present", *columns)])
 
 
 def _cell_equal(c: str, tol: float):
@@ -67,33 +68,22 @@ def _cell_equal(c: str, tol: float):
 
 
 def diff_keys(catalog: DataFrame) -> DataFrame:
-    a = aligned(catalog).where(F.col("o_present").isNull() | F.col("n_present").isNull())
+    a = aligned(catalog, []).where(F.col("o_present").isNull() | F.col("n_present").isNull())
     return a.select(*PAIR, "instance",
                     F.when(F.col("o_present").isNull(), F.lit("added")).otherwise(F.lit("dropped")).alias("change"))
 
 
-def _row_counts(catalog: DataFrame, pairs: DataFrame) -> DataFrame:
-    counted = _tagged(catalog, pairs)
-    return counted.groupBy(*PAIR).agg(
-        F.count_if(~F.col("_new")).alias("old_rows"), F.count_if(F.col("_new")).alias("new_rows"))
-
-
 def diff_summary(catalog: DataFrame, tol: float = DEFAULT_TOLERANCE) -> DataFrame:
-    pairs = latest_two_dates(catalog)
-    a = aligned(catalog)
     shared = F.col("o_present").isNotNull() & F.col("n_present").isNotNull()
     all_equal = F.lit(True)
     for c in COMPARED:
         all_equal = all_equal & _cell_equal(c, tol)
-    keys = a.groupBy(*PAIR).agg(
+    return aligned(catalog).groupBy(*PAIR, "old_date", "new_date").agg(
+        F.sum("o_rows").alias("old_rows"), F.sum("n_rows").alias("new_rows"),
         F.count_if(F.col("o_present").isNull()).alias("added"),
         F.count_if(F.col("n_present").isNull()).alias("dropped"),
         F.count_if(shared & ~all_equal).alias("changed"),
         F.count_if(shared & all_equal).alias("unchanged"))
-    out = pairs.join(_row_counts(catalog, pairs), PAIR).join(keys, PAIR, "left")
-    return out.select(*PAIR, "old_date", "new_date", "old_rows", "new_rows",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                        for c in ("added", "dropped", "changed", "unchanged")])
 
 
 def _render(c: str, prefix: str):

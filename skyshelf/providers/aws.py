@@ -45,16 +45,15 @@ def on_demand_prices(products: DataFrame, terms: DataFrame) -> DataFrame:
     qualifying = products.where(cond).select(
         *sku_key, "file_pos", "instance_type", "vcpu", "memory", "physical_processor", "instance_family",
         "current_generation")
-    # A SKU listed twice is described by its last entry; it must be the qualifying one.
-    latest = qualifying.join(last_pos, sku_key + ["file_pos"], "left_semi")
-    # The USD value of each SKU's last on-demand dimension: a numeric max of the position (a hash
-    # aggregate), then a semi join back to that one dimension.
+    # A SKU listed twice is described by its last entry; it must be the qualifying one. Comparing the
+    # positions outside the join key keeps the partitioning by SKU for the join with the terms.
+    latest = qualifying.join(last_pos.withColumnRenamed("file_pos", "last_pos"), sku_key).where(
+        F.col("file_pos") >= F.col("last_pos")).drop("last_pos")
+    # The USD value of each SKU's last on-demand dimension; numbers of fixed width keep it a hash aggregate.
     dims = terms.where((F.col("term_type") == "OnDemand") & F.col("price_per_unit.USD").isNotNull()).select(
-        *sku_key, "file_pos", F.col("price_per_unit.USD").alias("usd"))
-    last_dim = dims.groupBy(*sku_key).agg(F.max("file_pos").alias("file_pos"))
-    usd = dims.join(last_dim, sku_key + ["file_pos"], "left_semi").drop("file_pos")
-    priced = latest.join(usd, sku_key).withColumn("price_hour", F.trim(F.col("usd")).try_cast("double")).where(
-        F.col("price_hour").isNotNull())
+        *sku_key, "file_pos", F.trim(F.col("price_per_unit.USD")).try_cast("double").alias("usd"))
+    usd = dims.groupBy(*sku_key).agg(F.max_by("usd", "file_pos").alias("price_hour"))
+    priced = latest.join(usd.where(F.col("price_hour").isNotNull()), sku_key)
     rows = priced.select(
         *SCOPE, "instance_type", "sku", "file_pos", "price_hour",
         F.trim(F.col("vcpu")).try_cast("long").alias("vcpus"), F.col("memory").alias("memory_text"),
@@ -76,9 +75,12 @@ def release_years(pages: DataFrame) -> DataFrame:
         "snapshot_date", "instance_type", "release_year")
 
 
-def latest_specs(specs: DataFrame) -> DataFrame:
-    """One type_specs row per (region_code, snapshot_date, instance_type): the last by (page_no, pos)."""
-    return last_per_key(specs, TYPE_KEY, ["page_no", "pos"])
+def latest_specs(specs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns per (region_code, snapshot_date, instance_type), from the last row by (page_no, pos).
+
+    No other columns are read or shuffled.
+    """
+    return last_per_key(specs.select(*TYPE_KEY, "page_no", "pos", *columns), TYPE_KEY, ["page_no", "pos"])
 
 
 def _family(itype: Column) -> Column:
@@ -97,7 +99,7 @@ def burst_baseline_column(itype: Column, vcpus: Column) -> Column:
 
 
 def burst_baseline(specs: DataFrame) -> DataFrame:
-    s = latest_specs(specs)
+    s = latest_specs(specs, "vcpu_info")
     vcpus = F.col("vcpu_info.default_vcpus")
     return s.select(*TYPE_KEY, _family(F.col("instance_type")).alias("family"), vcpus.alias("vcpus"),
                     burst_baseline_column(F.col("instance_type"), vcpus).alias("vcpus_base"))
@@ -132,12 +134,16 @@ def network_columns(info: Column) -> tuple[Column, Column]:
 
 def network(specs: DataFrame) -> DataFrame:
     base, peak = network_columns(F.col("network_info"))
-    return latest_specs(specs).select(*TYPE_KEY, base.alias("net_gbitps"), peak.alias("net_peak_gbitps"))
+    return latest_specs(specs, "network_info").select(*TYPE_KEY, base.alias("net_gbitps"), peak.alias("net_peak_gbitps"))
+
+
+# Listing columns that describe devices; the first one with a device counts.
+DEVICE_BLOCKS = ["gpu_info", "neuron_info", "fpga_info", "media_info"]
 
 
 def accelerator_columns() -> tuple[Column, Column, Column]:
     """(count, model, GiB) from the first present GPU, Neuron, FPGA or media block with a device."""
-    blocks = [("gpu_info", True), ("neuron_info", False), ("fpga_info", True), ("media_info", True)]
+    blocks = [(b, b != "neuron_info") for b in DEVICE_BLOCKS]
     chosen = F.coalesce(*[
         F.when(F.coalesce(F.size(F.col(f"{b}.devices")) > 0, F.lit(False)),
                F.struct(F.get(F.col(f"{b}.devices"), 0).alias("d"), F.col(f"{b}.total_memory_mib").alias("mem"),
@@ -152,8 +158,8 @@ def accelerator_columns() -> tuple[Column, Column, Column]:
 
 def accelerators(specs: DataFrame) -> DataFrame:
     count, model, gib = accelerator_columns()
-    return latest_specs(specs).select(*TYPE_KEY, count.alias("accelerators"), model.alias("accelerator_model"),
-                                      gib.alias("accelerator_gib"))
+    return latest_specs(specs, *DEVICE_BLOCKS).select(
+        *TYPE_KEY, count.alias("accelerators"), model.alias("accelerator_model"), gib.alias("accelerator_gib"))
 
 
 def ebs_columns() -> list[Column]:
@@ -165,7 +171,10 @@ def ebs_columns() -> list[Column]:
 
 
 def ebs_limits(specs: DataFrame) -> DataFrame:
-    return latest_specs(specs).select(*TYPE_KEY, *ebs_columns())
+    return latest_specs(specs, "ebs_info").select(*TYPE_KEY, *ebs_columns())
+
+
+STORAGE_BLOCKS = ["instance_storage_supported", "instance_storage_info"]
 
 
 def storage_columns() -> list[Column]:
@@ -180,7 +189,7 @@ def storage_columns() -> list[Column]:
 
 
 def local_storage(specs: DataFrame) -> DataFrame:
-    return latest_specs(specs).select(*TYPE_KEY, *storage_columns())
+    return latest_specs(specs, *STORAGE_BLOCKS).select(*TYPE_KEY, *storage_columns())
 
 
 def _memory_from_text(text: Column) -> Column:
@@ -189,8 +198,7 @@ def _memory_from_text(text: Column) -> Column:
 
 def memory_and_arch(prices: DataFrame, specs: DataFrame) -> DataFrame:
     """Memory GiB and architecture per priced type: price-list text first for memory, API first for arch."""
-    s = latest_specs(specs).select(*TYPE_KEY, F.col("memory_mib"), F.col("supported_architectures"),
-                                   F.lit(True).alias("has_specs"))
+    s = latest_specs(specs, "memory_mib", "supported_architectures").withColumn("has_specs", F.lit(True))
     joined = prices.join(s, TYPE_KEY, "left")
     has = F.coalesce(F.col("has_specs"), F.lit(False))
     graviton = F.coalesce(F.col("physical_processor").contains("Graviton"), F.lit(False))
@@ -235,7 +243,8 @@ def hardware_records(prices: DataFrame, specs: DataFrame, retired: DataFrame) ->
     The three candidates are built as structs and one is chosen whole, so a
     record never mixes fields of two sources.
     """
-    s = latest_specs(specs)
+    s = latest_specs(specs, "vcpu_info", "supported_architectures", "memory_mib", "network_info", "ebs_info",
+                     *STORAGE_BLOCKS, *DEVICE_BLOCKS)
     base, peak = network_columns(F.col("network_info"))
     count, model, gib = accelerator_columns()
     api = s.select(*TYPE_KEY, F.struct(

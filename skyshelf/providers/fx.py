@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ..sources.feeds import provider_pages
 from ..operators.sources import best_available
-from .common import last_per_key
 
 # Rate used when neither an override nor an ECB file is available.
 FALLBACK_EUR_USD = 1.14
@@ -42,22 +41,18 @@ def eur_usd_rates(pages: DataFrame, override: float = 0.0) -> DataFrame:
 
     The three sources (a non-zero override, the latest ECB page of the date,
     the fallback rate) are candidates with priorities 0, 1 and 2; the best
-    available one wins per snapshot date.
+    available one wins per snapshot date. Page bodies are read of ECB pages only.
     """
-    dates = pages.select("snapshot_date").distinct()
-    no_date = F.lit(None).cast("date")
-    fallback = dates.select("snapshot_date", F.lit(FALLBACK_EUR_USD).alias("rate"), F.lit("default").alias("source"),
-                            no_date.alias("rate_date"), F.lit(2).alias("priority"))
-    candidates = fallback
-    if override:
-        candidates = candidates.unionByName(dates.select(
-            "snapshot_date", F.lit(float(override)).alias("rate"), F.lit("override").alias("source"),
-            no_date.alias("rate_date"), F.lit(0).alias("priority")))
-    else:
-        latest = last_per_key(ecb_usd_rates(pages), ["snapshot_date"], ["fetched_at", "page_id"])
-        candidates = candidates.unionByName(latest.join(dates, "snapshot_date", "left_semi").select(
-            "snapshot_date", "rate", F.lit("ecb").alias("source"), "rate_date", F.lit(1).alias("priority")))
-    return best_available(candidates, ["snapshot_date"]).select("snapshot_date", "rate", "source", "rate_date")
+    rate, source, priority = (float(override), "override", 0) if override else (FALLBACK_EUR_USD, "default", 2)
+    candidates = pages.select("snapshot_date").distinct().select(
+        "snapshot_date", F.lit(rate).alias("rate"), F.lit(source).alias("source"),
+        F.lit(None).cast("date").alias("rate_date"), F.lit(priority).alias("priority"),
+        F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("long").alias("page_id"))
+    if not override:
+        candidates = candidates.unionByName(
+            ecb_usd_rates(pages).withColumns({"source": F.lit("ecb"), "priority": F.lit(1)}))
+    best = best_available(candidates, ["snapshot_date"], latest=["fetched_at", "page_id"])
+    return best.select("snapshot_date", "rate", "source", "rate_date")
 
 
 def _sql_text(pattern: str) -> str:
