@@ -25,10 +25,11 @@ def new_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id", F.col("_text").alias("_key")).distinct()
+    """One document of each group of near-duplicates, the one with the smallest id; of repeated rows, one."""
+    kept = near_duplicates.near_duplicate_groups(docs).where("kept").groupBy("doc_id", F.col("_text").alias("_key")).count()
     same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (text_key() == kept["_key"])
-    return docs.join(kept, same, "left_semi")
+    once, repeated = (docs.join(kept.where(rows), same, "left_semi") for rows in ("count = 1", "count > 1"))
+    return once.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

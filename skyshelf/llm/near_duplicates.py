@@ -4,12 +4,15 @@ A document is the set of its runs of five words. One hash of each run gives both
 and its value there; a bin keeps its lowest value, and an empty bin borrows from a filled one chosen by
 hash (optimal densification). Documents that agree in a band of bins share a bucket. Each member of a
 bucket is linked to the bucket's centres only, so candidate links grow with the members and not with
-their pairs. A candidate becomes a link when the full sets of both texts are similar enough.
+their pairs. A candidate becomes a link when the full sets of both texts are similar enough. Buckets whose
+members are still in several groups then are split into finer ones, until these give no new link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,8 @@ from .words import mix, slices, window_hashes, word_hashes
 SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 26, 5
 BINS = BANDS * BAND_BINS
+#: Documents whose keys are made together; one has up to 1300 or so.
+ROWS_TOGETHER = 512
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,22 +99,69 @@ def sketches(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, _text long, n_shingles long, bands array<long>")
 
 
-def candidate_links(members: DataFrame) -> DataFrame:
-    """Links ``(node, centre)`` of each member of a bucket to the bucket's two centres.
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """``node, sketch, bucket, size`` of the buckets that more than one row is in; ``sketch`` tells rows of a node apart."""
+    rows = members.select("node", F.hash("bands").alias("sketch"), F.explode("bands").alias("bucket"))
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return cut_lineage(rows.join(sizes, "bucket"), "shared-buckets")
+
+
+def candidate_links(shared: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` of each member of a bucket to the bucket's two centres.
 
     One centre is the member that shares buckets with the most others: copies may be near their original
     and not near each other. The other is the member of lowest rank in an order that holds for all buckets.
     """
-    rows = members.select("node", F.explode("bands").alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = cut_lineage(rows.join(sizes, "bucket"), "shared-buckets")
     company = shared.groupBy("node").agg(F.sum("size").alias("company"))
     most = F.max(F.struct("company", F.xxhash64("node").alias("rank"), "node"))
     lowest = F.min(F.struct(F.xxhash64("node", F.lit(2)).alias("rank"), "node"))
     centres = shared.join(company, "node").groupBy("bucket").agg(most.alias("most"), lowest.alias("lowest"))
     centres = centres.select("bucket", F.array("most.node", "lowest.node").alias("centres"))
-    linked = shared.join(centres, "bucket").select("node", F.explode("centres").alias("centre"))
-    return linked.where("node <> centre").select(F.least("node", "centre").alias("node"), F.greatest("node", "centre").alias("centre")).distinct()
+    return _links(shared.join(centres, "bucket").select("node", F.explode("centres").alias("centre")), "node", "centre")
+
+
+def _links(pairs: DataFrame, one: str, two: str) -> DataFrame:
+    return pairs.where(F.col(one) != F.col(two)).select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
+
+
+@cache
+def _triples(n: int) -> np.ndarray:
+    return np.array(list(combinations(range(n), 3)), np.int64).reshape(-1, 3).T
+
+
+def triple_keys(buckets: np.ndarray) -> np.ndarray:
+    """Keys of the triples of a document's buckets, of every other triple by hash."""
+    buckets, step = np.sort(buckets), np.uint64(0xD6E8FEB86659FD93)
+    i, j, k = _triples(len(buckets))
+    keys = mix(mix(buckets[i] * step + buckets[j]) * step + buckets[k])
+    return keys[keys & np.uint64(1) == 0]
+
+
+def links_across(shared: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """Candidate links ``(a, b)`` between groups that still meet in a bucket.
+
+    Where many documents share a passage, a bucket holds documents that are unlike its centres and may be near
+    each other. Documents that share three such buckets share a finer one. Each finer bucket gives one link
+    between two of its groups, chosen by a hash that changes with ``turn``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, ROWS_TOGETHER) for whole in batches for at in range(0, whole.num_rows, ROWS_TOGETHER)):
+            keys = [triple_keys(np.array(x, np.int64).view(np.uint64)) for x in batch.column("buckets").to_pylist()]
+            rows = pa.array(np.repeat(np.arange(len(keys)), [len(x) for x in keys]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").take(rows), batch.column("component").take(rows), pa.array(np.concatenate(keys).view(np.int64))],
+                ["node", "component", "key"],
+            )
+
+    rows = shared.join(groups, "node").select("node", "sketch", "component", "bucket")
+    several = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    several = several.where("low <> high").select("bucket")
+    open_ = rows.join(several, "bucket").groupBy("node", "sketch", "component").agg(F.collect_set("bucket").alias("buckets"))
+    keys = open_.where(F.size("buckets") >= 3).mapInArrow(run, "node long, component long, key long")
+    end = F.struct(F.xxhash64("component", "key", F.lit(turn)).alias("group"), "node")
+    ends = keys.groupBy("key").agg(F.min(end).alias("first"), F.max(end).alias("last")).where("first.group <> last.group")
+    return _links(ends.select(F.col("first.node").alias("first"), F.col("last.node").alias("last")), "first", "last")
 
 
 def confirmed_links(candidates: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -142,9 +194,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     sketched = cut_lineage(sketches(docs), "sketches")
     members = sketched.where("doc_id is not null and n_shingles > 0").select(F.col("doc_id").alias("node"), "bands")
-    candidates = candidate_links(members).select(F.col("node").alias("a"), F.col("centre").alias("b"))
-    links = confirmed_links(candidates, docs.select(F.col("doc_id").alias("node"), "text"), percent)
-    groups = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+    shared, texts = shared_buckets(members), docs.select(F.col("doc_id").alias("node"), "text")
+    found = connected_components(confirmed_links(candidate_links(shared), texts, percent))
+    groups = shared.select("node").distinct().join(found, "node", "left")
+    groups = cut_lineage(groups.select("node", F.coalesce("component", "node").alias("component")), "groups")
+    for turn in count():
+        links = confirmed_links(links_across(shared, groups, turn), texts, percent)
+        for end in ("a", "b"):
+            links = links.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end)
+        links = cut_lineage(links.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), "links-across")
+        if links.isEmpty():
+            break
+        joined = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("to"))
+        groups = groups.join(joined, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
+        groups = cut_lineage(groups, "groups")
+    groups = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
     return sketched.join(groups, "doc_id", "left").select(
         "doc_id", "_text", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)).alias("kept"),

@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -120,6 +121,28 @@ def test_copies_alike_only_through_their_original_are_one_group(spark):
     assert got == brute_groups(rows)
 
 
+@pytest.mark.parametrize("centres", [True, False])
+def test_near_copies_among_texts_of_the_same_sentences(spark, monkeypatch, centres):
+    """Invented texts of five out of twelve sentences: all share buckets, only a text and its own copy are near.
+
+    Without links to the buckets' centres, splitting the buckets has to find the copies alone.
+    """
+    if not centres:
+        none = lambda shared: shared.select(F.col("node").alias("a"), F.col("node").alias("b")).where("a <> b")
+        monkeypatch.setattr(near_duplicates, "candidate_links", none)
+    sentences = [[f"s{k}w{n}" for n in range(13)] for k in range(12)]
+    rows, want = [], {}
+    for k, chosen in enumerate(combinations(sentences, 5)):
+        words = [w for sentence in chosen for w in sentence]
+        rows.append((10 * k, " ".join(words)))
+        want[10 * k] = 10 * k
+        if k % 2 == 0:
+            rows.append((10 * k + 5, " ".join(words[:-4] + ["at", "the", "other", "end"])))
+            want[10 * k + 5] = 10 * k
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table).collect()} == want
+
+
 def test_components_of_chains_stars_and_rings(spark):
     chain = [(k, k + 1) for k in range(0, 60)]
     star = [(100, k) for k in range(101, 140)]
