@@ -421,17 +421,20 @@ def gcp_tier1_fees(spark, base_dir):
     return gcp.tier1_fees(_docs(spark, base_dir))
 
 
-def gcp_tier1_variants(spark, base_dir):
+def gcp_tier1_variants(spark, base_dir, fee_region: str | None = None):
     docs = _docs(spark, base_dir)
+    elements = gcp.written_page_elements(docs, "gcp")
     priced = gcp.instance_prices(gcp.instance_specs(_machine_types(spark, base_dir)),
                                  gcp.unit_rates(_billing_skus(spark, base_dir)))
-    rows = gcp.tier1_variants(priced, gcp.network_bandwidth(docs), gcp.tier1_fees(docs))
+    rows = gcp.tier1_variants(
+        priced, gcp.network_bandwidth(docs, elements), gcp.tier1_fees(docs, elements), fee_region)
     return rows.select("region", "snapshot_date", "instance", "family", "vcpus", "price_hour", "net_gbitps",
                        "default_gbps")
 
 
-def build_gcp_catalog(spark, base_dir, target: str | None = None):
-    rows = gcp.gcp_catalog(_machine_types(spark, base_dir), _billing_skus(spark, base_dir), _docs(spark, base_dir))
+def build_gcp_catalog(spark, base_dir, target: str | None = None, fee_region: str | None = gcp.TIER1_REGION):
+    rows = gcp.gcp_catalog(
+        _machine_types(spark, base_dir), _billing_skus(spark, base_dir), _docs(spark, base_dir), fee_region)
     return _write_provider(spark, rows, "gcp", target)
 
 

@@ -103,6 +103,8 @@ ACCELERATOR_MODEL = [
 # Network table header phrases, by priority, for the default egress column.
 DEFAULT_NET_HEADERS = ["default egress", "maximum egress", "maximum network", "network bandwidth"]
 TIER1_SECTION = "tier_1_networking"
+# The region whose fees that section lists.
+TIER1_REGION = "us-central1"
 
 MACHINE_COLUMNS = ["region", "snapshot_date", "name", "vcpus", "ram_gib", "is_shared", "architecture", "is_current",
                    "accelerator_type", "accelerator_count", "local_ssd_count", "ssd_nvme"]
@@ -288,8 +290,9 @@ def tier1_fees(doc_pages: DataFrame, elements: DataFrame | None = None) -> DataF
         F.regexp_extract(F.get(F.col("cells"), 0), r"([0-9]+(?:\.[0-9]+)?)\s*Gbps", 1).cast("double").alias("gbps"),
         F.regexp_extract(F.get(F.col("cells"), 0), r"\(([^)]*)\)", 1).alias("paren"))
     threshold = F.regexp_extract(F.col("paren"), r"^\s*([0-9]+)\s*vCPUs?\s*$", 1)
-    listed = F.when((F.col("paren") != "") & (threshold == ""),
-                    F.transform(F.split(F.col("paren"), ","), lambda s: F.trim(s)))
+    # "(N2, N2D)" and "(N2, N2D only)" name series
+    names = F.regexp_extract_all("paren", F.lit(r"\b([A-Z][0-9]+[A-Z]?)\b"), 1)
+    listed = F.when((F.col("paren") != "") & (threshold == ""), names)
     rows = rows.select(
         "snapshot_date", "fetched_at", "page_id", "pos", "gbps", "fee_hour",
         F.explode(F.coalesce(listed, F.array(F.col("series")))).alias("series"),
@@ -338,35 +341,32 @@ def instance_specs(types: DataFrame) -> DataFrame:
 
 def instance_prices(specs: DataFrame, rates: DataFrame) -> DataFrame:
     """Add price_hour: core x vCPUs + RAM x GiB (+ local SSD per GiB-month / 730) (+ GPUs x rate)."""
-    key = F.upper(F.col("series"))
-    key = F.coalesce(_lookup(key, SERIES_KEY_ALIAS), key)
+    series = F.upper(F.col("series"))
+    series = F.coalesce(_lookup(series, SERIES_KEY_ALIAS), series)
+    # One row per region and snapshot: the rates of its series and GPUs, a few hundred at most.
     scope = ["region", "snapshot_date"]
-    gpu_sku = _lookup(F.col("accelerator_type"), GPU_SKU)
-    s = specs.withColumn("_key", key).withColumn("_gpu_sku", gpu_sku)
-    default_ssd = rates.where((F.col("kind") == "ssd") & (F.col("key") == "_default")).select(
-        *scope, F.col("rate").alias("ssd_default"))
-    # Rate lookups are equi-joins on (scope, key); each rate table holds one row per key.
-    j = s
-    for kind, name, key_col in [("core", "core_rate", "_key"), ("ram", "ram_rate", "_key"),
-                                ("ssd", "ssd_rate", "_key"), ("gpu", "gpu_rate", "_gpu_sku")]:
-        r = rates.where(F.col("kind") == kind).select(
-            F.col("region").alias("_r"), F.col("snapshot_date").alias("_d"), F.col("key").alias("_k"),
-            F.col("rate").alias(name))
-        cond = (F.col("region") == F.col("_r")) & (F.col("snapshot_date") == F.col("_d")) & (F.col(key_col) == F.col("_k"))
-        j = j.join(r, cond, "left").drop("_r", "_d", "_k")
-    j = j.join(default_ssd, scope, "left")
-    base = F.col("core_rate") * F.col("vcpus") + F.col("ram_rate") * F.col("ram_gib")
-    ssd_rate = F.coalesce(F.col("ssd_rate"), F.col("ssd_default"))
+    entries = F.collect_list(F.struct(F.concat_ws(":", "kind", "key"), "rate"))
+    j = specs.join(rates.groupBy(*scope).agg(F.map_from_entries(entries).alias("_rates")), scope, "left")
+
+    def rate(kind: str, key: Column) -> Column:
+        return F.try_element_at(F.col("_rates"), F.concat(F.lit(f"{kind}:"), key))
+
+    base = rate("core", series) * F.col("vcpus") + rate("ram", series) * F.col("ram_gib")
+    ssd_rate = F.coalesce(rate("ssd", series), rate("ssd", F.lit("_default")))
     with_ssd = F.when((F.coalesce(F.col("storage_gb"), F.lit(0)) > 0) & ssd_rate.isNotNull() & (ssd_rate != 0),
                       base + F.col("storage_gb") * ssd_rate / HOURS_PER_MONTH).otherwise(base)
-    price = F.when(F.col("accelerators") > 0, with_ssd + F.col("accelerators") * F.col("gpu_rate")).otherwise(with_ssd)
-    return j.withColumn("price_hour", price).drop("_key", "_gpu_sku", "core_rate", "ram_rate", "ssd_rate",
-                                                  "gpu_rate", "ssd_default")
+    gpu_rate = rate("gpu", _lookup(F.col("accelerator_type"), GPU_SKU))
+    price = F.when(F.col("accelerators") > 0, with_ssd + F.col("accelerators") * gpu_rate).otherwise(with_ssd)
+    return j.withColumn("price_hour", price).drop("_rates")
+
 
+def tier1_variants(priced: DataFrame, network: DataFrame, fees: DataFrame, fee_region: str | None = None) -> DataFrame:
+    """'-tier1' rows for types whose Tier_1 bandwidth exceeds the default, priced with the matching fee.
 
-def tier1_variants(priced: DataFrame, network: DataFrame, fees: DataFrame) -> DataFrame:
-    """'-tier1' rows for types whose Tier_1 bandwidth exceeds the default, priced with the matching fee."""
-    rows = priced.join(network.withColumnRenamed("machine_type", "instance"), ["snapshot_date", "instance"], "left")
+    Where the fees hold for one region only, name it as ``fee_region``; types of other regions then get no
+    such rows. Without it the fees hold for all regions.
+    """
+    rows = (priced if fee_region is None else priced.where(F.col("region") == fee_region)).join(network.withColumnRenamed("machine_type", "instance"), ["snapshot_date", "instance"], "left")
     cand = rows.where((F.col("tier1_gbps") > F.coalesce(F.col("default_gbps"), F.lit(0.0)))
                       & F.col("price_hour").isNotNull())
     cand = cand.withColumn("_gbps", F.round(F.col("tier1_gbps")).cast("double"))
@@ -386,8 +386,8 @@ def tier1_variants(priced: DataFrame, network: DataFrame, fees: DataFrame) -> Da
         F.col("default_gbps"), F.col("tier1_gbps"))
 
 
-def gcp_catalog(types: DataFrame, skus: DataFrame, doc_pages: DataFrame) -> DataFrame:
-    """Catalog rows per (region, snapshot) including priced '-tier1' variants."""
+def gcp_catalog(types: DataFrame, skus: DataFrame, doc_pages: DataFrame, fee_region: str | None = TIER1_REGION) -> DataFrame:
+    """Catalog rows per (region, snapshot) including priced '-tier1' variants in ``fee_region``."""
     # Rates, priced types, docs elements and the network table are each read several times
     # below; each is computed once and written under the checkpoint folder.
     rates = cut_lineage(unit_rates(skus), "gcp-unit-rates")
@@ -396,7 +396,7 @@ def gcp_catalog(types: DataFrame, skus: DataFrame, doc_pages: DataFrame) -> Data
     network = cut_lineage(network_bandwidth(doc_pages, elements), "gcp-network")
     base = priced.join(network.withColumnRenamed("machine_type", "instance"), ["snapshot_date", "instance"], "left") \
         .withColumn("net_gbitps", F.col("default_gbps"))
-    tier1 = tier1_variants(priced, network, tier1_fees(doc_pages, elements))
+    tier1 = tier1_variants(priced, network, tier1_fees(doc_pages, elements), fee_region)
     rows = base.unionByName(tier1).withColumn("net_peak_gbitps", F.col("net_gbitps"))
     return to_catalog(rows, "gcp")
 

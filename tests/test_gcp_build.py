@@ -45,7 +45,7 @@ def test_gcp_catalog_prices_and_tier1(spark):
         (2, "gcp", "fees", D, datetime(2025, 1, 1), "<section id='tier_1_networking'><p>N2 machine types</p>"
          "<table><tr><td>Tier_1 networking 50 Gbps (32vCPU)</td><td>$0.50 / 1 hour</td></tr></table></section>"),
     ], DOCS_SCHEMA)
-    out = {r.instance: r for r in gcp.gcp_catalog(types, skus, docs).collect()}
+    out = {r.instance: r for r in gcp.gcp_catalog(types, skus, docs, fee_region="r1").collect()}
     # 4 x 0.03 + 16 x 0.004 + 375 x 0.073 / 730 = 0.2215
     assert abs(out["c3-standard-4-lssd"].price_hour - 0.2215) < 1e-9
     assert out["c3-standard-4-lssd"].storage_gb == 375 and out["c3-standard-4-lssd"].storage_read_iops == 170000
@@ -56,3 +56,14 @@ def test_gcp_catalog_prices_and_tier1(spark):
     tier1 = out["n2-standard-32-tier1"]
     assert abs(tier1.price_hour - (base + 0.5)) < 1e-9 and tier1.net_gbitps == 50.0
     assert tier1.family == "n2-standard-tier1"
+
+
+def test_tier1_fees_read_series_lists(spark):
+    docs = spark.createDataFrame([
+        (1, "gcp", "fees", D, datetime(2025, 1, 1), "<section id='tier_1_networking'><p>C4A machine types</p><table>"
+         "<tr><td>50 Gbps (N2, N2D only)</td><td>$0.40 / 1 hour</td></tr>"
+         "<tr><td>50 Gbps</td><td>$0.60 / 1 hour</td></tr>"
+         "<tr><td>75 Gbps (48vCPU)</td><td>$0.90 / 1 hour</td></tr></table></section>"),
+    ], DOCS_SCHEMA)
+    got = {(r.series, r.gbps, r.min_vcpus, r.fee_hour) for r in gcp.tier1_fees(docs).collect()}
+    assert got == {("n2", 50.0, 0, 0.4), ("n2d", 50.0, 0, 0.4), ("c4a", 50.0, 0, 0.6), ("c4a", 75.0, 48, 0.9)}

@@ -49,7 +49,8 @@ def test_flex_expansion_sizes_and_memory_points(spark):
 def test_tier1_fee_takes_greatest_threshold(spark):
     priced = spark.createDataFrame(
         [("r", D, "n2-standard-64", "n2-standard", "n2", 64, 1.0), ("r", D, "n2-standard-8", "n2-standard", "n2", 8, 0.5),
-         ("r", D, "c3-standard-8", "c3-standard", "c3", 8, None)],
+         ("r", D, "c3-standard-8", "c3-standard", "c3", 8, None),
+         ("elsewhere", D, "n2-standard-64", "n2-standard", "n2", 64, 1.1)],
         "region string, snapshot_date date, instance string, family string, series string, vcpus bigint, "
         "price_hour double")
     network = spark.createDataFrame(
@@ -57,8 +58,10 @@ def test_tier1_fee_takes_greatest_threshold(spark):
         "snapshot_date date, machine_type string, default_gbps double, tier1_gbps double")
     fees = spark.createDataFrame([(D, "n2", 50.0, 0, 0.2), (D, "n2", 50.0, 32, 0.7)],
                                  "snapshot_date date, series string, gbps double, min_vcpus bigint, fee_hour double")
-    out = {r.instance: (r.family, r.price_hour, r.net_gbitps)
-           for r in gcp.tier1_variants(priced, network, fees).collect()}
+    rows = gcp.tier1_variants(priced, network, fees, fee_region="r").collect()
+    assert {r.region for r in rows} == {"r"}
+    assert {r.region for r in gcp.tier1_variants(priced, network, fees).collect()} == {"r", "elsewhere"}
+    out = {r.instance: (r.family, r.price_hour, r.net_gbitps) for r in rows}
     assert out == {"n2-standard-64-tier1": ("n2-standard-tier1", 1.7, 50.0),
                    "n2-standard-8-tier1": ("n2-standard-tier1", 0.7, 50.0)}
 
