@@ -11,6 +11,9 @@ from skyshelf.llm import byte_pairs, line_runs, mixing, near_duplicates, quality
 from skyshelf.llm.documents import read_documents, text_key
 from skyshelf.session import cut_lineage
 
+#: Documents that share this many hundredths of their word runs, or more, are near-duplicates of each other.
+ALIKE_PERCENT = 80
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
@@ -26,7 +29,7 @@ def new_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id; of repeated rows, one."""
-    kept = near_duplicates.near_duplicate_groups(docs).where("kept").groupBy("doc_id", F.col("_text").alias("_key")).count()
+    kept = near_duplicates.near_duplicate_groups(docs, percent=ALIKE_PERCENT).where("kept").groupBy("doc_id", F.col("_text").alias("_key")).count()
     same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (text_key() == kept["_key"])
     once, repeated = (docs.join(kept.where(rows), same, "left_semi") for rows in ("count = 1", "count > 1"))
     return once.union(repeated.dropDuplicates(["doc_id", "text"]))

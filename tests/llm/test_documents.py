@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skyshelf.llm import byte_pairs, near_duplicates, repeats, sharding, spot_signatures
 from skyshelf.llm.components import connected_components
 
@@ -143,6 +144,14 @@ def test_near_copies_among_texts_of_the_same_sentences(spark, monkeypatch, centr
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table).collect()} == want
 
 
+def test_corpus_keeps_one_of_two_texts_alike_by_four_fifths(spark):
+    """Invented texts: 90 of 110 runs of five words are in both."""
+    words = [f"w{n}" for n in range(104)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:94] + [f"other{n}" for n in range(10)]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, table, "").collect()] == [1]
+
+
 def test_components_of_chains_stars_and_rings(spark):
     chain = [(k, k + 1) for k in range(0, 60)]
     star = [(100, k) for k in range(101, 140)]
