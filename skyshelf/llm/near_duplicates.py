@@ -4,15 +4,14 @@ A document is the set of its runs of five words. One hash of each run gives both
 and its value there; a bin keeps its lowest value, and an empty bin borrows from a filled one chosen by
 hash (optimal densification). Documents that agree in a band of bins share a bucket. Each member of a
 bucket is linked to the bucket's centres only, so candidate links grow with the members and not with
-their pairs. A candidate becomes a link when the full sets of both texts are similar enough. Buckets whose
-members are still in several groups then are split into finer ones, until these give no new link.
+their pairs. A candidate becomes a link when the full sets of both texts are similar enough. Documents in
+buckets whose members are still in several groups then are compared with all that can be near them, found by
+their rarest runs, or by their common ones if they have hardly any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
-from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +26,10 @@ from .words import mix, slices, window_hashes, word_hashes
 SHINGLE_WORDS = 5
 BANDS, BAND_BINS = 26, 5
 BINS = BANDS * BAND_BINS
-#: Documents whose keys are made together; one has up to 1300 or so.
-ROWS_TOGETHER = 512
+#: A run in more sets than this is common.
+COMMON = 50
+#: Sets, and runs of them, that are compared at once.
+BLOCK, COLUMNS = 1000, 4096
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,44 +125,125 @@ def _links(pairs: DataFrame, one: str, two: str) -> DataFrame:
     return pairs.where(F.col(one) != F.col(two)).select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
 
 
-@cache
-def _triples(n: int) -> np.ndarray:
-    return np.array(list(combinations(range(n), 3)), np.int64).reshape(-1, 3).T
+def open_sets(shared: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id, node, component, size, runs`` of the texts in buckets that hold several groups; of equal texts in a group, one."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            hashes, begin = shingles(batch.column("text"))
+            runs = pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), batch.column("component"), pa.array(np.diff(begin)), runs], ["node", "component", "size", "runs"]
+            )
 
-def triple_keys(buckets: np.ndarray) -> np.ndarray:
-    """Keys of the triples of a document's buckets, of every other triple by hash."""
-    buckets, step = np.sort(buckets), np.uint64(0xD6E8FEB86659FD93)
-    i, j, k = _triples(len(buckets))
-    keys = mix(mix(buckets[i] * step + buckets[j]) * step + buckets[k])
-    return keys[keys & np.uint64(1) == 0]
+    rows = shared.join(groups, "node").select("node", "component", "bucket")
+    several = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    nodes = rows.join(several.where("low <> high"), "bucket").select("node", "component").distinct()
+    texts = docs.select(F.col("doc_id").alias("node"), "text", text_key().alias("_text")).join(nodes, "node")
+    sets = texts.dropDuplicates(["component", "_text"]).select("node", "component", "text")
+    sets = sets.mapInArrow(run, "node long, component long, size long, runs array<long>").where("size > 0")
+    return cut_lineage(sets.withColumn("id", F.monotonically_increasing_id()), "open-sets")
 
 
-def links_across(shared: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
-    """Candidate links ``(a, b)`` between groups that still meet in a bucket.
+def ordered_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set with its runs that other groups have too: ``first`` to look for partners by, and the ``common`` ones.
 
-    Where many documents share a passage, a bucket holds documents that are unlike its centres and may be near
-    each other. Documents that share three such buckets share a finer one. Each finer bucket gives one link
-    between two of its groups, chosen by a hash that changes with ``turn``.
+    Runs are ordered from rare to frequent. Two sets that are alike share one of the first ``prefix`` runs of each.
+    Common runs, in more than ``COMMON`` sets, are left out of ``first``; ``rest`` counts the runs behind it.
+    """
+    runs = sets.select("id", "component", F.explode("runs").alias("run"))
+    counts = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    counts = counts.where("low <> high").select("run", "n")
+    listed = runs.join(counts, "run").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("listed"))
+    out = sets.drop("runs").join(listed, "id").withColumns({
+        "rare": F.filter("listed", lambda x: x["n"] <= COMMON)["run"],
+        "common": F.array_sort(F.filter("listed", lambda x: x["n"] > COMMON)["run"]),
+        "prefix": F.expr(f"size - (size * {percent} + 99) div 100 + 1"),
+        "alone": F.col("size") - F.size("listed"),
+    })
+    return cut_lineage(out.select(
+        "id", "node", "component", "size", "common", "prefix",
+        F.slice("rare", F.lit(1), F.greatest(F.col("prefix") - F.col("alone"), F.lit(0)).cast("int")).alias("first"),
+        (F.col("size") - F.least("prefix", F.col("alone") + F.size("rare"))).alias("rest"),
+    ), "ordered-sets")
+
+
+def links_by_rare_runs(sets: DataFrame, ordered: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between groups of all sets that are alike and share a run that is not common."""
+    heads = ordered.select("id", "component", "size", "rest", F.explode("first").alias("run"))
+    a, b = (heads.select("run", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "size", "rest"))) for side in "ab")
+    sizes = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
+    pairs = a.join(b, "run").where(f"id_a < id_b and component_a <> component_b and {sizes}")
+    pairs = pairs.groupBy("id_a", "id_b").agg(
+        F.count("*").alias("n"), F.first(F.expr("size_a + size_b")).alias("sizes"), F.first(F.greatest("rest_a", "rest_b")).alias("rest")
+    )
+    # the set whose first runs end earlier has all it shares up to there in n, and at most its rest behind
+    pairs = pairs.where(f"(n + rest) * {100 + percent} >= {percent} * sizes").select("id_a", "id_b", "sizes")
+    for side in "ab":
+        pairs = pairs.join(sets.select(*(F.col(c).alias(f"{c}_{side}") for c in ("id", "node", "runs"))), f"id_{side}")
+    alike = pairs.where(F.size(F.array_intersect("runs_a", "runs_b")) * (100 + percent) >= percent * F.col("sizes"))
+    return _links(alike, "node_a", "node_b")
+
+
+def shared_counts(one: list[np.ndarray], two: list[np.ndarray]) -> np.ndarray:
+    """How many numbers each set of ``one`` shares with each of ``two``."""
+    flat = [np.concatenate(x) for x in (one, two)]
+    owner = [np.repeat(np.arange(len(x)), [len(y) for y in x]) for x in (one, two)]
+    both = np.intersect1d(*flat)
+    out = np.zeros((len(one), len(two)), np.float32)
+    place = [np.searchsorted(both, x) for x in flat]
+    known = [np.isin(x, both) for x in flat]
+    for at in range(0, len(both), COLUMNS):
+        sides = []
+        for k, sets in enumerate((one, two)):
+            here = known[k] & (place[k] >= at) & (place[k] < at + COLUMNS)
+            side = np.zeros((len(sets), min(COLUMNS, len(both) - at)), np.float32)
+            side[owner[k][here], place[k][here] - at] = 1
+            sides.append(side)
+        out += sides[0] @ sides[1].T
+    return out.astype(np.int64)
+
+
+def links_by_common_runs(ordered: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join all sets that are alike by their common runs alone.
+
+    Sets with the same common runs are a family, led by the one with the fewest other runs: what is like any member
+    is like the leader. So families are compared, all with all in blocks, and not their members. A member is
+    linked to the leader that leaves most room for other runs; its own leader is linked to that one too.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, ROWS_TOGETHER) for whole in batches for at in range(0, whole.num_rows, ROWS_TOGETHER)):
-            keys = [triple_keys(np.array(x, np.int64).view(np.uint64)) for x in batch.column("buckets").to_pylist()]
-            rows = pa.array(np.repeat(np.arange(len(keys)), [len(x) for x in keys]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node").take(rows), batch.column("component").take(rows), pa.array(np.concatenate(keys).view(np.int64))],
-                ["node", "component", "key"],
-            )
-
-    rows = shared.join(groups, "node").select("node", "sketch", "component", "bucket")
-    several = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    several = several.where("low <> high").select("bucket")
-    open_ = rows.join(several, "bucket").groupBy("node", "sketch", "component").agg(F.collect_set("bucket").alias("buckets"))
-    keys = open_.where(F.size("buckets") >= 3).mapInArrow(run, "node long, component long, key long")
-    end = F.struct(F.xxhash64("component", "key", F.lit(turn)).alias("group"), "node")
-    ends = keys.groupBy("key").agg(F.min(end).alias("first"), F.max(end).alias("last")).where("first.group <> last.group")
-    return _links(ends.select(F.col("first.node").alias("first"), F.col("last.node").alias("last")), "first", "last")
+    def run(cell: pa.Table) -> pa.Table:
+        family, node, component, extra, block = (cell.column(c).to_numpy() for c in ("family", "node", "component", "extra", "block"))
+        runs = [np.array(x, np.int64) for x in cell.column("common").to_pylist()]
+        size = np.array([len(x) for x in runs])
+        one, two = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        if cell.column("low")[0] != cell.column("high")[0] and block.min() == block.max():
+            one = two = one[:0]
+        found = [np.zeros((3, 0), np.int64)]
+        if len(one):
+            n = shared_counts([runs[k] for k in one], [runs[k] for k in two])
+            for x, y, n_xy in [(one, two, n), (two, one, n.T)][: 1 + (block.min() < block.max())]:
+                room = n_xy * (100 + percent) // percent - size[x][:, None] - (size + extra)[y]
+                keep = component[x][:, None] != component[y]
+                keep[np.arange(len(x)), room.argmax(1)] = True
+                a, b = np.nonzero(keep & (room >= extra[x][:, None]))
+                found.append(np.stack([family[x[a]], node[y[b]], room[a, b]]))
+        return pa.table(dict(zip(("family", "partner", "room"), np.concatenate(found, 1))))
+
+    members = ordered.where(f"size - size(common) < prefix").select(
+        "id", "node", "component", "common", (F.col("size") - F.size("common")).alias("extra")
+    )
+    leaders = members.groupBy("common").agg(F.min(F.struct("extra", "id", "node", "component")).alias("leader"))
+    leaders = cut_lineage(leaders.select("common", F.col("leader.id").alias("family"), "leader.node", "leader.component", "leader.extra"), "leaders")
+    blocks = leaders.count() // BLOCK + 1
+    cells = leaders.withColumn("block", F.pmod(F.xxhash64("family"), F.lit(blocks)))
+    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    cells = cells.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    near = cut_lineage(cells.groupBy("low", "high").applyInArrow(run, "family long, partner long, room long"), "near-leaders")
+    best = near.groupBy("family").agg(F.max(F.struct("room", "partner")).alias("best"))
+    members = members.join(leaders.select("common", "family"), "common").join(best, "family").where("extra <= best.room")
+    led = near.join(leaders.select("family", "node"), "family").select("node", "partner")
+    return _links(led.union(members.select("node", "best.partner")), "node", "partner")
 
 
 def confirmed_links(candidates: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -198,16 +280,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     found = connected_components(confirmed_links(candidate_links(shared), texts, percent))
     groups = shared.select("node").distinct().join(found, "node", "left")
     groups = cut_lineage(groups.select("node", F.coalesce("component", "node").alias("component")), "groups")
-    for turn in count():
-        links = confirmed_links(links_across(shared, groups, turn), texts, percent)
-        for end in ("a", "b"):
-            links = links.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end)
-        links = cut_lineage(links.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")), "links-across")
-        if links.isEmpty():
-            break
-        joined = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("to"))
-        groups = groups.join(joined, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
-        groups = cut_lineage(groups, "groups")
+    sets = open_sets(shared, groups, docs)
+    ordered = ordered_sets(sets, percent)
+    links = links_by_rare_runs(sets, ordered, percent).union(links_by_common_runs(ordered, percent))
+    for end in ("a", "b"):
+        links = links.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end)
+    joined = connected_components(links.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    joined = joined.select(F.col("node").alias("component"), F.col("component").alias("to"))
+    groups = groups.join(joined, "component", "left").select("node", F.coalesce("to", "component").alias("component"))
     groups = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
     return sketched.join(groups, "doc_id", "left").select(
         "doc_id", "_text", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),

@@ -126,7 +126,7 @@ def test_copies_alike_only_through_their_original_are_one_group(spark):
 def test_near_copies_among_texts_of_the_same_sentences(spark, monkeypatch, centres):
     """Invented texts of five out of twelve sentences: all share buckets, only a text and its own copy are near.
 
-    Without links to the buckets' centres, splitting the buckets has to find the copies alone.
+    Without links to the buckets' centres, comparing the sets has to find the copies alone.
     """
     if not centres:
         none = lambda shared: shared.select(F.col("node").alias("a"), F.col("node").alias("b")).where("a <> b")
@@ -144,6 +144,36 @@ def test_near_copies_among_texts_of_the_same_sentences(spark, monkeypatch, centr
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table).collect()} == want
 
 
+def test_near_pairs_among_many_texts_on_one_template(spark):
+    """Invented texts: a template with a part of their own; two by two these parts are alike in some words."""
+    template, rows, want = [f"t{n}" for n in range(450)], [], {}
+    for k in range(400):
+        own = [f"pair{k}w{n}" for n in range(15)]
+        for copy in range(2):
+            rows.append((2 * k + copy, " ".join(template + own + [f"text{k}c{copy}w{n}" for n in range(36)])))
+            want[2 * k + copy] = 2 * k
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(table).collect()} == want
+
+
+@pytest.mark.parametrize("common", [0, 5])
+def test_compared_sets_give_the_groups_of_all_pairs(spark, monkeypatch, common):
+    """Invented texts of a few sentences with edits, grouped without links to the buckets' centres."""
+    monkeypatch.setattr(near_duplicates, "candidate_links", lambda shared: shared.selectExpr("node a", "node b").where("a <> b"))
+    monkeypatch.setattr(near_duplicates, "COMMON", common)
+    monkeypatch.setattr(near_duplicates, "BLOCK", 40)
+    monkeypatch.setattr(near_duplicates, "COLUMNS", 64)
+    rng, rows = random.Random(common), []
+    for k in range(240):
+        words = [f"s{s}w{n}" for s in sorted(rng.sample(range(7), 5)) for n in range(20)]
+        for edit in range(rng.randrange(4)):
+            words[rng.choice([0, 1, 50, 98, 99])] = f"edit{rng.randrange(9)}"
+        rows.append((k, " ".join(words[: rng.randrange(85, 101)])))
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert got == brute_groups(rows)
+
+
 def test_corpus_keeps_one_of_two_texts_alike_by_four_fifths(spark):
     """Invented texts: 90 of 110 runs of five words are in both."""
     words = [f"w{n}" for n in range(104)]
