@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up
+from ..session import write_report
 from ..sources.feeds import as_number, feed_records, parsed_pages
 from .common import PRICE_DIGITS, last_per_key, to_catalog
 from .oracle_shapes import FLEX_SIZES, MEM_TIERS, MICRO_FAMILIES
@@ -96,12 +97,15 @@ def missing_rates(shapes: dict[str, DataFrame], rates: DataFrame, scopes: DataFr
 
 
 def require_rates(shapes: dict[str, DataFrame], rates: DataFrame, scopes: DataFrame) -> None:
-    """Stop the build when any curated shape lacks a rate, naming a few of them."""
-    bad = missing_rates(shapes, rates, scopes).limit(10).collect()
-    if bad:
+    """Stop the build when any curated shape lacks a rate.
+
+    The message names a few of the missing rates and the path of a table with all of them.
+    """
+    bad, path, count = write_report(missing_rates(shapes, rates, scopes), "oracle-missing-rates")
+    if count:
         listed = ", ".join(f"{r.shape} {r.role} part {r.part_number} (priced in {r.scopes_priced} of "
-                           f"{r.scopes} scopes)" for r in bad)
-        raise ValueError(f"Oracle price list lacks rates for: {listed}")
+                           f"{r.scopes} scopes)" for r in bad.limit(10).collect())
+        raise ValueError(f"Oracle price list lacks rates for {count} parts of shapes, all listed in {path}, such as: {listed}")
 
 
 def _priced(df: DataFrame, rates: DataFrame, scopes: DataFrame, parts: dict[str, str]) -> DataFrame:

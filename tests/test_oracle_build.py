@@ -1,5 +1,6 @@
 """The Oracle build with the curated shapes and rates made up for the test (every part priced at a known rate)."""
 
+import re
 from datetime import date
 
 import pytest
@@ -63,3 +64,13 @@ def test_missing_rate_stops_the_build(spark, built):
     assert ("VM.Standard.E4.Flex", "ocpu") in missing and ("BM.Standard.E4.128", "ocpu") in missing
     with pytest.raises(ValueError):
         oracle.oracle_catalog(shapes, fewer, scopes)
+
+
+def test_all_missing_rates_are_listed_in_a_table(spark, monkeypatch):
+    missing = spark.range(12).selectExpr("concat('shape', id) shape", "'ocpu' role", "concat('B', id) part_number",
+                                         "0L scopes_priced", "1L scopes")
+    monkeypatch.setattr(oracle, "missing_rates", lambda *tables: missing)
+    with pytest.raises(ValueError, match="lacks rates for 12 ") as stopped:
+        oracle.require_rates({}, None, None)
+    path = re.search(r"all listed in ([^,]+),", str(stopped.value))[1]
+    assert spark.read.parquet(path).count() == 12
