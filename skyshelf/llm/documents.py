@@ -19,3 +19,11 @@ def text_or_empty(text: str = "text") -> Column:
 def text_key(text: str = "text") -> Column:
     """Tells rows with the same ``doc_id`` and different texts apart."""
     return F.xxhash64(text_or_empty(text))
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """The name, with underscores added until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
