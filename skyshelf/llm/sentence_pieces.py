@@ -32,7 +32,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Stands for a space in pieces.
 SPACE = "▁"
 #: Segments of text, and pairs of tokens, that a worker remembers before it starts over.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 REMEMBERED_PAIRS = 2_000_000
 #: Longer segments are not remembered.
 LONG_SEGMENT = 64
@@ -55,32 +55,57 @@ def token_bytes(model: SentencePieceProcessor) -> list[bytes]:
     return out
 
 
+class Compatible(dict):
+    """Whether token ``b`` can follow ``a``, by ``(a, b)``; a missing pair is tested on demand."""
+
+    def __init__(self, model: SentencePieceProcessor, pieces: dict[int, str]):
+        super().__init__()
+        self.pieces = pieces | {UNKNOWN: ""}
+        self.order = {piece: -model.get_score(k) for k, piece in pieces.items()}
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        """The text of the two must be encoded as these two tokens."""
+        if len(self) >= REMEMBERED_PAIRS:
+            self.clear()
+        pieces = [self.pieces[k] for k in pair if k != UNKNOWN]
+        self[pair] = self.merge("".join(pieces)) == pieces
+        return self[pair]
+
+    def merge(self, text: str) -> list[str]:
+        """Join the neighbours of best score, the leftmost first, until none can be joined."""
+        parts, order = list(text), self.order
+        while True:
+            joined = [a + b for a, b in zip(parts, parts[1:])]
+            scored = [(order[p], k) for k, p in enumerate(joined) if p in order]
+            if not scored:
+                return parts
+            _, k = min(scored)
+            parts[k : k + 2] = [joined[k]]
+
+
 class SegmentEncoder(dict):
-    """Token ids by segment of normalised text; a missing segment is encoded on demand."""
+    """Token ids, as the bytes of 32-bit numbers, by segment of normalised text; missing ones are encoded on demand."""
 
     def __init__(self, model: SentencePieceProcessor):
         super().__init__()
         ids = range(model.get_piece_size())
-        special = [model.is_byte(k) or model.is_control(k) or model.is_unknown(k) for k in ids]
+        pieces = {k: model.id_to_piece(k) for k in ids if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k))}
         if any(map(model.is_unused, ids)):
             raise ValueError("models with unused pieces are not supported")
-        self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.pieces = {k: model.id_to_piece(k) for k in ids if not special[k]}
-        self.ids = {piece: k for k, piece in self.pieces.items()}
-        self.order = {piece: -model.get_score(k) for piece, k in self.ids.items()}
-        if not set().union(*self.ids) <= self.ids.keys():
+        if not set().union(*pieces.values()) <= set(pieces.values()):
             raise ValueError("every character of a piece must be a piece itself")
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.compatible = Compatible(model, pieces)
         self.automaton = ahocorasick.Automaton()
-        for piece, k in self.ids.items():
+        for k, piece in pieces.items():
             self.automaton.add_word(piece, (len(piece), k))
         self.automaton.make_automaton()
         # texts can be cut where no piece reaches across, so that most segments have been seen before
-        whole = any(map(regex.compile(ACROSS).search, self.ids))
+        whole = any(map(regex.compile(ACROSS).search, pieces.values()))
         self.segments = regex.compile(r"(?s).+" if whole else SEGMENT).findall
 
-    def __missing__(self, segment: str) -> list[int]:
-        found = self.encode(segment)
+    def __missing__(self, segment: str) -> bytes:
+        found = np.array(self.encode(segment), np.int32).tobytes()
         if len(segment) <= LONG_SEGMENT:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -88,39 +113,20 @@ class SegmentEncoder(dict):
         return found
 
     def encode(self, segment: str) -> list[int]:
-        last, sizes = [UNKNOWN] * len(segment), [1] * len(segment)
-        for end, (size, token) in self.automaton.iter(segment):
-            if last[end] == UNKNOWN and self.fit(last[end - size] if end >= size else UNKNOWN, token):
-                last[end], sizes[end] = token, size
-        out, at = [], len(segment) - 1
-        while at >= 0:
+        # the last token of each prefix and its length; entry 0 is that of the empty prefix
+        last, sizes, compatible = [UNKNOWN] * (len(segment) + 1), [1] * (len(segment) + 1), self.compatible
+        for at, (size, token) in self.automaton.iter(segment):
+            if last[at + 1] == UNKNOWN and compatible[last[at + 1 - size], token]:
+                last[at + 1], sizes[at + 1] = token, size
+        out, at = [], len(segment)
+        while at:
             if last[at] == UNKNOWN:
-                out.extend(self.byte_ids[b] for b in reversed(segment[at].encode()))
+                out.extend(self.byte_ids[b] for b in reversed(segment[at - 1].encode()))
             else:
                 out.append(last[at])
             at -= sizes[at]
         return out[::-1]
 
-    def fit(self, a: int, b: int) -> bool:
-        """Whether ``b`` can follow ``a``: the text of the two is encoded as these two tokens."""
-        known = self.compatible.get((a, b))
-        if known is None:
-            if len(self.compatible) >= REMEMBERED_PAIRS:
-                self.compatible.clear()
-            pieces = [self.pieces[k] for k in (a, b) if k != UNKNOWN]
-            known = self.compatible[a, b] = self.merge("".join(pieces)) == pieces
-        return known
-
-    def merge(self, text: str) -> list[str]:
-        """Join the neighbours of best score, the leftmost first, until none can be joined."""
-        parts = list(text)
-        while True:
-            joined = [a + b for a, b in zip(parts, parts[1:])]
-            found = min(((self.order[p], k) for k, p in enumerate(joined) if p in self.order), default=None)
-            if found is None:
-                return parts
-            parts[found[1] : found[1] + 2] = [joined[found[1]]]
-
 
 @lru_cache(maxsize=1)
 def _encoder(model: bytes) -> tuple[SentencePieceProcessor, SegmentEncoder]:
@@ -160,7 +166,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids
             values, ends = [np.zeros(0, np.int32)], [0]
             for value in batch.column(text).to_pylist():
                 segments = encoder.segments(model.normalize(value)) if value else []
-                values.append(np.fromiter(chain.from_iterable(map(encoder.__getitem__, segments)), np.int32))
+                values.append(np.frombuffer(b"".join(map(encoder.__getitem__, segments)), np.int32))
                 ends.append(ends[-1] + len(values[-1]))
             column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values)))
             yield pa.RecordBatch.from_arrays(

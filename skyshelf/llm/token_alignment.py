@@ -13,10 +13,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
@@ -26,9 +29,10 @@ from ..session import cut_lineage
 from . import byte_pairs, sentence_pieces
 from .documents import free_name, read_documents
 from .sentence_pieces import bytes_of
+from .words import slices
 
 #: Tokens of one side that are aligned at once, unless one document alone has more.
-SLICE_TOKENS = 1 << 20
+SLICE_TOKENS = 1 << 18
 #: Pairs whose counts are sent to all tasks, at most.
 FREQUENT = 1 << 20
 #: A pair is written as one number: the first id times this, plus the second id.
@@ -96,6 +100,30 @@ def align_lists(first: pa.ListArray, second: pa.ListArray, lengths: list[pa.Arra
     ]
 
 
+def aligned_columns(lists: list[pa.ListArray], tables: list[pa.LargeBinaryArray]) -> list[pa.Array]:
+    """The columns ``ADDED`` of all documents; 0 or empty where the two sides do not stand for the same bytes."""
+    alike = same_bytes(*(bytes_of(x, table) for x, table in zip(lists, tables)))
+    lengths = [pc.cast(pc.binary_length(table), pa.int64()) for table in tables]
+    found = align_lists(*(x.filter(alike) for x in lists), lengths)
+    # documents that have been left out take a NULL, which becomes 0 or empty
+    nothing = pa.scalar(None, pa.int64())
+    place = pc.if_else(alike, pc.subtract(pc.cumulative_sum(pc.cast(alike, pa.int64())), 1), nothing)
+    return [pc.coalesce(pc.take(c, place), pa.scalar(v, c.type)) for c, v in zip(found, [0, 0, "", 0, [], []])]
+
+
+def aligned_batches(
+    batches: Iterator[pa.RecordBatch], first: str, second: str, tables: list[pa.LargeBinaryArray]
+) -> Iterator[pa.RecordBatch]:
+    """Replace two columns of token ids by the columns ``ADDED``, some tokens at a time."""
+    for batch in (part for whole in batches for part in token_slices(whole, first)):
+        columns = aligned_columns([batch.column(name) for name in (first, second)], tables)
+        others = batch.drop_columns([first, second])
+        yield pa.RecordBatch.from_arrays(others.columns + columns, others.schema.names + ADDED)
+
+
+ADDED_TYPES = [LongType(), LongType(), StringType(), LongType(), ArrayType(LongType()), ArrayType(IntegerType())]
+
+
 def align(encoded: DataFrame, first: str, second: str, first_tokens: list[bytes], second_tokens: list[bytes]) -> DataFrame:
     """Align two columns of token ids; ``*_tokens`` has the bytes of each id.
 
@@ -108,21 +136,66 @@ def align(encoded: DataFrame, first: str, second: str, first_tokens: list[bytes]
     others = [f for f in encoded.schema.fields if f.name.lower() not in (*ADDED, first.lower(), second.lower())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [pa.array(tokens, pa.large_binary()) for tokens in shared.value]
-        lengths = [pc.cast(pc.binary_length(table), pa.int64()) for table in tables]
-        for batch in (part for whole in batches for part in token_slices(whole, first)):
-            lists = [batch.column(name) for name in (first, second)]
-            alike = same_bytes(*(bytes_of(x, table) for x, table in zip(lists, tables)))
-            found = align_lists(*(x.filter(alike) for x in lists), lengths)
-            # rows that have been left out take the place of a NULL, which becomes 0 or empty
-            place = pc.if_else(alike, pc.subtract(pc.cumulative_sum(pc.cast(alike, pa.int64())), 1), pa.scalar(None, pa.int64()))
-            rest = [0, 0, "", 0, [], []]
-            columns = [pc.coalesce(pc.take(c, place), pa.scalar(v, c.type)) for c, v in zip(found, rest)]
-            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in others] + columns, [f.name for f in others] + ADDED)
-
-    types = [LongType(), LongType(), StringType(), LongType(), ArrayType(LongType()), ArrayType(IntegerType())]
+        return aligned_batches(batches, first, second, [pa.array(tokens, pa.large_binary()) for tokens in shared.value])
+
     return encoded.select(*[f.name for f in others], first, second).mapInArrow(
-        run, StructType([*others, *map(StructField, ADDED, types)])
+        run, StructType([*others, *map(StructField, ADDED, ADDED_TYPES)])
+    )
+
+
+class ByteSide(dict):
+    """Byte-pair ids, as the bytes of 32-bit numbers, by piece of text; texts repeat most of their pieces."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        encoding = tiktoken.Encoding("ranks", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encode, self.pieces = encoding.encode_ordinary, regex.compile(byte_pairs.SPLIT_PATTERN).findall
+
+    def __missing__(self, piece: str) -> bytes:
+        found = np.array(self.encode(piece), np.int32).tobytes()
+        if len(piece) <= byte_pairs.LEAF_BYTES:
+            if len(self) >= byte_pairs.REMEMBERED:
+                self.clear()
+            self[piece] = found
+        return found
+
+
+@lru_cache(maxsize=1)
+def _sides(ranks: bytes, model: bytes) -> tuple[ByteSide, SentencePieceProcessor, list[pa.LargeBinaryArray]]:
+    """Both encoders and the bytes of their tokens; a worker keeps them for its next tasks."""
+    found, pieces = byte_pairs.read_ranks(ranks), SentencePieceProcessor(model_proto=model)
+    tokens = sorted(found, key=found.get), sentence_pieces.token_bytes(pieces)
+    return ByteSide(found), pieces, [pa.array(t, pa.large_binary()) for t in tokens]
+
+
+def align_texts(docs: DataFrame, rank_file: str, model_file: str, text: str = "text") -> DataFrame:
+    """Encode texts by byte pairs and by SentencePiece and align the two, as ``align`` does with ids that are stored.
+
+    The byte pairs are those of the text after a space, which SentencePiece adds by itself. Special tokens in a
+    text are plain text. NULL and empty texts, and those that SentencePiece changes, have no tokens here.
+    """
+    with open(rank_file, "rb") as ranks, open(model_file, "rb") as model:  # the size of a vocabulary is fixed
+        shared = docs.sparkSession.sparkContext.broadcast([ranks.read(), model.read()])
+    others = [f for f in docs.schema.fields if f.name.lower() not in (*ADDED, text.lower())]
+    first, second = free_name(docs, "first"), free_name(docs, "second")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        byte_side, piece_side, tables = _sides(*shared.value)
+
+        def encoded() -> Iterator[pa.RecordBatch]:
+            for batch in (part for whole in batches for part in slices(whole, text)):
+                texts = [t or "" for t in batch.column(text).to_pylist()]
+                ids = (b"".join(map(byte_side.__getitem__, byte_side.pieces(" " + t))) for t in texts)
+                lists = [[np.frombuffer(x, np.int32) for x in ids], piece_side.encode(texts, num_threads=1)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(f.name) for f in others] + [pa.array(x, pa.list_(pa.int32())) for x in lists],
+                    [f.name for f in others] + [first, second],
+                )
+
+        return aligned_batches(encoded(), first, second, tables)
+
+    return docs.select(*[f.name for f in others], text).mapInArrow(
+        run, StructType([*others, *map(StructField, ADDED, ADDED_TYPES)])
     )
 
 
@@ -200,21 +273,12 @@ def with_link_counts(aligned: DataFrame, most: int = FREQUENT) -> DataFrame:
 def document_alignment(spark: SparkSession, base_dir: str, rank_file: str | None = None, model_file: str | None = None) -> DataFrame:
     """Align the byte-pair and the SentencePiece tokens of every whole document.
 
-    The byte pairs are those of the text after a space, which SentencePiece adds by itself. Texts that SentencePiece
-    changes, empty and NULL texts have no tokens here. The two vocabularies default to those in the folder that
-    ``TOKENIZER_DIR`` names. ``groups_sha256`` is the digest of ``groups``, or empty without tokens.
+    The two vocabularies default to those in the folder that ``TOKENIZER_DIR`` names. ``groups_sha256`` is the
+    digest of ``groups``, or empty without tokens.
     """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE)
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.MODEL_FILE)
-    with open(rank_file, "rb") as file:
-        ranks = byte_pairs.read_ranks(file.read())
-    docs = read_documents(spark, base_dir).select("doc_id", "text", F.concat(F.lit(" "), "text").alias("spaced"))
-    encoded = byte_pairs.encode(docs, rank_file, "spaced", "first")
-    encoded = sentence_pieces.encode(encoded, model_file, "text", "second")
-    aligned = align(
-        encoded, "first", "second", sorted(ranks, key=ranks.get),
-        sentence_pieces.token_bytes(SentencePieceProcessor(model_file=model_file)),
-    )
+    aligned = align_texts(read_documents(spark, base_dir).select("doc_id", "text"), rank_file, model_file)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length(F.translate("groups", "0123456789,|", "")) + 1)
     stored = aligned.select("doc_id", "n_first", "n_second", n_groups.cast("long").alias("n_groups"), "n_links", digest, "pairs", "times")
