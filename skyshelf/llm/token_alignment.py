@@ -37,7 +37,7 @@ SLICE_TOKENS = 1 << 18
 FREQUENT = 1 << 20
 #: A pair is written as one number: the first id times this, plus the second id.
 BASE = 1 << 20
-ADDED = ["n_first", "n_second", "groups", "n_links", "pairs", "times"]
+ADDED = ["n_first", "n_second", "n_groups", "groups", "n_links", "pairs", "times"]
 
 
 def token_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -95,7 +95,7 @@ def align_lists(first: pa.ListArray, second: pa.ListArray, lengths: list[pa.Arra
     offsets = pa.array(np.searchsorted(pairs["document"].to_numpy(), np.arange(len(first) + 1)), pa.int32())
     lists = [pa.ListArray.from_arrays(offsets, pc.cast(pairs[c], t).combine_chunks()) for c, t in (("pair", pa.int64()), ("count_all", pa.int32()))]
     return [
-        pa.array(sizes[0], pa.int64()), pa.array(sizes[1], pa.int64()),
+        pa.array(sizes[0], pa.int64()), pa.array(sizes[1], pa.int64()), pa.array(np.diff(document_ends, prepend=0)),
         pc.cast(joined(groups, document_ends, ";"), pa.string()), pa.array(n_links, pa.int64()), *lists,
     ]
 
@@ -108,7 +108,7 @@ def aligned_columns(lists: list[pa.ListArray], tables: list[pa.LargeBinaryArray]
     # documents that have been left out take a NULL, which becomes 0 or empty
     nothing = pa.scalar(None, pa.int64())
     place = pc.if_else(alike, pc.subtract(pc.cumulative_sum(pc.cast(alike, pa.int64())), 1), nothing)
-    return [pc.coalesce(pc.take(c, place), pa.scalar(v, c.type)) for c, v in zip(found, [0, 0, "", 0, [], []])]
+    return [pc.coalesce(pc.take(c, place), pa.scalar(v, c.type)) for c, v in zip(found, [0, 0, 0, "", 0, [], []])]
 
 
 def aligned_batches(
@@ -121,14 +121,14 @@ def aligned_batches(
         yield pa.RecordBatch.from_arrays(others.columns + columns, others.schema.names + ADDED)
 
 
-ADDED_TYPES = [LongType(), LongType(), StringType(), LongType(), ArrayType(LongType()), ArrayType(IntegerType())]
+ADDED_TYPES = [LongType(), LongType(), LongType(), StringType(), LongType(), ArrayType(LongType()), ArrayType(IntegerType())]
 
 
 def align(encoded: DataFrame, first: str, second: str, first_tokens: list[bytes], second_tokens: list[bytes]) -> DataFrame:
     """Align two columns of token ids; ``*_tokens`` has the bytes of each id.
 
-    The two columns are replaced by ``n_first, n_second``, the numbers of tokens; ``groups``, like
-    ``1,2|7;3|8,9`` for the ids of either side; ``n_links``; and ``pairs`` and ``times``, each pair of linked ids
+    The two columns are replaced by ``n_first, n_second``, the numbers of tokens; ``n_groups`` and
+    ``groups``, like ``1,2|7;3|8,9`` for the ids of either side; ``n_links``; and ``pairs`` and ``times``, each pair of linked ids
     (see ``BASE``) once with how often it is linked. Where the ids are NULL or none, or the two sides stand for
     different bytes, these are 0 or empty. Other columns stay, unless they have one of these names.
     """
@@ -280,8 +280,7 @@ def document_alignment(spark: SparkSession, base_dir: str, rank_file: str | None
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], sentence_pieces.MODEL_FILE)
     aligned = align_texts(read_documents(spark, base_dir).select("doc_id", "text"), rank_file, model_file)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length(F.translate("groups", "0123456789,|", "")) + 1)
-    stored = aligned.select("doc_id", "n_first", "n_second", n_groups.cast("long").alias("n_groups"), "n_links", digest, "pairs", "times")
+    stored = aligned.select("doc_id", "n_first", "n_second", "n_groups", "n_links", digest, "pairs", "times")
     return with_link_counts(cut_lineage(stored, "aligned")).select(
         "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best",
         "count_sum", "groups_sha256",

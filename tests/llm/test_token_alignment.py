@@ -86,7 +86,7 @@ def test_other_columns_stay(spark):
     assert sorted(r.groups for r in aligned.collect()) == ["", "", "0,1|2", "2|0,1;0|0"]
     counted = token_alignment.with_link_counts(aligned.cache(), 0)
     assert sorted(map(tuple, counted.drop("groups").collect()), key=repr) == sorted(
-        [(1, "x", 2, 3, 3, 3, 3), (1, "x", 0, 0, 0, 0, 0), (None, None, 0, 0, 0, 0, 0), (2, "y", 2, 1, 2, 2, 2)], key=repr
+        [(1, "x", 2, 3, 2, 3, 3, 3), (1, "x", 0, 0, 0, 0, 0, 0), (None, None, 0, 0, 0, 0, 0, 0), (2, "y", 2, 1, 1, 2, 2, 2)], key=repr
     )
 
 
