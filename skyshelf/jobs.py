@@ -15,12 +15,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analyses, checks, diff, publish, views
+from .plans import analyses, checks, diff, placement, publish, views
 from .providers import aws, azure, fx, gcp, hetzner, oracle, ovh, stackit
 from .providers.aws_specs import retired_specs
 from .providers.oracle_shapes import shape_tables
 from .session import cut_lineage, scratch_dir, table_path
-from .sources import feeds, html_pages, sinks
+from .sources import choice, feeds, html_pages, price_list_lines, sinks
 from .sources.tables import read_bench_scores, read_catalog, read_table
 
 log = logging.getLogger(__name__)
@@ -128,6 +128,11 @@ def ssd_effective_bandwidth(spark, base_dir):
     return analyses.ssd_effective_bandwidth(_cat(spark, base_dir))
 
 
+def workload_placement(spark, base_dir):
+    """The cheapest comparable instance of each cloud for every workload, at its date and over all regions."""
+    return placement.place_workloads(read_table(spark, base_dir, "workloads"), _cat(spark, base_dir))
+
+
 def shape_price_comparison(spark, base_dir):
     return analyses.shape_price_comparison(_cat(spark, base_dir))
 
@@ -193,8 +198,19 @@ def export_result_csv(spark, base_dir, target: str | None = None):
 
 
 # Landed feed pages and documentation pages
-def _pages(spark, base_dir):
-    return feeds.read_feed_pages(spark, base_dir)
+def _pages(spark, base_dir, with_copies: bool = False):
+    """The landed feed pages; ``with_copies`` replaces scopes without a usable page by stored copies, if there are any."""
+    landed = feeds.read_feed_pages(spark, base_dir)
+    return choice.chosen_pages(landed, read_table(spark, base_dir, "source_copies")) if with_copies else landed
+
+
+def source_priority(spark, base_dir, report_target: str | None = None):
+    """The pages that provider builds should read. Writes a report of the source chosen for each scope."""
+    landed, copies = _pages(spark, base_dir), read_table(spark, base_dir, "source_copies")
+    chosen = cut_lineage(choice.best_pages(landed, copies), "chosen-pages")
+    choice.source_report(landed, copies, chosen).write.mode("overwrite").parquet(
+        report_target or scratch_dir(spark, "page-sources"))
+    return chosen
 
 
 def _docs(spark, base_dir):
@@ -235,9 +251,10 @@ def hetzner_offers(spark, base_dir):
     return hetzner.hetzner_offers(_pages(spark, base_dir))
 
 
-def build_hetzner_catalog(spark, base_dir, target: str | None = None, override: float = 0.0):
+def build_hetzner_catalog(spark, base_dir, target: str | None = None, override: float = 0.0,
+                          with_copies: bool = False):
     """Build Hetzner catalog rows, write them to the store and return them with their location."""
-    pages = _pages(spark, base_dir)
+    pages = _pages(spark, base_dir, with_copies)
     _report_unparsed(pages, "hetzner")
     stored = _write_provider(spark, hetzner.hetzner_catalog(pages, _written_rates(pages, override)),
                              "hetzner", target)
@@ -264,9 +281,10 @@ def ovh_currency_errors(spark, base_dir):
     return ovh.currency_errors(_pages(spark, base_dir))
 
 
-def build_ovh_catalog(spark, base_dir, target: str | None = None, strict: bool = False, override: float = 0.0):
+def build_ovh_catalog(spark, base_dir, target: str | None = None, strict: bool = False, override: float = 0.0,
+                      with_copies: bool = False):
     """Build OVH catalog rows and write them. Non-EUR catalog pages are reported; ``strict`` stops the job."""
-    pages = _pages(spark, base_dir)
+    pages = _pages(spark, base_dir, with_copies)
     ovh.check_currency(pages, strict)
     _report_unparsed(pages, "ovh")
     return _write_provider(spark, ovh.ovh_catalog(pages, _written_rates(pages, override)), "ovh", target)
@@ -277,10 +295,10 @@ def oracle_rates(spark, base_dir):
     return oracle.oracle_rates(_pages(spark, base_dir))
 
 
-def _oracle_inputs(spark, base_dir, shapes=None):
+def _oracle_inputs(spark, base_dir, shapes=None, with_copies: bool = False):
     """Shape tables, rates and scopes. Rates and scopes are joined by every shape kind, so they are
     checkpointed once (one row per part and snapshot, and per scope) instead of re-parsing the pages."""
-    pages = _pages(spark, base_dir)
+    pages = _pages(spark, base_dir, with_copies)
     return ((shapes or shape_tables(spark)), cut_lineage(oracle.oracle_rates(pages)),
             cut_lineage(oracle.oracle_scopes(pages)))
 
@@ -294,9 +312,10 @@ def oracle_flex_expansion(spark, base_dir, shapes=None):
     return oracle.flex_expansion(*_oracle_inputs(spark, base_dir, shapes))
 
 
-def build_oracle_catalog(spark, base_dir, shapes=None, target: str | None = None, strict: bool = True):
+def build_oracle_catalog(spark, base_dir, shapes=None, target: str | None = None, strict: bool = True,
+                         with_copies: bool = False):
     """Price the curated shapes, write them to the store and return the stored Oracle rows."""
-    rows = oracle.oracle_catalog(*_oracle_inputs(spark, base_dir, shapes), strict=strict)
+    rows = oracle.oracle_catalog(*_oracle_inputs(spark, base_dir, shapes, with_copies), strict=strict)
     return _write_provider(spark, rows, "oracle", target)
 
 
@@ -317,8 +336,9 @@ def stackit_family_cpu(spark, base_dir):
     return stackit.stackit_family_cpu(_docs(spark, base_dir))
 
 
-def build_stackit_catalog(spark, base_dir, target: str | None = None, override: float = 0.0):
-    pages = _pages(spark, base_dir)
+def build_stackit_catalog(spark, base_dir, target: str | None = None, override: float = 0.0,
+                          with_copies: bool = False):
+    pages = _pages(spark, base_dir, with_copies)
     _report_unparsed(pages, "stackit")
     rows = stackit.stackit_catalog(pages, _docs(spark, base_dir), _written_rates(pages, override))
     return _write_provider(spark, rows, "stackit", target)
@@ -374,10 +394,27 @@ def aws_storage_iops(spark, base_dir):
     return aws.storage_iops(_docs(spark, base_dir))
 
 
-def build_aws_catalog(spark, base_dir, target: str | None = None):
+def aws_reserved_savings(spark, base_dir):
+    return aws.reserved_savings(read_table(spark, base_dir, "price_products"), read_table(spark, base_dir, "price_terms"))
+
+
+def _aws_hardware(spark, base_dir):
+    return aws.hardware_records(_aws_prices(spark, base_dir), _specs(spark, base_dir), retired_specs(spark))
+
+
+def aws_hardware_coverage(spark, base_dir):
+    """Per scope, how many priced types got their specs from the API, the retired types or only the price list."""
+    return aws.hardware_coverage(_aws_hardware(spark, base_dir))
+
+
+def build_aws_catalog(spark, base_dir, target: str | None = None, with_copies: bool = False):
+    """Build AWS catalog rows and write them; where their hardware comes from goes to ``target`` with ``-aws-hardware``."""
+    target = target or scratch_dir(spark, "catalog-aws")
+    hardware = cut_lineage(_aws_hardware(spark, base_dir), "aws-hardware")
+    aws.hardware_coverage(hardware).write.mode("overwrite").parquet(f"{target.rstrip('/')}-aws-hardware")
     rows = aws.aws_catalog(read_table(spark, base_dir, "price_products"), read_table(spark, base_dir, "price_terms"),
-                           _specs(spark, base_dir), _pages(spark, base_dir), _docs(spark, base_dir),
-                           retired_specs(spark))
+                           _specs(spark, base_dir), _pages(spark, base_dir, with_copies), _docs(spark, base_dir),
+                           retired_specs(spark), hardware)
     return _write_provider(spark, rows, "aws", target)
 
 
@@ -390,6 +427,10 @@ def _billing_skus(spark, base_dir):
     return read_table(spark, base_dir, "billing_skus")
 
 
+def _billing_rates(spark, base_dir):
+    return read_table(spark, base_dir, "billing_rates")
+
+
 def gcp_machine_types(spark, base_dir):
     return gcp.machine_types(_machine_types(spark, base_dir))
 
@@ -407,12 +448,17 @@ def gcp_unit_rates(spark, base_dir):
 
 
 def gcp_instance_price(spark, base_dir):
-    priced = gcp.instance_prices(gcp.instance_specs(_machine_types(spark, base_dir)),
-                                 gcp.unit_rates(_billing_skus(spark, base_dir)))
+    priced = gcp.instance_prices(gcp.instance_specs(_machine_types(spark, base_dir)), _billing_skus(spark, base_dir))
     return priced.select("region", "snapshot_date", "instance", "family", "vcpus", "ram_gib", "storage_gb",
                          "accelerators", "accelerator_model", "price_hour")
 
 
+def gcp_purchase_options(spark, base_dir):
+    """Price of every machine type on demand, preemptible and under one- and three-year commitments."""
+    paid = gcp.purchase_options(gcp.instance_specs(_machine_types(spark, base_dir)), _billing_rates(spark, base_dir))
+    return paid.select("region", "snapshot_date", F.col("instance").alias("name"), "usage_type", "price_hour", "saving")
+
+
 def gcp_network_bandwidth(spark, base_dir):
     return gcp.network_bandwidth(_docs(spark, base_dir))
 
@@ -424,17 +470,18 @@ def gcp_tier1_fees(spark, base_dir):
 def gcp_tier1_variants(spark, base_dir, fee_region: str | None = None):
     docs = _docs(spark, base_dir)
     elements = gcp.written_page_elements(docs, "gcp")
-    priced = gcp.instance_prices(gcp.instance_specs(_machine_types(spark, base_dir)),
-                                 gcp.unit_rates(_billing_skus(spark, base_dir)))
+    priced = gcp.instance_prices(gcp.instance_specs(_machine_types(spark, base_dir)), _billing_skus(spark, base_dir))
     rows = gcp.tier1_variants(
         priced, gcp.network_bandwidth(docs, elements), gcp.tier1_fees(docs, elements), fee_region)
     return rows.select("region", "snapshot_date", "instance", "family", "vcpus", "price_hour", "net_gbitps",
                        "default_gbps")
 
 
-def build_gcp_catalog(spark, base_dir, target: str | None = None, fee_region: str | None = gcp.TIER1_REGION):
+def build_gcp_catalog(spark, base_dir, target: str | None = None, fee_region: str | None = None):
+    """Build GCP catalog rows from the complete rate lists and write them. Name the region the Tier_1 fees are
+    published for (``gcp.TIER1_REGION``) as ``fee_region`` to add '-tier1' rows there only."""
     rows = gcp.gcp_catalog(
-        _machine_types(spark, base_dir), _billing_skus(spark, base_dir), _docs(spark, base_dir), fee_region)
+        _machine_types(spark, base_dir), _billing_rates(spark, base_dir), _docs(spark, base_dir), fee_region)
     return _write_provider(spark, rows, "gcp", target)
 
 
@@ -489,6 +536,12 @@ def validate_feed_pages(spark, base_dir, quarantine_target: str | None = None):
     return statuses
 
 
+def price_list_ingest(spark, base_dir, target: str | None = None):
+    """Flat prices of downloaded price list files; tables of files, products and prices are written to ``target``."""
+    return price_list_lines.ingest_price_lists(
+        read_table(spark, base_dir, "price_list_lines"), target or scratch_dir(spark, "price-lists"))
+
+
 def landed_page_ingest(spark, base_dir, target: str | None = None, checkpoint: str | None = None):
     """Stream the landed feed pages into a current-version table per URL and return that table.
 
@@ -510,24 +563,25 @@ def landed_page_ingest(spark, base_dir, target: str | None = None, checkpoint: s
 
 # All providers
 def build_catalog(spark, base_dir, target: str | None = None, oracle_shapes=None, strict: bool = True,
-                  with_oracle: bool = True):
+                  with_oracle: bool = True, with_copies: bool = False):
     """Build all providers into one catalog store, check its keys and publish the named views over it.
 
     The coverage report of the store is written beside it, to ``target`` with ``-coverage`` added. Without
-    ``with_oracle``, Oracle's rows are left as they are: for price lists that lack its part numbers.
+    ``with_oracle``, Oracle's rows are left as they are: for price lists that lack its part numbers. ``with_copies``
+    falls back to stored copies of pages where no landed one is usable.
 
     Each provider's build replaces only its own scopes in ``target``, so the
     providers can also be rebuilt one at a time. Returns the whole store.
     """
     target = target or scratch_dir(spark, "catalog")
-    build_aws_catalog(spark, base_dir, target)
+    build_aws_catalog(spark, base_dir, target, with_copies)
     build_gcp_catalog(spark, base_dir, target)
     build_azure_catalog(spark, base_dir, target)
-    build_stackit_catalog(spark, base_dir, target)
-    build_ovh_catalog(spark, base_dir, target, strict=False)
-    build_hetzner_catalog(spark, base_dir, target)
+    build_stackit_catalog(spark, base_dir, target, with_copies=with_copies)
+    build_ovh_catalog(spark, base_dir, target, strict=False, with_copies=with_copies)
+    build_hetzner_catalog(spark, base_dir, target, with_copies=with_copies)
     if with_oracle:
-        build_oracle_catalog(spark, base_dir, shapes=oracle_shapes, target=target, strict=strict)
+        build_oracle_catalog(spark, base_dir, shapes=oracle_shapes, target=target, strict=strict, with_copies=with_copies)
     stored = sinks.read_catalog_store(spark, target)
     checks.require_consistent_keys(stored)
     publish.store_coverage(stored, target)

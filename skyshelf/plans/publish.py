@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..schema import CATALOG_COLUMNS, CLOUDS, SCOPE, SLICE_COLUMNS
+from ..schema import CATALOG_COLUMNS, CLOUDS, SCOPE, SLICE_COLUMNS, STORED_COLUMNS
 from ..sources.sinks import read_catalog_store, warn_duplicate_columns, with_comments, write_catalog
 from . import views
 from .checks import catalog_coverage_report, require_consistent_keys
@@ -14,32 +14,29 @@ VIEW_NAMES = ["instances", "instances_family", "instances_accel", "instances_sha
 
 
 def named_views(catalog: DataFrame) -> dict[str, DataFrame]:
-    """The five published views over a catalog, each led by its cloud column.
+    """The five published views over a catalog, each led by cloud, region and snapshot date.
 
-    The comparable and family views hold the 22 slice columns, the others the
-    27 catalog columns. Region and snapshot date are not view columns; the
-    scoped table itself is registered as ``instance_catalog`` beside them.
+    The comparable and family views then hold the 22 slice columns, the accelerated and shared ones the 27 catalog
+    columns, and the view of all rows these 27 and the shared-family flag.
     """
-    slice_cols = ["cloud", *SLICE_COLUMNS]
-    full_cols = ["cloud", *CATALOG_COLUMNS]
     return {
-        "instances": with_comments(views.comparable_instances(catalog).select(*slice_cols)),
-        "instances_family": with_comments(views.family_representatives(catalog).select(*slice_cols)),
-        "instances_accel": with_comments(views.accelerated_instances(catalog).select(*full_cols)),
-        "instances_shared": with_comments(views.shared_instances(catalog).select(*full_cols)),
-        "instances_all": with_comments(catalog.select(*full_cols)),
+        "instances": with_comments(views.comparable_instances(catalog)),
+        "instances_family": with_comments(views.family_representatives(catalog)),
+        "instances_accel": with_comments(views.accelerated_instances(catalog)),
+        "instances_shared": with_comments(views.shared_instances(catalog)),
+        "instances_all": with_comments(catalog.select(*STORED_COLUMNS)),
     }
 
 
 def register_views(catalog: DataFrame, per_cloud: bool = True) -> dict[str, DataFrame]:
-    """Register the named views and the scoped ``instance_catalog`` table as temporary views.
+    """Register the named views as temporary views, the one of all rows also as ``instance_catalog``.
 
     With ``per_cloud``, each cloud name is also a view of that cloud's comparable slice (22 columns).
     """
     found = named_views(catalog)
     for name, df in found.items():
         df.createOrReplaceTempView(name)
-    with_comments(catalog).createOrReplaceTempView("instance_catalog")
+    found["instances_all"].createOrReplaceTempView("instance_catalog")
     if per_cloud:
         for cloud in CLOUDS:
             views.comparable_rows(catalog).where(F.col("cloud") == cloud).select(*SLICE_COLUMNS) \
@@ -79,8 +76,7 @@ def publish_catalog(rows: DataFrame, path: str) -> DataFrame:
     write_catalog(rows, path)
     stored = read_catalog_store(rows.sparkSession, path)
     store_coverage(stored, path)
-    register_views(stored)
-    return stored
+    return register_views(stored)["instances_all"]
 
 
 # The published all-rows view in plain SQL over the stored catalog table: every distinct input row.

@@ -9,7 +9,7 @@ with a partial ``max_by``. All later steps run on one row per instance type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_up
@@ -21,6 +21,7 @@ from .common import last_per_key, to_catalog
 SCOPE = ["region_code", "snapshot_date"]
 TYPE_KEY = SCOPE + ["instance_type"]
 
+HOURS_PER_YEAR = 8760
 COMPUTE_FAMILIES = ["Compute Instance", "Compute Instance (bare metal)"]
 # Price-list attribute values of a Linux, shared-tenancy, on-demand product.
 LINUX_ON_DEMAND = {
@@ -290,11 +291,52 @@ def retired_spec_fallback(prices: DataFrame, specs: DataFrame, retired: DataFram
     return hardware_records(prices, specs, retired).select(*TYPE_KEY, "hardware_source", *HARDWARE)
 
 
+def hardware_coverage(records: DataFrame) -> DataFrame:
+    """Per scope, how many priced types have their hardware from each source, and which ones not from the API."""
+    source = F.col("hardware_source")
+    count = lambda name: F.count_if(source == name).alias(name)
+    types = lambda name: F.array_sort(F.collect_set(F.when(source == name, F.col("instance_type")))).alias(f"{name}_types")
+    return records.groupBy(*SCOPE).agg(
+        F.count("*").alias("priced"), *map(count, ["api", "retired", "price_list"]), *map(types, ["retired", "price_list"]))
+
+
+def reserved_savings(products: DataFrame, terms: DataFrame) -> DataFrame:
+    """What each reserved offer costs per hour, spread over its years, and saves against the on-demand price.
+
+    An offer's hourly and upfront parts are separate rows of the price list. They are put together in one grouped
+    pass, which also finds the on-demand price of the SKU; each part is that of its last row with a price. Offers
+    without a price, a length in years or an on-demand price are left out.
+    """
+    sku = [*SCOPE, "sku"]
+    usd = F.trim("price_per_unit.USD").try_cast("double")
+    priced = F.col("price_per_unit.USD").isNotNull()
+    reserved, on_demand = F.col("term_type") == "Reserved", F.col("term_type") == "OnDemand"
+    rows = terms.where((on_demand & priced) | (reserved & F.col("offer_term_code").isNotNull())).select(
+        *sku, "file_pos", "unit", usd.alias("usd"), priced.alias("priced"), reserved.alias("reserved"),
+        # all on-demand rows of a SKU are one group, whatever their offer
+        F.when(reserved, F.col("offer_term_code")).alias("offer_term_code"),
+        F.regexp_extract("description", "([0-9]+) year term", 1).try_cast("long").alias("years"))
+    last = lambda value, rule: F.max_by(value, F.when(rule, F.col("file_pos")))
+    offers = rows.groupBy(*sku, "reserved", "offer_term_code").agg(
+        last("usd", F.col("priced")).alias("usd"), last("usd", F.col("priced") & (F.col("unit") == "Hrs")).alias("hourly"),
+        last("usd", F.col("priced") & (F.col("unit") == "Quantity")).alias("upfront"),
+        last("years", F.col("years").isNotNull()).alias("years"))
+    # a SKU has a dozen offers or so
+    on_demand_hour = F.max(F.when(~F.col("reserved"), F.col("usd"))).over(Window.partitionBy(*sku))
+    offers = offers.withColumn("on_demand_hour", on_demand_hour).where(
+        F.col("reserved") & F.coalesce("hourly", "upfront").isNotNull() & (F.col("years") > 0)
+        & F.col("on_demand_hour").isNotNull())
+    hour = F.coalesce("hourly", F.lit(0.0)) + F.coalesce("upfront", F.lit(0.0)) / (HOURS_PER_YEAR * F.col("years"))
+    described = last_per_key(products.select(*sku, "file_pos", "instance_type", "operating_system"), sku, ["file_pos"])
+    return offers.withColumn("reserved_hour", hour).join(described, sku, "left").select(
+        *sku, "offer_term_code", "instance_type", "operating_system", "years", "on_demand_hour", "reserved_hour",
+        (1 - F.try_divide(F.col("reserved_hour"), F.nullif(F.col("on_demand_hour"), F.lit(0.0)))).alias("saving"))
+
+
 def aws_catalog(products: DataFrame, terms: DataFrame, specs: DataFrame, pages: DataFrame, doc_pages: DataFrame,
-                retired: DataFrame) -> DataFrame:
-    """One catalog row per priced instance type and scope."""
-    prices = on_demand_prices(products, terms)
-    hw = hardware_records(prices, specs, retired)
+                retired: DataFrame, hardware: DataFrame | None = None) -> DataFrame:
+    """One catalog row per priced instance type and scope. ``hardware`` takes ``hardware_records`` that exist already."""
+    hw = hardware or hardware_records(on_demand_prices(products, terms), specs, retired)
     years = release_years(pages)
     iops = storage_iops(doc_pages).withColumnRenamed("instance", "instance_type")
     rows = hw.join(years, ["snapshot_date", "instance_type"], "left").join(

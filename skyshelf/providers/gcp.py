@@ -11,13 +11,20 @@ bandwidth, then the greatest vCPU threshold not above the type's vCPUs).
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, write_report
 from ..sources.html_pages import written_page_elements
 from .common import first_per_key, last_per_key, to_catalog
 
+log = logging.getLogger(__name__)
+
+#: Ways of paying for a machine type.
+USAGE_TYPES = ["OnDemand", "Preemptible", "Commit1Yr", "Commit3Yr"]
 SHARED_CORE_SIZES = ["nano", "micro", "small", "medium", "large"]
 DEPRECATED_STATES = ["DEPRECATED", "OBSOLETE", "DELETED"]
 
@@ -206,13 +213,13 @@ def _group_key(group: Column) -> Column:
     return F.coalesce(_lookup(g, LEGACY_GROUPS), F.nullif(F.upper(F.substring_index(g, " ", 1)), F.lit("")))
 
 
-def unit_rates(skus: DataFrame) -> DataFrame:
-    """On-demand hourly rates per (region, snapshot_date, kind, key); kind is core, ram, ssd or gpu."""
+def _listed_rates(skus: DataFrame, usage_types: list[str]) -> DataFrame:
+    """Each hourly rate in each region it holds in, with its usage type, kind (core, ram, ssd or gpu) and key."""
     low = F.lower(F.col("description"))
     skip = F.lit(False)
     for phrase in PRICE_SKIP:
         skip = skip | low.contains(phrase)
-    kept = skus.where((F.col("category.usage_type") == "OnDemand") & ~skip)
+    kept = skus.where(F.col("category.usage_type").isin(*usage_types) & ~skip)
     last_info = F.try_element_at(F.col("pricing_info"), F.lit(-1))
     tier = F.get(last_info["tiered_rates"], 0)
     rate = F.when(tier["currency_code"] == "USD",
@@ -231,9 +238,14 @@ def unit_rates(skus: DataFrame) -> DataFrame:
            .when(F.col("category.resource_group") == "GPU", base)
            .when(compute & is_ssd, _group_key(ssd_group))
            .when(compute & (res_match != ""), _group_key(res_group)))
-    rows = kept.select(F.explode("service_regions").alias("region"), "snapshot_date", "pos",
+    rows = kept.select(F.explode("service_regions").alias("region"), "snapshot_date", "pos", "category.usage_type",
                        kind.alias("kind"), key.alias("key"), rate.alias("rate"))
-    rows = rows.where(F.col("kind").isNotNull() & F.col("key").isNotNull() & F.col("rate").isNotNull())
+    return rows.where(F.col("kind").isNotNull() & F.col("key").isNotNull() & F.col("rate").isNotNull())
+
+
+def unit_rates(skus: DataFrame) -> DataFrame:
+    """On-demand hourly rates per (region, snapshot_date, kind, key); kind is core, ram, ssd or gpu."""
+    rows = _listed_rates(skus, ["OnDemand"]).drop("usage_type")
     return last_per_key(rows, ["region", "snapshot_date", "kind", "key"], ["pos"]).select(
         "region", "snapshot_date", "kind", "key", "rate")
 
@@ -339,25 +351,47 @@ def instance_specs(types: DataFrame) -> DataFrame:
     return out.withColumn("cores", cores.cast("long"))
 
 
-def instance_prices(specs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add price_hour: core x vCPUs + RAM x GiB (+ local SSD per GiB-month / 730) (+ GPUs x rate)."""
+def _price(rate: Callable[[str, Column], Column]) -> Column:
+    """Core x vCPUs + RAM x GiB (+ local SSD per GiB-month / 730) (+ GPUs x rate); NULL if core, RAM or GPU has no rate."""
     series = F.upper(F.col("series"))
     series = F.coalesce(_lookup(series, SERIES_KEY_ALIAS), series)
-    # One row per region and snapshot: the rates of its series and GPUs, a few hundred at most.
+    base = rate("core", series) * F.col("vcpus") + rate("ram", series) * F.col("ram_gib")
+    ssd_rate = F.coalesce(rate("ssd", series), rate("ssd", F.lit("_default")))
+    ssd = F.coalesce(F.col("storage_gb") * ssd_rate / HOURS_PER_MONTH, F.lit(0.0))
+    named = F.lower(F.concat(F.translate("accelerator_type", "-", " "), F.lit(" gpu")))
+    gpu_rate = F.coalesce(rate("gpu", named), rate("gpu", F.lower(_lookup(F.col("accelerator_type"), GPU_SKU))))
+    return base + ssd + F.when(F.col("accelerators") > 0, F.col("accelerators") * gpu_rate).otherwise(0.0)
+
+
+def purchase_options(specs: DataFrame, skus: DataFrame) -> DataFrame:
+    """``specs`` once per way of paying that has a core and a RAM rate: ``usage_type``, ``price_hour`` and ``saving``.
+
+    ``saving`` is what part of the on-demand price is saved, NULL without one or if that is 0.
+    """
+    key = F.when(F.col("kind") == "gpu", F.lower("key")).otherwise(F.col("key"))
     scope = ["region", "snapshot_date"]
-    entries = F.collect_list(F.struct(F.concat_ws(":", "kind", "key"), "rate"))
-    j = specs.join(rates.groupBy(*scope).agg(F.map_from_entries(entries).alias("_rates")), scope, "left")
+    rates = last_per_key(_listed_rates(skus, USAGE_TYPES).withColumn("key", key), [*scope, "usage_type", "kind", "key"], ["pos"])
+    # One row per region and snapshot: the rates of its series and GPUs, some hundreds at most.
+    entries = F.collect_list(F.struct(F.concat_ws(":", "usage_type", "kind", "key"), "rate"))
+    j = specs.join(rates.groupBy(*scope).agg(F.map_from_entries(entries).alias("_rates")), scope)
+    j = j.withColumn("usage_type", F.explode(F.array(*map(F.lit, USAGE_TYPES))))
 
-    def rate(kind: str, key: Column) -> Column:
-        return F.try_element_at(F.col("_rates"), F.concat(F.lit(f"{kind}:"), key))
+    def rate_of(usage: Column) -> Callable[[str, Column], Column]:
+        return lambda kind, key: F.try_element_at(F.col("_rates"), F.concat(usage, F.lit(f":{kind}:"), key))
 
-    base = rate("core", series) * F.col("vcpus") + rate("ram", series) * F.col("ram_gib")
-    ssd_rate = F.coalesce(rate("ssd", series), rate("ssd", F.lit("_default")))
-    with_ssd = F.when((F.coalesce(F.col("storage_gb"), F.lit(0)) > 0) & ssd_rate.isNotNull() & (ssd_rate != 0),
-                      base + F.col("storage_gb") * ssd_rate / HOURS_PER_MONTH).otherwise(base)
-    gpu_rate = rate("gpu", _lookup(F.col("accelerator_type"), GPU_SKU))
-    price = F.when(F.col("accelerators") > 0, with_ssd + F.col("accelerators") * gpu_rate).otherwise(with_ssd)
-    return j.withColumn("price_hour", price).drop("_rates")
+    series = F.upper(F.col("series"))
+    series = F.coalesce(_lookup(series, SERIES_KEY_ALIAS), series)
+    offered = [rate_of(F.col("usage_type"))(kind, series).isNotNull() for kind in ("core", "ram")]
+    rows = j.where(offered[0] & offered[1]).withColumns({
+        "price_hour": _price(rate_of(F.col("usage_type"))), "_on_demand": _price(rate_of(F.lit("OnDemand")))})
+    saving = 1 - F.try_divide(F.col("price_hour"), F.nullif(F.col("_on_demand"), F.lit(0.0)))
+    return rows.withColumn("saving", saving).drop("_rates", "_on_demand")
+
+
+def instance_prices(specs: DataFrame, skus: DataFrame) -> DataFrame:
+    """Add the on-demand ``price_hour`` to each type; NULL where a needed rate is missing."""
+    paid = purchase_options(specs, skus).where("usage_type = 'OnDemand'").select("region", "snapshot_date", "instance", "price_hour")
+    return specs.join(paid, ["region", "snapshot_date", "instance"], "left")
 
 
 def tier1_variants(priced: DataFrame, network: DataFrame, fees: DataFrame, fee_region: str | None = None) -> DataFrame:
@@ -386,17 +420,36 @@ def tier1_variants(priced: DataFrame, network: DataFrame, fees: DataFrame, fee_r
         F.col("default_gbps"), F.col("tier1_gbps"))
 
 
-def gcp_catalog(types: DataFrame, skus: DataFrame, doc_pages: DataFrame, fee_region: str | None = TIER1_REGION) -> DataFrame:
-    """Catalog rows per (region, snapshot) including priced '-tier1' variants in ``fee_region``."""
-    # Rates, priced types, docs elements and the network table are each read several times
+def report_gaps(base: DataFrame, tier1: DataFrame, fee_region: str | None = None) -> DataFrame:
+    """Write and return types without a price and Tier_1 types without a fee; log how many there are."""
+    key = ["region", "snapshot_date", "instance"]
+    faster = (F.col("tier1_gbps") > F.coalesce("default_gbps", F.lit(0.0))) & F.col("price_hour").isNotNull()
+    if fee_region is not None:
+        faster &= F.col("region") == fee_region
+    with_fee = tier1.select("region", "snapshot_date", F.regexp_replace("instance", "-tier1$", "").alias("instance"))
+    gaps = base.where(F.col("price_hour").isNull()).select(*key, F.lit("price").alias("missing")).union(
+        base.where(faster).join(with_fee, key, "left_anti").select(*key, F.lit("Tier_1 fee").alias("missing")))
+    rows, path, count = write_report(gaps, "gcp-gaps")
+    if count:
+        log.warning("gcp: %d types lack a price or a Tier_1 fee, all listed in %s", count, path)
+    return rows
+
+
+def gcp_catalog(types: DataFrame, skus: DataFrame, doc_pages: DataFrame, fee_region: str | None = None) -> DataFrame:
+    """Catalog rows per (region, snapshot) including priced '-tier1' variants in ``fee_region``, by default in all.
+
+    Types without a price, and types with a Tier_1 bandwidth but no fee for it, are listed in a report.
+    """
+    # Priced types, docs elements and the network table are each read several times
     # below; each is computed once and written under the checkpoint folder.
-    rates = cut_lineage(unit_rates(skus), "gcp-unit-rates")
-    priced = cut_lineage(instance_prices(instance_specs(types), rates), "gcp-priced-types")
+    priced = cut_lineage(instance_prices(instance_specs(types), skus), "gcp-priced-types")
     elements = written_page_elements(doc_pages, "gcp")
     network = cut_lineage(network_bandwidth(doc_pages, elements), "gcp-network")
     base = priced.join(network.withColumnRenamed("machine_type", "instance"), ["snapshot_date", "instance"], "left") \
         .withColumn("net_gbitps", F.col("default_gbps"))
     tier1 = tier1_variants(priced, network, tier1_fees(doc_pages, elements), fee_region)
+    tier1 = cut_lineage(tier1, "gcp-tier1")
+    report_gaps(base, tier1, fee_region)
     rows = base.unionByName(tier1).withColumn("net_peak_gbitps", F.col("net_gbitps"))
     return to_catalog(rows, "gcp")
 

@@ -11,7 +11,7 @@ from .feeds import FEED_LAYOUTS
 STATUS_COLUMNS = ["page_id", "provider", "snapshot_date", "status", "records"]
 
 
-def _record_count() -> Column:
+def record_count() -> Column:
     """Length of the provider's record array, or NULL when the body does not fit its schema."""
     out = None
     for provider, (_, schema, array_field) in FEED_LAYOUTS.items():
@@ -40,7 +40,7 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     is shuffled or sorted.
     """
     checked = pages.select("page_id", "provider", "url", "snapshot_date", "fetched_at",
-                           F.sha2(F.col("body"), 256).alias("digest"), _record_count().alias("records"),
+                           F.sha2(F.col("body"), 256).alias("digest"), record_count().alias("records"),
                            _currency().alias("currency"))
     firsts = checked.groupBy("provider", "url", "digest").agg(
         F.min(F.struct("fetched_at", "page_id")).alias("first"))
