@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import round_half_up
 from ..operators.fitting import first_fitting, in_order, useful_offers
 from ..schema import SCOPE
+from ..session import cut_lineage
 from . import views
 
 HOURS_PER_MONTH = 730
@@ -37,14 +38,17 @@ def place_workloads(workloads: DataFrame, catalog: DataFrame) -> DataFrame:
     priced = views.comparable_instances(catalog).where(F.col("price_hour") > 0).select(
         *SCOPE, "instance", "price_hour", *NEEDS, F.lower("arch").alias("arch"))
     offers = useful_offers(priced, SCOPE, ORDER, ["arch"], NEEDS)
-    days = workloads.select(F.col("as_of").alias("day")).distinct()
-    daily = offers.join(valid_days(catalog, days), SCOPE)
-    daily = in_order(useful_offers(daily, ["day", "cloud"], ORDER, ["arch"], NEEDS), ["day", "cloud"], ORDER)
+    valid = cut_lineage(valid_days(catalog, workloads.select(F.col("as_of").alias("day")).distinct()), "valid-snapshots")
+    # the snapshots valid in a cloud change when its next one begins, so days with the same latest one share their offers
+    periods = valid.groupBy("day", "cloud").agg(F.max("snapshot_date").alias("period"))
+    first_days = periods.groupBy("cloud", "period").agg(F.min("day").alias("day"))
+    offers = offers.join(valid.join(first_days, ["day", "cloud"]).drop("day"), SCOPE)
+    offers = in_order(useful_offers(offers, ["cloud", "period"], ORDER, ["arch"], NEEDS), ["cloud", "period"], ORDER)
     some = lambda need: F.when(F.col(need) != 0, F.col(need))
     needs = {"vcpus": F.col("vcpus"), "ram_gib": F.col("ram_gib"), "storage_gb": some("storage_gb"), "net_gbitps": some("net_gbitps")}
     arch = F.lower("arch")
     suited = F.filter("offers", lambda offer: arch.isNull() | (offer["arch"] == arch))
-    found = workloads.join(daily, F.col("as_of") == F.col("day")).select(
+    found = workloads.join(periods, F.col("as_of") == F.col("day")).join(offers, ["cloud", "period"]).select(
         "workload_id", "cloud", first_fitting(suited, needs).alias("offer")).where(F.col("offer").isNotNull())
     return found.select(
         "workload_id", "cloud", "offer.region", "offer.snapshot_date", "offer.instance", "offer.price_hour",
