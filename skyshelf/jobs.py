@@ -11,11 +11,12 @@ tables to them.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analyses, checks, diff, placement, publish, views
+from .plans import analyses, checks, diff, placement, publish, refresh, views
 from .providers import aws, azure, fx, gcp, hetzner, oracle, ovh, stackit
 from .providers.aws_specs import retired_specs
 from .providers.oracle_shapes import shape_tables
@@ -587,3 +588,40 @@ def build_catalog(spark, base_dir, target: str | None = None, oracle_shapes=None
     publish.store_coverage(stored, target)
     publish.register_views(stored)
     return stored
+
+
+def refresh_catalog(spark, base_dir, target: str, now: datetime | None = None, oracle_shapes=None, with_oracle: bool = True):
+    """Build again what the pages landed since the last refresh changed, and return the changed scopes.
+
+    Covers the providers whose pages are landed price lists. ``target`` with ``-inputs`` remembers what each scope was
+    built from. It is written last: after a stop the same scopes are built once more, with the same result.
+    """
+    now = now or datetime.now(timezone.utc)
+    pages = _pages(spark, base_dir)
+    inputs = cut_lineage(refresh.current_inputs(pages, now), "scope-inputs")
+    store = f"{target.rstrip('/')}-inputs"
+    changed = cut_lineage(refresh.changed_scopes(inputs, sinks.read_latest_version(spark, store)), "changed-scopes")
+    providers = {r.provider for r in changed.select("provider").distinct().collect()}
+    if providers:
+        pages = cut_lineage(refresh.pages_to_build(pages, changed, now), "pages-to-build")
+        rates = _written_rates(pages)
+        builds = {
+            "stackit": lambda: stackit.stackit_catalog(pages, _docs(spark, base_dir), rates),
+            "ovh": lambda: ovh.ovh_catalog(pages, rates),
+            "hetzner": lambda: hetzner.hetzner_catalog(pages, rates),
+            "oracle": lambda: oracle.oracle_catalog(
+                oracle_shapes or shape_tables(spark), cut_lineage(oracle.oracle_rates(pages)), cut_lineage(oracle.oracle_scopes(pages))),
+        }
+        for provider in sorted(providers - (set() if with_oracle else {"oracle"})):
+            sinks.write_catalog(builds[provider](), target)
+        sinks.write_version(inputs, store)
+    return changed.drop("input")
+
+
+def incremental_catalog_build(spark, base_dir, target: str | None = None):
+    """Which scopes each monthly build had to build since the first page landed; the catalog is then brought up to date.
+
+    Oracle's rows are left out of the catalog here: its landed price lists must have all curated part numbers.
+    """
+    refresh_catalog(spark, base_dir, target or scratch_dir(spark, "refreshed-catalog"), with_oracle=False)
+    return refresh.monthly_builds(_pages(spark, base_dir))
