@@ -76,7 +76,7 @@ def with_next(docs: DataFrame, ranges: int) -> DataFrame:
     shares = [k / ranges for k in range(1, ranges)]
     found = ids.approxQuantile("id", shares, 0.1 / ranges) if shares else []
     highest = ids.agg(F.max("id")).first()[0]
-    bounds = np.unique(np.array([*found, 0.0 if highest is None else highest]))
+    bounds = np.unique(np.array([*found, -np.inf if highest is None else highest]))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
