@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,34 @@ from skyshelf.session import cut_lineage
 ALIKE_PERCENT = 80
 
 
+#: The columns that stages read. Any others pass through a stage as one, so that no name of theirs can clash.
+READ = ["doc_id", "text", "lang", "source", "n_chars"]
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """Let a stage keep all other columns of the documents unchanged. Only one named like a column that it adds is replaced."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in READ]
+        if not others:
+            return stage(spark, docs, base_dir)
+        left = stage(spark, docs.select(*READ, F.struct(*others).alias("other_columns")), base_dir)
+        added = [c for c in left.columns if c not in (*READ, "other_columns")]
+        own = [c for c in docs.columns if c not in added and (c in others or c in left.columns)]
+        return left.select(*[F.col("other_columns")[c].alias(c) if c in others else F.col(c) for c in own], *added)
+
+    return run
+
+
+@keeping_columns
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return quality.judge(docs).where("kept").select(docs.columns)
 
 
+@keeping_columns
 def new_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without lines that occur earlier; one of which nothing is left goes."""
     left = line_runs.without_later_runs(docs)
@@ -27,6 +52,7 @@ def new_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@keeping_columns
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id; of repeated rows, one."""
     kept = near_duplicates.near_duplicate_groups(docs, percent=ALIKE_PERCENT).where("kept").groupBy("doc_id", F.col("_text").alias("_key")).count()
@@ -35,11 +61,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     return once.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
+@keeping_columns
 def mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents drawn so that sources, languages and topics have their target shares."""
     return mixing.sample(docs).where("sampled").select(docs.columns)
 
 
+@keeping_columns
 def tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as token ids, with digests by which a reader can check them."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE)
