@@ -11,12 +11,12 @@ tables to them.
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analyses, checks, diff, placement, publish, refresh, views
+from .plans import analyses, checks, diff, placement, publish, refresh, usage, views
 from .providers import aws, azure, fx, gcp, hetzner, oracle, ovh, stackit
 from .providers.aws_specs import retired_specs
 from .providers.oracle_shapes import shape_tables
@@ -134,6 +134,16 @@ def workload_placement(spark, base_dir):
     return placement.place_workloads(read_table(spark, base_dir, "workloads"), _cat(spark, base_dir))
 
 
+def usage_cost_by_month(spark, base_dir):
+    """The monthly bill for recorded use, at the catalog price in force at each moment."""
+    return usage.usage_cost_by_month(read_table(spark, base_dir, "usage_records"), _cat(spark, base_dir))
+
+
+def reservation_plan(spark, base_dir, begin: date = date(2026, 1, 1), end: date = date(2027, 1, 1), share: float = 0.6):
+    """How many instances of each type to reserve for a period, given how many ran at every moment of it."""
+    return usage.reservation_plan(read_table(spark, base_dir, "usage_records"), begin, end, share)
+
+
 def shape_price_comparison(spark, base_dir):
     return analyses.shape_price_comparison(_cat(spark, base_dir))
 
