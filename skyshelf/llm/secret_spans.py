@@ -9,6 +9,8 @@ finds is false.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,18 +24,34 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 LEAST_VALUE = 12
 #: Strings that the tests look at.
-UNBROKEN = r"[A-Za-z0-9+/_=-]{20,}"
+UNBROKEN = r"[A-Za-z0-9+/_=\uE000-]{20,}"
+#: Stands for the characters of a known form; a text's own such characters are taken out before.
+MASK = "\uE000"
+#: Matches whose places are summed up at once.
+RUN = 128
 FALSE_FINDS = 0.001
 KINDS = ["assign", "access", "hex", "random"]
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """The matches of a pattern as structs of ``start``, ``end`` and ``hit``, leftmost first, none overlapping.
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once although it is used several times or inside a loop."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def cut_at(text: Column, pattern: str) -> Column:
+    """The matches of a pattern, leftmost first, none overlapping, each after the text before it: ``0`` and ``1``."""
+    between, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.filter(F.arrays_zip(between.alias("0"), hits.alias("1")), lambda p: p["1"].isNotNull())
 
-    Splitting at the pattern gives the text between the matches, so the lengths of both add up to places.
+
+def with_places(pairs: Column) -> Column:
+    """Structs of ``start``, ``end`` and ``hit`` for the matches that ``cut_at`` gives.
+
+    Places are running sums of lengths. Adding to an array copies it, so they are taken in runs of ``RUN`` matches,
+    each from where the runs before it end.
     """
     empty = F.expr("cast(array() as array<struct<start:int,end:int,hit:string>>)")
-    between, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    length = lambda pair: F.length(pair["0"]) + F.length(pair["1"])
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["0"])
@@ -41,9 +59,39 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["1"].alias("hit"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.filter(F.arrays_zip(between.alias("0"), hits.alias("1")), lambda p: p["1"].isNotNull())
-    found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+    def next_run(state: Column, size: Column) -> Column:
+        return F.struct((state["at"] + size).alias("at"), F.concat(state["begins"], F.array(state["at"])).alias("begins"))
+
+    def place(runs: Column) -> Column:
+        sizes = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda total, pair: total + length(pair)))
+        start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("begins"))
+        begins = F.aggregate(sizes, start, next_run, lambda state: state["begins"])
+        return F.flatten(F.transform(F.arrays_zip(runs.alias("run"), begins.alias("begin")), lambda r: F.aggregate(
+            r["run"], F.struct(r["begin"].alias("at"), empty.alias("spans")), add, lambda state: state["spans"])))
+
+    last = lambda all_pairs: F.floor((F.greatest(F.size(all_pairs), F.lit(1)) - 1) / RUN).cast("int")
+    runs = lambda all_pairs: F.transform(F.sequence(F.lit(0), last(all_pairs)), lambda k: F.slice(all_pairs, k * RUN + 1, RUN))
+    return bound(pairs, lambda all_pairs: bound(runs(all_pairs), place))
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """The matches of a pattern as structs of ``start``, ``end`` and ``hit``, leftmost first, none overlapping."""
+    empty = F.expr("cast(array() as array<struct<start:int,end:int,hit:string>>)")
+    return F.when(text.rlike(pattern), with_places(cut_at(text, pattern))).otherwise(empty)
+
+
+def long_enough(hit: Column) -> Column:
+    """Whether an assigned value has the length of a secret."""
+    return F.length(F.regexp_extract(hit, ASSIGNED, 2)) >= LEAST_VALUE
+
+
+def masked(text: Column, pattern: str, rule: Callable[[Column], Column] | None = None) -> Column:
+    """The text with each match that meets the rule written as so many ``MASK``."""
+    hide = lambda hit: F.repeat(F.lit(MASK), F.length(hit))
+    cover = lambda hit: hide(hit) if rule is None else F.when(rule(hit), hide(hit)).otherwise(hit)
+    between, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pairs = F.transform(F.arrays_zip(between.alias("0"), hits.alias("1")), lambda p: F.concat(p["0"], F.when(p["1"].isNull(), "").otherwise(cover(p["1"]))))
+    return F.when(text.rlike(pattern), F.array_join(pairs, "")).otherwise(text)
 
 
 def surprise(s: Column) -> Column:
@@ -108,12 +156,15 @@ def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     t = F.col("_text")
     rows = docs.withColumn("_text", text_or_empty(text)).drop(text)
     known = [matches(t, p) for p in (ASSIGNED, ACCESS, HEX)]
-    known[0] = F.filter(known[0], lambda x: F.length(F.regexp_extract(x["hit"], ASSIGNED, 2)) >= LEAST_VALUE)
+    known[0] = F.filter(known[0], lambda x: long_enough(x["hit"]))
     spans = [of_kind(found, k) for k, found in enumerate(known)]
-    rows = rows.withColumn("_known", F.sort_array(F.concat(*spans), asc=True)).withColumn("_long", matches(t, UNBROKEN))
-    free = F.filter("_long", lambda x: ~F.exists("_known", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
+    rows = rows.withColumn("_known", F.sort_array(F.concat(*spans), asc=True))
+    # known forms are masked by a character that counts as part of a long string: such a string is left out whole
+    rows = rows.withColumn("_text", masked(F.translate(t, MASK, "\0"), ASSIGNED, long_enough))
+    rows = rows.withColumn("_text", masked(t, ACCESS)).withColumn("_text", masked(t, HEX))
+    free = F.filter(matches(t, UNBROKEN), lambda x: ~F.contains(x["hit"], F.lit(MASK)))
     scored = F.transform(free, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), surprise(x["hit"]).alias("score")))
-    found = cut_lineage(rows.withColumn("_scored", scored).drop("_text", "_long"), "spans")
+    found = cut_lineage(rows.withColumn("_scored", scored).drop("_text"), "spans")
     least = level(found.select(F.explode("_scored.score").alias("score")))
     random = of_kind(F.filter("_scored", lambda x: x["score"] >= F.lit(least)), KINDS.index("random"))
     order = lambda x: F.struct(x["start"].alias("start"), x["kind"].alias("kind"), x["end"].alias("end"))
