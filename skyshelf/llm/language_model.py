@@ -1,12 +1,13 @@
 """Log probability of documents under a word model with deleted interpolation.
 
-The model mixes three maximum-likelihood estimates: a word after the word before it, a word alone, and any
-word alike. The weights depend on how often the word before was seen. They are learned by expectation-
-maximisation in which each counted occurrence is held out in turn: its own count is taken off first.
+The model mixes three maximum-likelihood estimates: a word after the word before it, a word alone, and any word alike. The
+weights depend on how often the word before was seen. They are learned by expectation-maximisation in which each counted
+occurrence is held out in turn: its own count is taken off first.
 
-Words are counted over all training texts. In pairs, the most frequent words stand for themselves and all
-others for one class, so the table of pairs has a fixed size and every executor can hold it. Frequent
-words' counts travel the same way; the counts of the rest are joined.
+All words and all pairs of neighbours are counted, over all training texts. To score a text, its counts have to come back
+to it. Most need no join: the most frequent ones are sent to every executor, and what a training text holds and no other
+does has a count of one. A filter of fixed size tells which are left; these are joined. The frequent ones are thus a
+shortcut alone, and any number of them gives the same scores.
 """
 
 from __future__ import annotations
@@ -19,15 +20,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .documents import read_documents
-from .words import slices, word_hashes
-
-#: Entries of the table of frequent words at most, and how many of them have a state of their own in pairs.
-FREQUENT, STATES = 1 << 18, 1 << 10
-#: States 0 and 1: all other words, and a text's end, which also comes before its first word.
-OTHER, END = 0, 1
-#: Counts are grouped by their logarithm in this many steps per doubling.
+from .documents import read_documents, text_key, text_or_empty
+from .membership import hash_filter, passes
+from .words import slices, window_hashes, word_hashes
+
+#: Words and pairs at most whose counts every executor holds.
+FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 18, 1 << 20
+#: Stands for a text's end, which also comes before its first word.
+END = np.uint64(0)
+#: Counts are grouped by their logarithm in this many steps per doubling to find the frequent ones.
 STEPS = 8
+#: Estimates are rounded to this many steps per doubling while the weights are learned.
+LEVELS = 4
+#: Groups of words by how often they were seen; each has weights of its own and spans a factor of four.
+BUCKETS = 32
 PASSES = 60
 
 
@@ -36,182 +42,249 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 7 == 2
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (a hash) and how often it comes in all texts."""
+def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, each text's end after them; where each text begins; and per token whether the
+    model learns from it."""
+    words, begin = word_hashes(part.column("text"), fold_case=True)
+    words, begin = np.insert(words, begin[1:], END), begin + np.arange(len(begin))
+    learned = ~part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+    return words, begin, np.repeat(learned, np.diff(begin))
+
+
+def with_word_before(words: np.ndarray) -> np.ndarray:
+    """A hash of each token together with the one before it."""
+    return window_hashes(np.insert(words, 0, END), 2)
+
+
+def tally(docs: DataFrame, pairs: bool) -> DataFrame:
+    """``gram, n, asked``: how often each word, or pair, comes in training, and whether a held-out text has it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [word_hashes(part.column("text"), fold_case=True)[0] for part in slices(batch)]
-            found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *words]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(counts)], ["word", "n"])
+        for part in (part for batch in batches for part in slices(batch)):
+            words, _, learned = tokens(part)
+            found, at = np.unique(with_word_before(words) if pairs else words, return_inverse=True)
+            n = np.bincount(at, learned, len(found)).astype(np.int64)
+            asked = np.bincount(at, ~learned, len(found)) > 0
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n), pa.array(asked)], ["gram", "n", "asked"])
 
-    return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = docs.select("text", "held_out").mapInArrow(run, "gram long, n long, asked boolean")
+    return found.groupBy("gram").agg(F.sum("n").alias("n"), F.max("asked").alias("asked")).where("n > 0")
 
 
-class Model:
-    """Counts of frequent words, the pair table and the mixture weights; its size has a fixed bound."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, texts: int):
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order].astype(np.float64)
-        self.total, self.distinct, self.texts = total, distinct, texts
-        self.states = np.zeros(len(words), np.int64)
-        ranked = np.lexsort((self.words, -self.counts))[: STATES - 2]
-        self.states[ranked] = np.arange(2, len(ranked) + 2)
-        self.state_counts = np.zeros(STATES)
-        self.state_counts[self.states[ranked]] = self.counts[ranked]
-        self.state_counts[END] = texts
-        self.state_counts[OTHER] = total - self.state_counts.sum()
-
-    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Per token, with a text's end as its last one: hash, place among the frequent words or -1, own and
-        previous state; and where each text's tokens begin."""
-        words, begin = word_hashes(texts, fold_case=True)
-        place = np.minimum(np.searchsorted(self.words, words), max(len(self.words) - 1, 0))
-        place = np.where(self.words[place] == words, place, -1) if len(self.words) else np.full(len(words), -1)
-        state = np.where(place >= 0, self.states[place], OTHER) if len(self.words) else np.zeros(len(words), np.int64)
-        words, place, state = (np.insert(x, begin[1:], v) for x, v in ((words, 0), (place, -1), (state, END)))
-        before = np.concatenate([[END], state[:-1]]) if len(state) else state
-        return words, place, state, before, begin + np.arange(len(begin))
-
-    def learn(self, pairs: np.ndarray, rare: list[tuple[float, float]]) -> None:
-        """Set the weights. ``pairs`` counts each state after each other one. ``rare`` lists counts of words
-        without a state and how many occurrences have such a count."""
-        self.pairs = pairs
-        follow = pairs.sum(1)
-        bucket_of = np.floor(np.log2(follow + 1) / 2).astype(int)
-        before, own = np.nonzero(pairs)
-        n = pairs[before, own].astype(np.float64)
-        listed = own != OTHER
-        alone, pair = (self.state_counts[own] - 1) / max(self.total - 1, 1), (n - 1) / np.maximum(follow[before] - 1, 1)
-        terms = [(before[listed], n[listed], pair[listed], alone[listed])]
-        others = max(self.state_counts[OTHER], 1)
-        mass = max(sum(m for _, m in rare), 1)
-        for count, times in rare:
-            rest = ~listed
-            share = (count - 1) / others
-            terms.append((before[rest], n[rest] * times / mass, pair[rest] * share, np.full(rest.sum(), share * others / max(self.total, 1))))
-        before, n, pair, alone = map(np.concatenate, zip(*terms))
-        bucket, size = bucket_of[before], bucket_of.max() + 1
-        parts = np.stack([pair, alone, np.full(len(n), 1 / (self.distinct + 1))])
-        weights = np.full((3, size), 1 / 3)
-        for _ in range(PASSES):
-            share = weights[:, bucket] * parts
-            share *= n / share.sum(0)
-            sums = np.stack([np.bincount(bucket, s, size) for s in share]) + 1e-3
-            weights = sums / sums.sum(0)
-        # nothing follows a state that was never seen, so its other estimates share the weight
-        self.weights = weights[:, bucket_of] * np.stack([follow > 0, follow >= 0, follow >= 0])
-        self.weights /= self.weights.sum(0)
-
-    def factors(self) -> tuple[np.ndarray, np.ndarray]:
-        """``a, b`` by previous state: a word without a state, seen ``c`` times, has probability ``a * c + b``."""
-        pair, alone, any_ = self.weights
-        follow = np.maximum(self.pairs.sum(1), 1)
-        rest = self.pairs[:, OTHER] / follow / max(self.state_counts[OTHER], 1)
-        return pair * rest + alone / max(self.total, 1), any_ / (self.distinct + 1)
-
-    def listed_probability(self, before: np.ndarray, own: np.ndarray) -> np.ndarray:
-        pair, alone, any_ = self.weights[:, before]
-        follow = np.maximum(self.pairs.sum(1), 1)
-        return (
-            pair * self.pairs[before, own] / follow[before]
-            + alone * self.state_counts[own] / max(self.total, 1) + any_ / (self.distinct + 1)
-        )
+#: Counts that can't be told without a table: one that no held-out text asks for belongs to the text that has it.
+SHARED = "n > 1 or asked"
+
+
+class Known:
+    """The counts that an executor can tell by itself. Its size has a fixed bound."""
 
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, others: np.ndarray):
+        order = np.argsort(grams)
+        self.grams, self.counts, self.others = grams[order], counts[order], others
 
-def train(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """Learn a model from texts; return it with the counts of all words."""
-    counts = cut_lineage(word_counts(texts), "words")
+    def look_up(self, grams: np.ndarray, learned: np.ndarray) -> np.ndarray:
+        """The count of each gram, or -1 if it has to be joined."""
+        n = np.where(passes(self.others, grams), -1, learned.astype(np.int64))
+        if len(self.grams):
+            found, back = np.unique(grams, return_inverse=True)
+            at = np.minimum(np.searchsorted(self.grams, found), len(self.grams) - 1)
+            listed = self.grams[at] == found
+            n = np.where(listed[back], self.counts[at][back], n)
+        return n
+
+
+def known_counts(counts: DataFrame, room: int) -> tuple[Known, DataFrame]:
+    """Split counts into those that executors hold, ``room`` at most, and a table of the others that are shared."""
     step = F.floor(F.log2("n") * STEPS).cast("int")
-    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
-    steps = sorted((r.step, r.words, r.n) for r in steps)
-    n_texts = texts.count()
-    total, distinct = sum(n for *_, n in steps) + n_texts, sum(w for _, w, _ in steps) + (n_texts > 0)
-    least, room = 1 << 30, FREQUENT
-    for at, words, _ in reversed(steps):
-        room -= words
+    least = 1 << 30
+    for at, size in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        room -= size
         if room < 0:
             break
         least = at
-    frequent = counts.where(step >= least).toArrow()
-    model = Model(
-        frequent["word"].to_numpy().astype(np.int64).view(np.uint64), frequent["n"].to_numpy(), total, distinct, n_texts
-    )
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    frequent, others = counts.where(step >= least).toArrow(), counts.where(step < least).where(SHARED).select("gram", "n")
+    grams = frequent["gram"].to_numpy().astype(np.int64).view(np.uint64)
+    return Known(grams, frequent["n"].to_numpy().astype(np.int64), hash_filter(others, "gram").value), others
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = np.zeros(STATES * STATES, np.int32)
-            for part in slices(batch):
-                _, _, own, before, _ = shared.value.look_up(part.column("text"))
-                seen += np.bincount(before * STATES + own, minlength=STATES * STATES).astype(np.int32)
-            at = np.flatnonzero(seen)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at].astype(np.int64))], ["pair", "n"])
-
-    found = texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(STATES * STATES)
-    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
-    lowest = min((model.counts[model.states > 1]), default=0)
-    rare = [(n / words, n) for _, words, n in steps if n / words <= lowest]
-    model.learn(pairs.reshape(STATES, STATES), rare or [(1.0, 1.0)])
-    return model, counts
-
-
-def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
-    """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every row.
-
-    Scores are log10 probabilities of the whole text and its end. ``base_score`` is that of single words with
-    one added to each count. A NULL text has the end alone.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    base_size = float(model.total + model.distinct + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        for batch in (part for whole in batches for part in slices(whole)):
-            words, place, own, before, begin = m.look_up(batch.column("text"))
-            sums = lambda x: np.add.reduceat(x, begin[:-1]) if len(x) else np.zeros(0)
-            rare = (place < 0) & (own == OTHER)
-            count = np.where(own == END, m.texts, m.counts[place] if len(m.counts) else 0)
-            a, b = m.factors()
-            chance = np.where(own == OTHER, a[before] * count + b[before], m.listed_probability(before, own))
-            at = np.flatnonzero(rare)
-            offsets = pa.array(np.searchsorted(at, begin).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (words[at].view(np.int64), before[at].astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(begin)),
-                    pa.array(sums((~rare & (count > 0)).astype(np.int64)).astype(np.int64)),
-                    pa.array(sums(np.where(rare, 0, np.log10((count + 1) / base_size)))),
-                    pa.array(sums(np.where(rare, 0, np.log10(chance)))), *lists,
-                ],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "words", "before"],
-            )
-
-    rows = docs.select("doc_id", "text", held_out().alias("held_out")).mapInArrow(
-        run,
-        "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-        "words array<long>, before array<int>",
-    )
-    rows = cut_lineage(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
-    a, b = (F.lit(x.tolist()) for x in model.factors())
-    rest = rows.select("row", F.explode(F.arrays_zip("words", "before")).alias("t"))
-    rest = rest.select("row", F.col("t.words").alias("word"), F.col("t.before").alias("before"))
-    n = F.coalesce("n", F.lit(0))
-    rest = rest.join(counts, "word", "left").groupBy("row").agg(
-        F.sum((n > 0).cast("long")).alias("known"),
-        F.sum(F.log10((n + 1) / F.lit(base_size))).alias("base"),
-        F.sum(F.log10(F.get(a, "before") * n + F.get(b, "before"))).alias("own"),
-    )
-    add = lambda x, y: (F.col(x) + F.coalesce(y, F.lit(0))).alias(x)
-    return rows.drop("words", "before").join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", add("n_known", "known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        add("base_score", "base"), add("score", "own"),
-    )
+class Model:
+    """Totals and mixture weights. A token is described by three counts: its own, that of the word before it, and that of
+    both together."""
+
+    def __init__(self, total: int, distinct: int):
+        self.total, self.distinct = total, distinct
+        self.weights = np.full((3, BUCKETS), 1 / 3)
+
+    @staticmethod
+    def bucket(before: np.ndarray) -> np.ndarray:
+        return np.minimum(np.log2(before + 1) / 2, BUCKETS - 1).astype(np.int64)
+
+    def cells(self, own: np.ndarray, before: np.ndarray, both: np.ndarray) -> np.ndarray:
+        """Bucket and rounded estimates of training tokens, each without its own occurrence, as one number."""
+        level = lambda x: np.where(x > 0, 1 + np.rint(-LEVELS * np.log2(np.maximum(x, 1e-300))), 0).astype(np.int64)
+        pair, alone = (both - 1) / np.maximum(before - 1, 1), (own - 1) / max(self.total - 1, 1)
+        return (self.bucket(before) << 20) + (level(pair) << 10) + level(alone)
+
+    def learn(self, cells: np.ndarray, n: np.ndarray) -> None:
+        """Set the weights from the cells of all training tokens and how many tokens each has."""
+        bucket, levels = cells >> 20, np.stack([cells >> 10 & 1023, cells & 1023])
+        estimates = np.where(levels > 0, 2.0 ** ((1 - levels) / LEVELS), 0)
+        estimates = np.vstack([estimates, np.full(len(cells), 1 / (self.distinct + 1))])
+        for _ in range(PASSES):
+            share = self.weights[:, bucket] * estimates
+            share *= n / share.sum(0)
+            sums = np.stack([np.bincount(bucket, s, BUCKETS) for s in share]) + 1e-3
+            self.weights = sums / sums.sum(0)
+
+    def probability(self, own: np.ndarray, before: np.ndarray, both: np.ndarray) -> np.ndarray:
+        pair, alone, any_ = self.weights[:, self.bucket(before)]
+        # nothing follows a word that was never seen, so the other estimates share the weight
+        pair, rest = np.where(before > 0, pair, 0), np.where(before > 0, 1, 1 - pair)
+        return pair * both / np.maximum(before, 1) + (alone * own / max(self.total, 1) + any_ / (self.distinct + 1)) / rest
+
+    def single(self, own: np.ndarray) -> np.ndarray:
+        """Probability by single words, with one added to each count."""
+        return (own + 1) / (self.total + self.distinct + 1)
+
+
+#: Tells documents apart; rows alike in id and text have the same scores.
+KEY = ["doc_id", "mark"]
+COUNTS = ["own", "before", "both"]
+
+
+class Corpus:
+    """Documents with all counts of their tokens, known to the executors or joined."""
+
+    def __init__(self, docs: DataFrame):
+        """``docs`` has ``doc_id, text, held_out``."""
+        mark = F.when(F.col("doc_id").isNull(), text_key()).otherwise(F.crc32(text_or_empty()))
+        self.docs = docs.select("doc_id", mark.alias("mark"), "text", "held_out")
+        words = cut_lineage(tally(docs, pairs=False), "words")
+        sums = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("gram") == 0, F.col("n")))).first()
+        self.total, self.distinct, self.texts = (x or 0 for x in sums)
+        pairs = cut_lineage(tally(docs, pairs=True).where(SHARED), "pairs")
+        known_words, self.words = known_counts(words, FREQUENT_WORDS)
+        known_pairs, self.pairs = known_counts(pairs, FREQUENT_PAIRS)
+        self.known = docs.sparkSession.sparkContext.broadcast((known_words, known_pairs))
+        self.joined = cut_lineage(self._joined(), "joined")
+
+    def counter(self):
+        """A function for tasks that gives the tokens of a batch with their counts, -1 where these are joined."""
+        known, texts = self.known, self.texts
+
+        def count(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            words, begin, learned = tokens(part)
+            grams = with_word_before(words)
+            own = np.where(words == END, texts, known.value[0].look_up(words, learned))
+            return words, grams, begin, learned, own, np.insert(own, 0, texts)[:-1], known.value[1].look_up(grams, learned)
+
+        return count
+
+    def _open(self, rare: bool) -> DataFrame:
+        """Tokens with a count to join: with ``rare`` those where a word's is missing, else those where only the pair's is.
+
+        A word whose count is known has the pair's hash in its place, which no table of words holds, so that frequent
+        words don't meet in one task."""
+        count = self.counter()
+        names = [*KEY, "learned", "pair", *COUNTS, *(["word", "prior"] if rare else [])]
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (part for batch in batches for part in slices(batch)):
+                words, grams, begin, learned, own, before, both = count(part)
+                missing = (own < 0) | (before < 0)
+                at = np.flatnonzero(missing if rare else ~missing & (both < 0))
+                doc = pa.array(np.searchsorted(begin, at, "right") - 1)
+                columns = [part.column(name).take(doc) for name in KEY]
+                columns += [pa.array(x[at]) for x in (learned, grams.view(np.int64), own, before, both)]
+                if rare:
+                    prior = np.insert(words, 0, END)[:-1]
+                    keys = [np.where(n < 0, word, grams)[at] for n, word in ((own, words), (before, prior))]
+                    columns += [pa.array(x.view(np.int64)) for x in keys]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+        schema = "doc_id long, mark long, learned boolean, pair long, own long, before long, both long"
+        return self.docs.mapInArrow(run, schema + (", word long, prior long" if rare else ""))
+
+    def _joined(self) -> DataFrame:
+        def fill(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+            found = rows.join(table.select(F.col("gram").alias(key), "n"), key, "left")
+            n = F.when(F.col(count) >= 0, F.col(count)).otherwise(F.coalesce("n", F.col("learned").cast("long")))
+            return found.withColumn(count, n).drop("n", key)
+
+        rare = fill(fill(self._open(True), self.words, "word", "own"), self.words, "prior", "before")
+        return fill(rare.unionByName(self._open(False)), self.pairs, "pair", "both")
+
+    def train(self) -> Model:
+        """Learn the weights from all tokens of the training texts."""
+        model, count = Model(self.total, self.distinct), self.counter()
+
+        def cells(own: np.ndarray, before: np.ndarray, both: np.ndarray) -> pa.RecordBatch:
+            found, n = np.unique(model.cells(own, before, both), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["cell", "n"])
+
+        def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (part for batch in batches for part in slices(batch)):
+                *_, learned, own, before, both = count(part)
+                told = learned & (own >= 0) & (before >= 0) & (both >= 0)
+                yield cells(own[told], before[told], both[told])
+
+        def of_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield cells(*(batch.column(name).to_numpy() for name in COUNTS))
+
+        found = self.docs.where("not held_out").select("text", "held_out").mapInArrow(of_texts, "cell long, n long")
+        found = found.union(self.joined.where("learned").select(*COUNTS).mapInArrow(of_joined, "cell long, n long"))
+        found = found.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        model.learn(found["cell"].to_numpy().astype(np.int64), found["n"].to_numpy().astype(np.int64))
+        return model
+
+    def score(self, model: Model) -> DataFrame:
+        """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every row."""
+        count = self.counter()
+        sums = ["n_known", "base_score", "score"]
+
+        def scores(own: np.ndarray, before: np.ndarray, both: np.ndarray, doc: np.ndarray, size: int) -> list[pa.Array]:
+            known = np.bincount(doc, own > 0, size).astype(np.int64)
+            logs = (np.log10(model.single(own)), np.log10(model.probability(own, before, both)))
+            return [pa.array(known), *(pa.array(np.bincount(doc, x, size).astype(np.float64)) for x in logs)]
+
+        def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (part for batch in batches for part in slices(batch)):
+                _, _, begin, _, own, before, both = count(part)
+                told = (own >= 0) & (before >= 0) & (both >= 0)
+                doc = np.repeat(np.arange(part.num_rows), np.diff(begin))[told]
+                columns = [part.column(name) for name in (*KEY, "held_out")] + [pa.array(np.diff(begin))]
+                columns += scores(own[told], before[told], both[told], doc, part.num_rows)
+                yield pa.RecordBatch.from_arrays(columns, [*KEY, "held_out", "n_tokens", *sums])
+
+        def of_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = scores(*(batch.column(name).to_numpy() for name in COUNTS), np.arange(batch.num_rows), batch.num_rows)
+                yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in KEY), *columns], [*KEY, *sums])
+
+        numbers = "n_known long, base_score double, score double"
+        whole = self.docs.mapInArrow(of_texts, f"doc_id long, mark long, held_out boolean, n_tokens long, {numbers}")
+        joined = self.joined.select(*KEY, *COUNTS).mapInArrow(of_joined, f"doc_id long, mark long, {numbers}")
+        # rows alike in id and text come as one group, in which each adds the same sums
+        rows = whole.unionByName(joined, allowMissingColumns=True).groupBy(*KEY).agg(
+            F.count("n_tokens").alias("rows"), *(F.max(c).alias(c) for c in ("held_out", "n_tokens")), *(F.sum(c).alias(c) for c in sums)
+        )
+        return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows")))).select(
+            "doc_id", "held_out", "n_tokens", (F.col("n_known") / F.col("rows")).cast("long").alias("n_known"),
+            F.lit(self.total).cast("long").alias("train_tokens"), *((F.col(c) / F.col("rows")).alias(c) for c in sums[1:]),
+        )
+
+
+def score(docs: DataFrame) -> DataFrame:
+    """Learn from the documents whose ``held_out`` is false and score all of them.
+
+    Scores are log10 probabilities of the whole text and its end. ``base_score`` is that of single words with one added to
+    each count. A NULL text has the end alone. ``docs`` has ``doc_id, text, held_out``; other columns are left out.
+    """
+    corpus = Corpus(docs.select("doc_id", "text", "held_out"))
+    return corpus.score(corpus.train())
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on six sevenths of the documents and score all of them."""
-    docs = read_documents(spark, base_dir)
-    return score(docs, *train(docs.where(~held_out())))
+    return score(read_documents(spark, base_dir).withColumn("held_out", held_out()))
