@@ -12,7 +12,7 @@ shortcut alone, and any number of them gives the same scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from .documents import read_documents, text_key, text_or_empty
 from .membership import hash_filter, passes
 from .words import slices, window_hashes, word_hashes
 
-#: Words and pairs at most whose counts every executor holds.
-FREQUENT_WORDS, FREQUENT_PAIRS = 1 << 18, 1 << 20
+#: Words, and pairs, at most whose counts every executor holds.
+FREQUENT = 1 << 20
 #: Stands for a text's end, which also comes before its first word.
 END = np.uint64(0)
 #: Counts are grouped by their logarithm in this many steps per doubling to find the frequent ones.
@@ -56,13 +56,14 @@ def with_word_before(words: np.ndarray) -> np.ndarray:
     return window_hashes(np.insert(words, 0, END), 2)
 
 
-def tally(docs: DataFrame, pairs: bool) -> DataFrame:
-    """``gram, n, asked``: how often each word, or pair, comes in training, and whether a held-out text has it."""
+def tally(docs: DataFrame, grams_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``gram, n, asked``: how often each gram comes in training, and whether a held-out text has it. ``grams_of`` gives the
+    grams of some texts and whether the model learns from each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch)):
-            words, _, learned = tokens(part)
-            found, at = np.unique(with_word_before(words) if pairs else words, return_inverse=True)
+            grams, learned = grams_of(part)
+            found, at = np.unique(grams, return_inverse=True)
             n = np.bincount(at, learned, len(found)).astype(np.int64)
             asked = np.bincount(at, ~learned, len(found)) > 0
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n), pa.array(asked)], ["gram", "n", "asked"])
@@ -83,7 +84,7 @@ class Known:
         self.grams, self.counts, self.others = grams[order], counts[order], others
 
     def look_up(self, grams: np.ndarray, learned: np.ndarray) -> np.ndarray:
-        """The count of each gram, or -1 if it has to be joined."""
+        """The count of each gram, or -1 if it has to be joined. It is 1 only for a gram that comes nowhere else."""
         n = np.where(passes(self.others, grams), -1, learned.astype(np.int64))
         if len(self.grams):
             found, back = np.unique(grams, return_inverse=True)
@@ -97,7 +98,7 @@ def known_counts(counts: DataFrame, room: int) -> tuple[Known, DataFrame]:
     """Split counts into those that executors hold, ``room`` at most, and a table of the others that are shared."""
     step = F.floor(F.log2("n") * STEPS).cast("int")
     least = 1 << 30
-    for at, size in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+    for at, size in sorted(counts.where("n > 1").groupBy(step.alias("step")).count().collect(), reverse=True):
         room -= size
         if room < 0:
             break
@@ -159,24 +160,46 @@ class Corpus:
         """``docs`` has ``doc_id, text, held_out``."""
         mark = F.when(F.col("doc_id").isNull(), text_key()).otherwise(F.crc32(text_or_empty()))
         self.docs = docs.select("doc_id", mark.alias("mark"), "text", "held_out")
-        words = cut_lineage(tally(docs, pairs=False), "words")
+        words = cut_lineage(tally(docs, lambda part: tokens(part)[::2]), "words")
         sums = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("gram") == 0, F.col("n")))).first()
         self.total, self.distinct, self.texts = (x or 0 for x in sums)
-        pairs = cut_lineage(tally(docs, pairs=True).where(SHARED), "pairs")
-        known_words, self.words = known_counts(words, FREQUENT_WORDS)
-        known_pairs, self.pairs = known_counts(pairs, FREQUENT_PAIRS)
-        self.known = docs.sparkSession.sparkContext.broadcast((known_words, known_pairs))
+        known_words, self.words = known_counts(words, FREQUENT)
+        self.known_words = docs.sparkSession.sparkContext.broadcast(known_words)
+        count = self.word_counter()
+
+        def unsure(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            words, learned, _, _, _, sure = count(part)
+            return with_word_before(words)[~sure], learned[~sure]
+
+        pairs = cut_lineage(tally(docs, unsure).where(SHARED), "pairs")
+        known_pairs, self.pairs = known_counts(pairs, FREQUENT)
+        self.known_pairs = docs.sparkSession.sparkContext.broadcast(known_pairs)
         self.joined = cut_lineage(self._joined(), "joined")
 
-    def counter(self):
-        """A function for tasks that gives the tokens of a batch with their counts, -1 where these are joined."""
-        known, texts = self.known, self.texts
+    def word_counter(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
+        """A function for tasks that gives the tokens of a batch, whether the model learns from them, where texts begin, the
+        counts of each and of the one before, -1 where these are joined, and whether they settle the pair's count: a word
+        that comes once is in one pair, one that never comes in none."""
+        known, texts = self.known_words, self.texts
 
         def count(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
             words, begin, learned = tokens(part)
+            own = np.where(words == END, texts, known.value.look_up(words, learned))
+            settles = (own == learned) & (words != END)
+            before, settled = np.insert(own, 0, texts)[:-1], np.insert(settles, 0, False)[:-1]
+            return words, learned, begin, own, before, settles | settled
+
+        return count
+
+    def counter(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
+        """The same with the hashes of pairs and their counts."""
+        known, of_words = self.known_pairs, self.word_counter()
+
+        def count(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+            words, learned, begin, own, before, sure = of_words(part)
             grams = with_word_before(words)
-            own = np.where(words == END, texts, known.value[0].look_up(words, learned))
-            return words, grams, begin, learned, own, np.insert(own, 0, texts)[:-1], known.value[1].look_up(grams, learned)
+            both = np.where(sure, learned, known.value.look_up(grams, learned))
+            return words, grams, begin, learned, own, before, both
 
         return count
 
