@@ -7,6 +7,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def local_session(app: str = "skyshelf", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session for development and tests, with the web UI off and AQE on."""
@@ -49,14 +51,21 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the shared checkpoint folder and read it back.
 
     One job computes the rows once; later plans (and retries after a lost
     executor) start from the written files instead of replaying the lineage.
+    ``free_shuffles`` deletes the job's shuffle files as soon as the table is
+    written, not when the session next cleans up; for jobs that shuffle much.
     """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = scratch_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true" if free_shuffles else before)
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.parquet(path)
 
 
