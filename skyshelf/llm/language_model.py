@@ -160,7 +160,7 @@ class Corpus:
         """``docs`` has ``doc_id, text, held_out``."""
         mark = F.when(F.col("doc_id").isNull(), text_key()).otherwise(F.crc32(text_or_empty()))
         self.docs = docs.select("doc_id", mark.alias("mark"), "text", "held_out")
-        words = cut_lineage(tally(docs, lambda part: tokens(part)[::2]), "words")
+        words = cut_lineage(tally(docs, lambda part: tokens(part)[::2]), "words", free_shuffles=True)
         sums = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("gram") == 0, F.col("n")))).first()
         self.total, self.distinct, self.texts = (x or 0 for x in sums)
         known_words, self.words = known_counts(words, FREQUENT)
@@ -171,10 +171,10 @@ class Corpus:
             words, learned, _, _, _, sure = count(part)
             return with_word_before(words)[~sure], learned[~sure]
 
-        pairs = cut_lineage(tally(docs, unsure).where(SHARED), "pairs")
+        pairs = cut_lineage(tally(docs, unsure).where(SHARED), "pairs", free_shuffles=True)
         known_pairs, self.pairs = known_counts(pairs, FREQUENT)
         self.known_pairs = docs.sparkSession.sparkContext.broadcast(known_pairs)
-        self.joined = cut_lineage(self._joined(), "joined")
+        self.joined = cut_lineage(self._joined(), "joined", free_shuffles=True)
 
     def word_counter(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
         """A function for tasks that gives the tokens of a batch, whether the model learns from them, where texts begin, the
