@@ -16,7 +16,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import analyses, checks, diff, placement, publish, refresh, usage, views
+from .plans import analyses, checks, diff, expected_price as prices, placement, publish, refresh, usage, views
 from .providers import aws, azure, fx, gcp, hetzner, oracle, ovh, stackit
 from .providers.aws_specs import retired_specs
 from .providers.oracle_shapes import shape_tables
@@ -144,6 +144,11 @@ def reservation_plan(spark, base_dir, begin: date = date(2026, 1, 1), end: date
     return usage.reservation_plan(read_table(spark, base_dir, "usage_records"), begin, end, share)
 
 
+def expected_price(spark, base_dir):
+    """What each instance should cost by its hardware, so that cheap and dear ones stand out."""
+    return prices.expected_price(_cat(spark, base_dir))
+
+
 def shape_price_comparison(spark, base_dir):
     return analyses.shape_price_comparison(_cat(spark, base_dir))
 
