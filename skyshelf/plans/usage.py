@@ -68,7 +68,8 @@ def reservation_plan(records: DataFrame, begin: date, end: date, share: float =
 
     One more reserved instance pays off if more than that share of the time at least so many run. How many run is a
     running sum over starts and ends. It is taken per day, on top of what runs when the day begins, so that a type with
-    very many records is spread over the days.
+    very many records is spread over the days. Only days on which something starts or ends count, so that the work grows
+    with the records and not with the length of the period.
     """
     first, last = (int(datetime(d.year, d.month, d.day, tzinfo=timezone.utc).timestamp()) * 1_000_000 for d in (begin, end))
     spans = use_spans(records).withColumns({"begin": F.greatest("begin", F.lit(first)), "end": F.least("end", F.lit(last))})
@@ -77,17 +78,19 @@ def reservation_plan(records: DataFrame, begin: date, end: date, share: float =
         F.struct(F.col("begin").alias("at"), F.col("quantity").alias("n")), F.struct(F.col("end").alias("at"), (-F.col("quantity")).alias("n"))))
     changes = spans.select(*KEY, change.alias("c")).groupBy(*KEY, F.col("c.at").alias("at")).agg(F.sum("c.n").alias("n"))
     changes = changes.where(F.col("at") < last).withColumn("day", F.floor(F.col("at") / DAY))
-    # every type has an entry at the beginning of each day, with what runs then
+    # each of a type's days has an entry at its beginning, with what runs then and when the type's next such day begins
+    by_day = Window.partitionBy(*KEY).orderBy("day")
     daily = changes.groupBy(*KEY, "day").agg(F.sum("n").alias("n"))
-    days = daily.select(*KEY).distinct().withColumn("day", F.explode(F.sequence(F.lit(first // DAY), F.lit(last // DAY - 1))))
-    before = F.sum("n").over(Window.partitionBy(*KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
-    begun = days.join(daily, [*KEY, "day"], "left").select(*KEY, "day", F.coalesce(before, F.lit(0)).alias("n"))
-    entries = changes.select(*KEY, "day", "at", "n").union(begun.select(*KEY, "day", (F.col("day") * DAY).alias("at"), "n"))
-    entries = entries.groupBy(*KEY, "day", "at").agg(F.sum("n").alias("n"))
+    begun = daily.select(
+        *KEY, "day", (F.col("day") * DAY).alias("at"),
+        F.coalesce(F.sum("n").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("n"),
+        F.coalesce(F.lead("day").over(by_day) * DAY, F.lit(last)).alias("until"))
+    entries = begun.unionByName(changes, allowMissingColumns=True)
+    # entries of the same moment share one sum, and only the last of them takes time
     in_day = Window.partitionBy(*KEY, "day").orderBy("at")
     level = entries.select(
         *KEY, F.sum("n").over(in_day).alias("running"),
-        (F.coalesce(F.lead("at").over(in_day), (F.col("day") + 1) * DAY) - F.col("at")).alias("time"))
+        (F.coalesce(F.lead("at").over(in_day), F.max("until").over(in_day)) - F.col("at")).alias("time"))
     level = level.where(F.col("running") > 0).groupBy(*KEY, "running").agg(F.sum("time").alias("time"))
     # at least so many run for this long; the next lower level says up to which number this holds
     down = Window.partitionBy(*KEY).orderBy(F.desc("running"))

@@ -61,3 +61,25 @@ def test_reservations_have_the_lowest_cost(spark, share):
         want[instance] = (max(hours.values()), float(sum(hours.values())), best, pytest.approx(1 - cost(best) / cost(0)))
     got = reservation_plan(spark.createDataFrame(records, RECORDS), date(2026, 1, 1), date(2026, 2, 1), share).collect()
     assert {r.instance: (r.peak, r.hours, r.reserved, r.saving) for r in got} == want
+
+
+def most_rows(step):
+    """The most rows that a step of an executed plan made."""
+    rows = step.metrics().get("numOutputRows")
+    steps = [step.children().apply(k) for k in range(step.children().size())]
+    return max([rows.get().value() if rows.isDefined() else 0, *map(most_rows, steps)])
+
+
+def test_reservations_take_no_row_for_each_quiet_day(spark):
+    records = [("ovh", "r", "A", datetime(2020, 1, 1), datetime(2029, 6, 1, 6), 2), ("ovh", "r", "A", datetime(2025, 1, 1, 12), datetime(2025, 1, 3), 1)]
+    table = spark.createDataFrame(records, RECORDS)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = reservation_plan(table, date(2020, 1, 1), date(2030, 1, 1))
+        got = plan.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    days = (date(2029, 6, 1) - date(2020, 1, 1)).days
+    assert [(r.peak, r.hours, r.reserved) for r in got] == [(3, 2 * (24 * days + 6) + 36, 2)]
+    assert most_rows(plan._jdf.queryExecution().executedPlan()) < 20
