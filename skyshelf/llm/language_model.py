@@ -5,31 +5,31 @@ weights depend on how often the word before was seen. They are learned by expect
 occurrence is held out in turn: its own count is taken off first.
 
 All words and all pairs of neighbours are counted, over all training texts. To score a text, its counts have to come back
-to it. Most need no join: the most frequent ones are sent to every executor, and what a training text holds and no other
-does has a count of one. A filter of fixed size tells which are left; these are joined. The frequent ones are thus a
-shortcut alone, and any number of them gives the same scores.
+to it. So texts are dealt into groups, and each group asks once for the count of each word and pair that it holds. The
+questions go out sorted by hash and packed, many to a row, and the answers come back in the same order without the hashes.
+The group then finds its words and pairs again in its texts, so nothing is joined word by word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
-from .documents import read_documents, text_key, text_or_empty
-from .membership import hash_filter, passes
-from .words import slices, window_hashes, word_hashes
+from .documents import read_documents
+from .words import window_hashes, word_hashes
 
-#: Words, and pairs, at most whose counts every executor holds.
-FREQUENT = 1 << 20
+#: Bytes of text in a group, about; a task holds one group at a time. Words and pairs are counted in as many groups.
+GROUP_BYTES = 4 << 20
+#: Texts whose counts are looked at together.
+TEXTS = 500
 #: Stands for a text's end, which also comes before its first word.
 END = np.uint64(0)
-#: Counts are grouped by their logarithm in this many steps per doubling to find the frequent ones.
-STEPS = 8
 #: Estimates are rounded to this many steps per doubling while the weights are learned.
 LEVELS = 4
 #: Groups of words by how often they were seen; each has weights of its own and spans a factor of four.
@@ -42,13 +42,10 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 7 == 2
 
 
-def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of the texts, each text's end after them; where each text begins; and per token whether the
-    model learns from it."""
-    words, begin = word_hashes(part.column("text"), fold_case=True)
-    words, begin = np.insert(words, begin[1:], END), begin + np.arange(len(begin))
-    learned = ~part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-    return words, begin, np.repeat(learned, np.diff(begin))
+def tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of the texts, each text's end after them, and where each text begins (one entry more than texts)."""
+    words, begin = word_hashes(texts["text"].combine_chunks(), fold_case=True)
+    return np.insert(words, begin[1:], END), begin + np.arange(len(begin))
 
 
 def with_word_before(words: np.ndarray) -> np.ndarray:
@@ -56,56 +53,86 @@ def with_word_before(words: np.ndarray) -> np.ndarray:
     return window_hashes(np.insert(words, 0, END), 2)
 
 
-def tally(docs: DataFrame, grams_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """``gram, n, asked``: how often each gram comes in training, and whether a held-out text has it. ``grams_of`` gives the
-    grams of some texts and whether the model learns from each."""
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, none below 0, in as few bytes each as the greatest needs; the first byte says how many. All highest bytes
+    come first, then the next ones, and so on, which compresses well if the numbers are sorted or mostly small."""
+    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
+    return bytes([width]) + numbers.view(np.uint8).reshape(-1, 8).T[:width][::-1].tobytes()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch)):
-            grams, learned = grams_of(part)
+
+def packed_size(packed: list[bytes]) -> np.ndarray:
+    """How many numbers each pack holds."""
+    return np.array([(len(x) - 1) // x[0] for x in packed], np.int64)
+
+
+def unpack(packed: list[bytes], kind: type = np.int64) -> np.ndarray:
+    """The numbers of all packs in turn."""
+    ends = np.cumsum(packed_size(packed))
+    numbers = np.zeros((ends[-1], 8), np.uint8)
+    for x, begin, end in zip(packed, [0, *ends], ends):
+        numbers[begin:end, : x[0]] = np.frombuffer(x, np.uint8, offset=1).reshape(x[0], -1)[::-1].T
+    return numbers.view(kind).reshape(-1)
+
+
+def grouped(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Add the number of each text's group, which depends on the row alone, and say how many groups there are."""
+    size, rows = docs.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    groups = max(1, min(rows, (size or 0) // max(GROUP_BYTES, 1)))
+    return docs.withColumn("texts", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups))), groups
+
+
+def questions(docs: DataFrame, groups: int) -> DataFrame:
+    """``texts, pairs, part, grams, n``: the words, or pairs, of each group of texts, and how often they come in its training
+    texts. ``part`` says in which group they are counted."""
+
+    def ask(texts: pa.Table) -> pa.Table:
+        words, begin = tokens(texts)
+        learned = np.repeat(~texts["held_out"].to_numpy().astype(bool), np.diff(begin))
+        rows = []
+        for pairs, grams in ((False, words), (True, with_word_before(words))):
             found, at = np.unique(grams, return_inverse=True)
             n = np.bincount(at, learned, len(found)).astype(np.int64)
-            asked = np.bincount(at, ~learned, len(found)) > 0
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n), pa.array(asked)], ["gram", "n", "asked"])
+            parts, first = np.unique((found >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32), return_index=True)
+            for part, i, j in zip(parts.tolist(), first, [*first[1:], len(found)]):
+                rows.append((texts["texts"][0].as_py(), pairs, part, pack(found[i:j]), pack(n[i:j])))
+        return pa.table([*map(pa.array, zip(*rows))], ["texts", "pairs", "part", "grams", "n"])
 
-    found = docs.select("text", "held_out").mapInArrow(run, "gram long, n long, asked boolean")
-    return found.groupBy("gram").agg(F.sum("n").alias("n"), F.max("asked").alias("asked")).where("n > 0")
+    return docs.groupBy("texts").applyInArrow(ask, "texts long, pairs boolean, part long, grams binary, n binary")
 
 
-#: Counts that can't be told without a table: one that no held-out text asks for belongs to the text that has it.
-SHARED = "n > 1 or asked"
+def answers(asked: DataFrame) -> DataFrame:
+    """``texts, pairs, part, counts, total, distinct``: the count of each gram over all training texts, in the order asked. The
+    sums of ``total`` and ``distinct`` are the number of tokens and of different ones in training."""
 
+    def count(rows: pa.Table) -> pa.Table:
+        packs = rows["n"].to_pylist()
+        n, ends = unpack(packs), np.cumsum(packed_size(packs))
+        found, at = np.unique(unpack(rows["grams"].to_pylist(), np.uint64), return_inverse=True)
+        sums = np.bincount(at, n, len(found)).astype(np.int64)
+        counts = [pack(x) for x in np.split(sums[at], ends[:-1])]
+        distinct = np.zeros(len(packs), np.int64)
+        distinct[0] = np.count_nonzero(sums)
+        columns = [*(rows[c] for c in ("texts", "pairs", "part")), counts, np.add.reduceat(n, ends - np.diff(ends, prepend=0)), distinct]
+        return pa.table(columns, ["texts", "pairs", "part", "counts", "total", "distinct"])
 
-class Known:
-    """The counts that an executor can tell by itself. Its size has a fixed bound."""
+    schema = "texts long, pairs boolean, part long, counts binary, total long, distinct long"
+    return asked.groupBy("pairs", "part").applyInArrow(count, schema)
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, others: np.ndarray):
-        order = np.argsort(grams)
-        self.grams, self.counts, self.others = grams[order], counts[order], others
 
-    def look_up(self, grams: np.ndarray, learned: np.ndarray) -> np.ndarray:
-        """The count of each gram, or -1 if it has to be joined. It is 1 only for a gram that comes nowhere else."""
-        n = np.where(passes(self.others, grams), -1, learned.astype(np.int64))
-        if len(self.grams):
-            found, back = np.unique(grams, return_inverse=True)
-            at = np.minimum(np.searchsorted(self.grams, found), len(self.grams) - 1)
-            listed = self.grams[at] == found
-            n = np.where(listed[back], self.counts[at][back], n)
-        return n
+def with_counts(docs: DataFrame, told: DataFrame) -> DataFrame:
+    """``doc_id, held_out, own, both``: for each token of a text its count and that of the pair it ends, packed."""
 
+    def look_up(texts: pa.Table, told: pa.Table) -> pa.Table:
+        words, begin = tokens(texts)
+        told, columns = told.sort_by("part"), [texts["doc_id"], texts["held_out"]]
+        for pairs, grams in ((False, words), (True, with_word_before(words))):
+            counts = unpack(told.filter(pc.equal(told["pairs"], pairs))["counts"].to_pylist())
+            _, at = np.unique(grams, return_inverse=True)
+            columns.append([pack(x) for x in np.split(counts[at], begin[1:-1])])
+        return pa.table(columns, ["doc_id", "held_out", "own", "both"])
 
-def known_counts(counts: DataFrame, room: int) -> tuple[Known, DataFrame]:
-    """Split counts into those that executors hold, ``room`` at most, and a table of the others that are shared."""
-    step = F.floor(F.log2("n") * STEPS).cast("int")
-    least = 1 << 30
-    for at, size in sorted(counts.where("n > 1").groupBy(step.alias("step")).count().collect(), reverse=True):
-        room -= size
-        if room < 0:
-            break
-        least = at
-    frequent, others = counts.where(step >= least).toArrow(), counts.where(step < least).where(SHARED).select("gram", "n")
-    grams = frequent["gram"].to_numpy().astype(np.int64).view(np.uint64)
-    return Known(grams, frequent["n"].to_numpy().astype(np.int64), hash_filter(others, "gram").value), others
+    found = docs.groupBy("texts").cogroup(told.select("texts", "pairs", "part", "counts").groupBy("texts"))
+    return found.applyInArrow(look_up, "doc_id long, held_out boolean, own binary, both binary")
 
 
 class Model:
@@ -148,154 +175,53 @@ class Model:
         return (own + 1) / (self.total + self.distinct + 1)
 
 
-#: Tells documents apart; rows alike in id and text have the same scores.
-KEY = ["doc_id", "mark"]
-COUNTS = ["own", "before", "both"]
+def some_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, tuple[np.ndarray, ...]]]:
+    """Some texts at a time, with the counts of all their tokens: own, of the word before, and of both together."""
+    for part in (batch.slice(at, TEXTS) for batch in batches for at in range(0, batch.num_rows, TEXTS)):
+        own, both = (unpack(part.column(name).to_pylist()) for name in ("own", "both"))
+        # each text's end comes before the next one's first word, and all ends have the same count
+        yield part, (own, np.roll(own, 1), both)
 
 
 class Corpus:
-    """Documents with all counts of their tokens, known to the executors or joined."""
+    """Documents with the counts of all their tokens."""
 
     def __init__(self, docs: DataFrame):
         """``docs`` has ``doc_id, text, held_out``."""
-        mark = F.when(F.col("doc_id").isNull(), text_key()).otherwise(F.crc32(text_or_empty()))
-        self.docs = docs.select("doc_id", mark.alias("mark"), "text", "held_out")
-        words = cut_lineage(tally(docs, lambda part: tokens(part)[::2]), "words", free_shuffles=True)
-        sums = words.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("gram") == 0, F.col("n")))).first()
-        self.total, self.distinct, self.texts = (x or 0 for x in sums)
-        known_words, self.words = known_counts(words, FREQUENT)
-        self.known_words = docs.sparkSession.sparkContext.broadcast(known_words)
-        count = self.word_counter()
-
-        def unsure(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            words, learned, _, _, _, sure = count(part)
-            return with_word_before(words)[~sure], learned[~sure]
-
-        pairs = cut_lineage(tally(docs, unsure).where(SHARED), "pairs", free_shuffles=True)
-        known_pairs, self.pairs = known_counts(pairs, FREQUENT)
-        self.known_pairs = docs.sparkSession.sparkContext.broadcast(known_pairs)
-        self.joined = cut_lineage(self._joined(), "joined", free_shuffles=True)
-
-    def word_counter(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
-        """A function for tasks that gives the tokens of a batch, whether the model learns from them, where texts begin, the
-        counts of each and of the one before, -1 where these are joined, and whether they settle the pair's count: a word
-        that comes once is in one pair, one that never comes in none."""
-        known, texts = self.known_words, self.texts
-
-        def count(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-            words, begin, learned = tokens(part)
-            own = np.where(words == END, texts, known.value.look_up(words, learned))
-            settles = (own == learned) & (words != END)
-            before, settled = np.insert(own, 0, texts)[:-1], np.insert(settles, 0, False)[:-1]
-            return words, learned, begin, own, before, settles | settled
-
-        return count
-
-    def counter(self) -> Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]:
-        """The same with the hashes of pairs and their counts."""
-        known, of_words = self.known_pairs, self.word_counter()
-
-        def count(part: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-            words, learned, begin, own, before, sure = of_words(part)
-            grams = with_word_before(words)
-            both = np.where(sure, learned, known.value.look_up(grams, learned))
-            return words, grams, begin, learned, own, before, both
-
-        return count
-
-    def _open(self, rare: bool) -> DataFrame:
-        """Tokens with a count to join: with ``rare`` those where a word's is missing, else those where only the pair's is.
-
-        A word whose count is known has the pair's hash in its place, which no table of words holds, so that frequent
-        words don't meet in one task."""
-        count = self.counter()
-        names = [*KEY, "learned", "pair", *COUNTS, *(["word", "prior"] if rare else [])]
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (part for batch in batches for part in slices(batch)):
-                words, grams, begin, learned, own, before, both = count(part)
-                missing = (own < 0) | (before < 0)
-                at = np.flatnonzero(missing if rare else ~missing & (both < 0))
-                doc = pa.array(np.searchsorted(begin, at, "right") - 1)
-                columns = [part.column(name).take(doc) for name in KEY]
-                columns += [pa.array(x[at]) for x in (learned, grams.view(np.int64), own, before, both)]
-                if rare:
-                    prior = np.insert(words, 0, END)[:-1]
-                    keys = [np.where(n < 0, word, grams)[at] for n, word in ((own, words), (before, prior))]
-                    columns += [pa.array(x.view(np.int64)) for x in keys]
-                yield pa.RecordBatch.from_arrays(columns, names)
-
-        schema = "doc_id long, mark long, learned boolean, pair long, own long, before long, both long"
-        return self.docs.mapInArrow(run, schema + (", word long, prior long" if rare else ""))
-
-    def _joined(self) -> DataFrame:
-        def fill(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
-            found = rows.join(table.select(F.col("gram").alias(key), "n"), key, "left")
-            n = F.when(F.col(count) >= 0, F.col(count)).otherwise(F.coalesce("n", F.col("learned").cast("long")))
-            return found.withColumn(count, n).drop("n", key)
-
-        rare = fill(fill(self._open(True), self.words, "word", "own"), self.words, "prior", "before")
-        return fill(rare.unionByName(self._open(False)), self.pairs, "pair", "both")
+        docs, groups = grouped(docs)
+        told = cut_lineage(answers(questions(docs, groups)), "counts", free_shuffles=True)
+        self.total, self.distinct = (x or 0 for x in told.where("not pairs").agg(F.sum("total"), F.sum("distinct")).first())
+        self.texts = cut_lineage(with_counts(docs, told), "texts", free_shuffles=True)
 
     def train(self) -> Model:
         """Learn the weights from all tokens of the training texts."""
-        model, count = Model(self.total, self.distinct), self.counter()
-
-        def cells(own: np.ndarray, before: np.ndarray, both: np.ndarray) -> pa.RecordBatch:
-            found, n = np.unique(model.cells(own, before, both), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["cell", "n"])
-
-        def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (part for batch in batches for part in slices(batch)):
-                *_, learned, own, before, both = count(part)
-                told = learned & (own >= 0) & (before >= 0) & (both >= 0)
-                yield cells(own[told], before[told], both[told])
+        model = Model(self.total, self.distinct)
 
-        def of_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield cells(*(batch.column(name).to_numpy() for name in COUNTS))
+        def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, counts in some_texts(batches):
+                found, n = np.unique(model.cells(*counts), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["cell", "n"])
 
-        found = self.docs.where("not held_out").select("text", "held_out").mapInArrow(of_texts, "cell long, n long")
-        found = found.union(self.joined.where("learned").select(*COUNTS).mapInArrow(of_joined, "cell long, n long"))
+        found = self.texts.where("not held_out").select("own", "both").mapInArrow(cells, "cell long, n long")
         found = found.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         model.learn(found["cell"].to_numpy().astype(np.int64), found["n"].to_numpy().astype(np.int64))
         return model
 
     def score(self, model: Model) -> DataFrame:
         """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` of every row."""
-        count = self.counter()
-        sums = ["n_known", "base_score", "score"]
-
-        def scores(own: np.ndarray, before: np.ndarray, both: np.ndarray, doc: np.ndarray, size: int) -> list[pa.Array]:
-            known = np.bincount(doc, own > 0, size).astype(np.int64)
-            logs = (np.log10(model.single(own)), np.log10(model.probability(own, before, both)))
-            return [pa.array(known), *(pa.array(np.bincount(doc, x, size).astype(np.float64)) for x in logs)]
-
-        def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (part for batch in batches for part in slices(batch)):
-                _, _, begin, _, own, before, both = count(part)
-                told = (own >= 0) & (before >= 0) & (both >= 0)
-                doc = np.repeat(np.arange(part.num_rows), np.diff(begin))[told]
-                columns = [part.column(name) for name in (*KEY, "held_out")] + [pa.array(np.diff(begin))]
-                columns += scores(own[told], before[told], both[told], doc, part.num_rows)
-                yield pa.RecordBatch.from_arrays(columns, [*KEY, "held_out", "n_tokens", *sums])
-
-        def of_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                columns = scores(*(batch.column(name).to_numpy() for name in COUNTS), np.arange(batch.num_rows), batch.num_rows)
-                yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in KEY), *columns], [*KEY, *sums])
-
-        numbers = "n_known long, base_score double, score double"
-        whole = self.docs.mapInArrow(of_texts, f"doc_id long, mark long, held_out boolean, n_tokens long, {numbers}")
-        joined = self.joined.select(*KEY, *COUNTS).mapInArrow(of_joined, f"doc_id long, mark long, {numbers}")
-        # rows alike in id and text come as one group, in which each adds the same sums
-        rows = whole.unionByName(joined, allowMissingColumns=True).groupBy(*KEY).agg(
-            F.count("n_tokens").alias("rows"), *(F.max(c).alias(c) for c in ("held_out", "n_tokens")), *(F.sum(c).alias(c) for c in sums)
-        )
-        return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows")))).select(
-            "doc_id", "held_out", "n_tokens", (F.col("n_known") / F.col("rows")).cast("long").alias("n_known"),
-            F.lit(self.total).cast("long").alias("train_tokens"), *((F.col(c) / F.col("rows")).alias(c) for c in sums[1:]),
-        )
+        names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+
+        def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, (own, before, both) in some_texts(batches):
+                size = packed_size(part.column("own").to_pylist())
+                begin = np.cumsum(size) - size
+                known = np.add.reduceat((own > 0).astype(np.int64), begin)
+                logs = [np.add.reduceat(np.log10(p), begin) for p in (model.single(own), model.probability(own, before, both))]
+                columns = [size, known, np.full(len(size), model.total), *logs]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), *map(pa.array, columns)], names)
+
+        schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+        return self.texts.mapInArrow(scores, schema)
 
 
 def score(docs: DataFrame) -> DataFrame:
