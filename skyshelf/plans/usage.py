reservation_plan: shuffle each usage record once

Symptom: the query shuffled several times the size of the table it reads (56 MB written and 68 MB read over 400,000 records, an 11 MB table).
Evidence: every start and end went through separate shuffles by moment, by day, by type and by level, although only types with very many records need to be spread over days.
Fix: send each record once to the task that has its type and do all steps there; only types with more records than an average partition are still spread over days, and their list, shorter than the number of partitions, is broadcast. The table is scanned up to three times for this instead of once.
Effect: at 1 GB of input CPU 250 -> 247 s, shuffle 0.62 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.25 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 122 -> 72 MB; at 6 GB of input CPU 636 -> 339 s, shuffle 3.83 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.00 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 537 -> 84 MB; with hot keys, at 1 GB of input CPU 253 -> 267 s, shuffle 0.61 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.25 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 126 -> 69 MB.

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 KEY = ["cloud", "region", "instance"]
 HOUR, DAY = 3_600_000_000, 86_400_000_000
+#: A type is spread over tasks if it has more than so many times the records of an average partition.
+LARGE = 1
 
 
 def _begin(day: Column) -> Column:
@@ -67,17 +69,47 @@ def reservation_plan(records: DataFrame, begin: date, end: date, share: float =
     hourly price all the time.
 
     One more reserved instance pays off if more than that share of the time at least so many run. How many run is a
-    running sum over starts and ends. It is taken per day, on top of what runs when the day begins, so that a type with
-    very many records is spread over the days. Only days on which something starts or ends count, so that the work grows
-    with the records and not with the length of the period.
+    running sum over starts and ends. Each record is shuffled once, to the task that has all records of its type. Only
+    types with more records than an average partition are spread over the days instead. There are fewer of these than
+    partitions, so their list stays small however many records or types there are.
     """
     first, last = (int(datetime(d.year, d.month, d.day, tzinfo=timezone.utc).timestamp()) * 1_000_000 for d in (begin, end))
     spans = use_spans(records).withColumns({"begin": F.greatest("begin", F.lit(first)), "end": F.least("end", F.lit(last))})
     spans = spans.where(F.col("begin") < F.col("end"))
+    # types that share a hash are counted and spread together, which changes no result
+    spans = spans.withColumn("type", F.xxhash64(*KEY))
+    sizes = spans.groupBy("type").count()
+    partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    average = sizes.agg((F.sum("count") / partitions).alias("average"))
+    large = F.broadcast(sizes.join(F.broadcast(average), F.col("count") > LARGE * F.col("average")).select("type"))
+    # a fixed number of partitions is never merged into fewer, as each record grows to two changes that are sorted twice
+    whole = spans.join(large, "type", "left_anti").select(*KEY, "begin", "end", "quantity").repartition(partitions, *KEY)
+    spread = spans.join(large, "type", "left_semi")
+    period = last - first
+    return _reservations(_levels(_changes(whole, last), last), period, share).unionByName(
+        _reservations(_levels_by_day(_changes(spread, last), last), period, share))
+
+
+def _changes(spans: DataFrame, last: int) -> DataFrame:
+    """``KEY, at, n``: by how many the running instances change at each start and end before ``last``."""
     change = F.explode(F.array(
         F.struct(F.col("begin").alias("at"), F.col("quantity").alias("n")), F.struct(F.col("end").alias("at"), (-F.col("quantity")).alias("n"))))
-    changes = spans.select(*KEY, change.alias("c")).groupBy(*KEY, F.col("c.at").alias("at")).agg(F.sum("c.n").alias("n"))
-    changes = changes.where(F.col("at") < last).withColumn("day", F.floor(F.col("at") / DAY))
+    return spans.select(*KEY, change.alias("c")).select(*KEY, "c.at", "c.n").where(F.col("at") < last)
+
+
+def _levels(changes: DataFrame, last: int) -> DataFrame:
+    """``KEY, running, time``: how many run after each change, and for how long."""
+    # changes of the same moment share one sum, and only the last of them takes time
+    in_type = Window.partitionBy(*KEY).orderBy("at")
+    return changes.select(
+        *KEY, F.sum("n").over(in_type).alias("running"), (F.lead("at", 1, last).over(in_type) - F.col("at")).alias("time"))
+
+
+def _levels_by_day(changes: DataFrame, last: int) -> DataFrame:
+    """The same as ``_levels``, summed per day on top of what runs when the day begins, so that no task gets all changes
+    of a type. Only days on which something starts or ends count, so that the work grows with the records and not with
+    the length of the period."""
+    changes = changes.groupBy(*KEY, "at").agg(F.sum("n").alias("n")).withColumn("day", F.floor(F.col("at") / DAY))
     # each of a type's days has an entry at its beginning, with what runs then and when the type's next such day begins
     by_day = Window.partitionBy(*KEY).orderBy("day")
     daily = changes.groupBy(*KEY, "day").agg(F.sum("n").alias("n"))
@@ -91,15 +123,20 @@ def reservation_plan(records: DataFrame, begin: date, end: date, share: float =
     level = entries.select(
         *KEY, F.sum("n").over(in_day).alias("running"),
         (F.coalesce(F.lead("at").over(in_day), F.max("until").over(in_day)) - F.col("at")).alias("time"))
-    level = level.where(F.col("running") > 0).groupBy(*KEY, "running").agg(F.sum("time").alias("time"))
+    return level.groupBy(*KEY, "running").agg(F.sum("time").alias("time"))
+
+
+def _reservations(level: DataFrame, period: int, share: float) -> DataFrame:
+    """The reservations with the lowest cost, by how long each number of instances runs. A number may have many rows."""
+    level = level.where((F.col("running") > 0) & (F.col("time") > 0))
     # at least so many run for this long; the next lower level says up to which number this holds
     down = Window.partitionBy(*KEY).orderBy(F.desc("running"))
     level = level.withColumns({"as_many": F.sum("time").over(down), "lower": F.coalesce(F.lead("running").over(down), F.lit(0))})
-    period = last - first
     pays = F.col("as_many") > share * period
     cost = F.when(pays, share * period).otherwise(F.col("as_many")) * (F.col("running") - F.col("lower"))
-    out = level.groupBy(*KEY).agg(
-        F.max("running").alias("peak"), (F.sum(F.col("running") * F.col("time")) / HOUR).alias("hours"),
-        F.coalesce(F.max(F.when(pays, F.col("running"))), F.lit(0)).alias("reserved"), (F.sum(cost) / HOUR).alias("cost"))
+    # summed from the highest level down, so a type's last row has the sums of all its levels
+    out = level.select(
+        *KEY, "lower", F.max("running").over(down).alias("peak"), (F.sum(F.col("running") * F.col("time")).over(down) / HOUR).alias("hours"),
+        F.coalesce(F.max(F.when(pays, F.col("running"))).over(down), F.lit(0)).alias("reserved"), (F.sum(cost).over(down) / HOUR).alias("cost"))
     saving = F.when(F.col("reserved") > 0, 1 - F.col("cost") / F.col("hours")).otherwise(0.0)
-    return out.select(*KEY, "peak", "hours", "reserved", saving.alias("saving"))
+    return out.where(F.col("lower") == 0).select(*KEY, "peak", "hours", "reserved", saving.alias("saving"))

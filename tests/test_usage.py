@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from skyshelf.plans import usage
 from skyshelf.plans.usage import reservation_plan, usage_cost_by_month
 
 RECORDS = "cloud string, region string, instance string, started_at timestamp, ended_at timestamp, quantity long"
@@ -47,8 +48,10 @@ def test_cost_by_month(spark):
     assert {(r.instance, r.month): [r.hours, r.unpriced_hours, r.usd] for r in got} == {k: pytest.approx(v, abs=1e-6) for k, v in want.items()}
 
 
+@pytest.mark.parametrize("large", [1000, usage.LARGE, 0])
 @pytest.mark.parametrize("share", [0.6, 0.2])
-def test_reservations_have_the_lowest_cost(spark, share):
+def test_reservations_have_the_lowest_cost(spark, monkeypatch, share, large):
+    monkeypatch.setattr(usage, "LARGE", large)
     records = made_up_records()
     running = defaultdict(Counter)
     for instance, hour, quantity in every_hour(records):
@@ -63,14 +66,48 @@ def test_reservations_have_the_lowest_cost(spark, share):
     assert {r.instance: (r.peak, r.hours, r.reserved, r.saving) for r in got} == want
 
 
-def most_rows(step):
-    """The most rows that a step of an executed plan made."""
-    rows = step.metrics().get("numOutputRows")
-    steps = [step.children().apply(k) for k in range(step.children().size())]
-    return max([rows.get().value() if rows.isDefined() else 0, *map(most_rows, steps)])
+@pytest.mark.parametrize("large", [1000, usage.LARGE, 0])
+def test_reservations_of_odd_records(spark, monkeypatch, large):
+    monkeypatch.setattr(usage, "LARGE", large)
+    day = lambda k: datetime(2026, 1, k)
+    twice = ("ovh", "r", "A", day(1), day(9), 1)
+    records = [
+        twice, twice, ("ovh", "r", "a", day(1), day(5), 1), ("ovh", "r", "a", day(5), day(11), 1),
+        (None, "r", "A", day(2), day(3), 4), ("r", None, "A", day(2), day(4), 1), (None, None, None, day(2), day(3), 1),
+        ("", "r", "A", datetime(2025, 1, 1), datetime(2027, 1, 1), 3), ("ovh", "r", "B", day(3), None, 1), ("ovh", "r", "B", None, day(3), 1),
+        ("ovh", "r", "B", day(3), day(3), 1), ("ovh", "r", "B", day(1), day(3), None), ("ovh", "r", "B", day(11), day(12), 1)]
+    got = reservation_plan(spark.createDataFrame(records, RECORDS), date(2026, 1, 1), date(2026, 1, 11)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("ovh", "r", "A", 2, 384.0, 2, pytest.approx(0.25)), ("ovh", "r", "a", 1, 240.0, 1, pytest.approx(0.4)),
+        (None, "r", "A", 4, 96.0, 0, 0.0), ("r", None, "A", 1, 48.0, 0, 0.0), (None, None, None, 1, 24.0, 0, 0.0),
+        ("", "r", "A", 3, 720.0, 3, pytest.approx(0.4))], key=str)
+    assert reservation_plan(spark.createDataFrame([], RECORDS), date(2026, 1, 1), date(2026, 1, 11)).collect() == []
+
+
+def counted(step, metric):
+    """What each step of an executed plan counted under a name."""
+    found = step.metrics().get(metric)
+    below = [n for k in range(step.children().size()) for n in counted(step.children().apply(k), metric)]
+    return [found.get().value(), *below] if found.isDefined() else below
+
+
+def test_reservations_shuffle_each_record_once(spark):
+    records = [("ovh", "r", f"A{k}", datetime(2026, 1, 1 + k % 9), datetime(2026, 2, 1 + k % 7), 1) for k in range(200)]
+    table = spark.createDataFrame(records, RECORDS)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = reservation_plan(table, date(2026, 1, 1), date(2027, 1, 1))
+        assert len(plan.collect()) == len(records)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    # once itself, and otherwise only in the counts by which types with very many records are found
+    shuffled = sorted(counted(plan._jdf.queryExecution().executedPlan(), "shuffleRecordsWritten"))
+    assert shuffled[-1] == len(records) and sum(shuffled) <= 3 * len(records)
 
 
-def test_reservations_take_no_row_for_each_quiet_day(spark):
+def test_reservations_take_no_row_for_each_quiet_day(spark, monkeypatch):
+    monkeypatch.setattr(usage, "LARGE", 0)
     records = [("ovh", "r", "A", datetime(2020, 1, 1), datetime(2029, 6, 1, 6), 2), ("ovh", "r", "A", datetime(2025, 1, 1, 12), datetime(2025, 1, 3), 1)]
     table = spark.createDataFrame(records, RECORDS)
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
@@ -82,4 +119,4 @@ def test_reservations_take_no_row_for_each_quiet_day(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     days = (date(2029, 6, 1) - date(2020, 1, 1)).days
     assert [(r.peak, r.hours, r.reserved) for r in got] == [(3, 2 * (24 * days + 6) + 36, 2)]
-    assert most_rows(plan._jdf.queryExecution().executedPlan()) < 20
+    assert max(counted(plan._jdf.queryExecution().executedPlan(), "numOutputRows")) < 20
